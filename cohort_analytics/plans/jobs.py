@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import features as feat
+from ..operators import listings as lst
+from ..operators import predictions as pred
+from ..operators import reports as rep
 from ..operators import rules
 from ..sources.tables import Tables
 
@@ -80,3 +83,199 @@ def resource_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
     t = _t(spark, data_dir)
     f = ml_kid_features(spark, data_dir, as_of)
     return rules.forecast_resources(rules.heuristic_progress(f), f, t.wishlist_items, as_of)
+
+
+# ---------------------------------------------------------------- predictions
+
+def latest_predictions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return pred.latest_predictions(_t(spark, data_dir).ml_predictions, as_of)
+
+
+def kids_by_risk_flag(spark: SparkSession, data_dir: str, at_risk: bool = True) -> DataFrame:
+    t = _t(spark, data_dir)
+    return pred.kids_by_risk_flag(t.kids, t.ml_predictions, at_risk)
+
+
+def level_journey(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return pred.level_journey(t.kids, pred.latest_predictions(t.ml_predictions, as_of))
+
+
+def underperforming_kids(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return pred.underperforming_kids(t.kids, t.session_logs,
+                                     pred.latest_predictions(t.ml_predictions, as_of), as_of)
+
+
+def at_risk_ranking(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return pred.at_risk_ranking(pred.latest_predictions(t.ml_predictions, as_of), t.kids)
+
+
+def risk_distribution(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return pred.risk_distribution(t.kids, pred.latest_predictions(t.ml_predictions, as_of))
+
+
+def advancement_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return pred.advancement_forecast(t.kids, pred.latest_predictions(t.ml_predictions, as_of))
+
+
+def chapter_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return pred.chapter_summary(t.chapters, t.kids, t.users,
+                                pred.latest_predictions(t.ml_predictions, as_of))
+
+
+# ---------------------------------------------------------------- listings
+
+def session_log_listing(spark: SparkSession, data_dir: str, session_id=None) -> DataFrame:
+    t = _t(spark, data_dir)
+    return lst.session_log_listing(t.session_logs, t.users, session_id)
+
+
+def rsvp_listing(spark: SparkSession, data_dir: str, session_id=None,
+                 volunteer_id=None) -> DataFrame:
+    return lst.rsvp_listing(_t(spark, data_dir).session_rsvps, session_id, volunteer_id)
+
+
+def fund_drive_progress(spark: SparkSession, data_dir: str, chapter_id=None) -> DataFrame:
+    return lst.fund_drive_progress(_t(spark, data_dir).fund_drives, chapter_id)
+
+
+def wishlist_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lst.categorize_items(_t(spark, data_dir).wishlist_items)
+
+
+def visible_kids(spark: SparkSession, data_dir: str, chapter_id=None) -> DataFrame:
+    t = _t(spark, data_dir)
+    return lst.visible_kids(t.kids, t.users, t.volunteer_kid_assignments, chapter_id)
+
+
+def recent_sessions(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    return lst.recent_sessions(_t(spark, data_dir).session_events, n)
+
+
+def upcoming_sessions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                      n: int = 3) -> DataFrame:
+    return lst.upcoming_sessions(_t(spark, data_dir).session_events, as_of, n)
+
+
+def kid_session_history(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    t = _t(spark, data_dir)
+    return lst.kid_history(t.session_logs, t.session_events, n)
+
+
+def wishlist_listing(spark: SparkSession, data_dir: str, status: str = "open") -> DataFrame:
+    return lst.wishlist_listing(_t(spark, data_dir).wishlist_items, status)
+
+
+def inactive_volunteers(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return lst.inactive_volunteers(t.users, t.session_logs, as_of)
+
+
+# ---------------------------------------------------------------- reports
+
+def dashboard_stats(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return rep.dashboard_stats(t.chapters, t.kids, t.users, t.session_events,
+                               pred.latest_predictions(t.ml_predictions, as_of), t.fund_drives,
+                               t.wishlist_items, as_of)
+
+
+def level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.level_distribution(_t(spark, data_dir).kids)
+
+
+def wishlist_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.wishlist_totals(_t(spark, data_dir).wishlist_items)
+
+
+def session_rating_tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return rep.session_rating_tally(t.session_logs, t.volunteer_kid_assignments)
+
+
+def volunteer_reliability(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return rep.volunteer_reliability(t.users, t.session_rsvps, t.session_events,
+                                     t.volunteer_kid_assignments, as_of)
+
+
+def reliability_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return rep.reliability_summary(volunteer_reliability(spark, data_dir, as_of))
+
+
+def attendance_trend(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                     weeks: int = 8) -> DataFrame:
+    t = _t(spark, data_dir)
+    return rep.attendance_trend(t.session_events, t.session_logs, t.session_rsvps, t.kids,
+                                t.users, as_of, weeks)
+
+
+def retention_churn(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return rep.retention_churn(t.kids, t.session_logs, as_of)
+
+
+def literacy_trend(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return rep.literacy_trend(_t(spark, data_dir).session_logs, as_of)
+
+
+def fund_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return rep.fund_trend(t.donations, t.wishlist_items, t.fund_drives)
+
+
+def funding_gap(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return rep.funding_gap(_t(spark, data_dir).fund_drives, as_of)
+
+
+def kpi_scorecard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return rep.kpi_scorecard(literacy_trend(spark, data_dir, as_of),
+                             attendance_trend(spark, data_dir, as_of),
+                             reliability_summary(spark, data_dir, as_of),
+                             retention_churn(spark, data_dir, as_of), t.fund_drives)
+
+
+def dataset_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return rep.dataset_census(t.chapters, t.users, t.kids, t.session_events, t.session_rsvps,
+                              t.session_logs, t.fund_drives, t.wishlist_items)
+
+
+def dashboard_alert_feed(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return rep.dashboard_alert_feed(pred.latest_predictions(t.ml_predictions, as_of), t.kids,
+                                    t.users, t.session_logs, t.wishlist_items, as_of)
+
+
+def decision_alerts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return rep.decision_alerts(pred.latest_predictions(t.ml_predictions, as_of),
+                               volunteer_reliability(spark, data_dir, as_of),
+                               rep.funding_gap(t.fund_drives, as_of), t.fund_drives,
+                               t.wishlist_items)
+
+
+def approx_weekly_active_kids(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return rep.approx_weekly_active_kids(t.session_logs, t.session_events)
+
+
+def approx_recency_quantiles(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return rep.approx_recency_quantiles(t.kids, t.session_logs, as_of)
+
+
+def chapter_risk_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return rep.chapter_risk_rollup(at_risk_mart(spark, data_dir, as_of),
+                                   _t(spark, data_dir).chapters)
+
+
+def at_risk_resource_cost(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    wf = warehouse_kid_features(spark, data_dir, as_of)
+    return rep.at_risk_resource_cost(rules.at_risk_mart(wf), rules.resource_demand_mart(wf, as_of))
