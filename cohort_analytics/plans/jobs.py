@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import changes as chg
 from ..operators import features as feat
 from ..operators import listings as lst
+from ..operators import notifications as ntf
 from ..operators import predictions as pred
+from ..operators import quality as qual
 from ..operators import reports as rep
 from ..operators import rules
 from ..sources.tables import Tables
@@ -279,3 +282,129 @@ def chapter_risk_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 def at_risk_resource_cost(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     wf = warehouse_kid_features(spark, data_dir, as_of)
     return rep.at_risk_resource_cost(rules.at_risk_mart(wf), rules.resource_demand_mart(wf, as_of))
+
+
+# ---------------------------------------------------------------- changes
+
+def log_submission_ingest(spark: SparkSession, data_dir: str, rejected_path: str | None = None,
+                          log_sink_path: str | None = None) -> DataFrame:
+    """Validate the log submission feed and return the accepted, non-duplicate rows.
+
+    With ``rejected_path`` the rejected submissions are written there; with
+    ``log_sink_path`` the accepted rows are appended there as session_logs rows
+    with new ids (a replay of the same batch finds them stored and adds nothing).
+    """
+    t = _t(spark, data_dir)
+    logs = t.session_logs
+    if log_sink_path:
+        logs = _with_appended(spark, logs, log_sink_path)
+    res = chg.ingest_logs(t.log_submissions, t.session_events, t.users,
+                          t.volunteer_kid_assignments, logs)
+    if rejected_path:
+        res.rejected.write.mode("overwrite").parquet(rejected_path)
+    if log_sink_path:
+        chg.as_log_rows(res.accepted, logs).write.mode("append").parquet(log_sink_path)
+    return res.accepted
+
+
+def _with_appended(spark: SparkSession, logs: DataFrame, path: str) -> DataFrame:
+    from ..sources.tables import TABLE_SCHEMAS
+    try:
+        extra = spark.read.schema(TABLE_SCHEMAS["session_logs"]).parquet(path)
+    except Exception:
+        return logs
+    return logs.unionByName(extra)
+
+
+def donation_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the gifts in time order; with ``out_dir`` write the updated items and
+    drives and the rejected gifts there."""
+    t = _t(spark, data_dir)
+    res = chg.apply_donations(t.donations, t.wishlist_items, t.fund_drives)
+    if out_dir:
+        res.items.write.mode("overwrite").parquet(f"{out_dir}/wishlist_items")
+        res.drives.write.mode("overwrite").parquet(f"{out_dir}/fund_drives")
+        res.rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected_gifts")
+    return res.gifts
+
+
+# ---------------------------------------------------------------- notifications
+
+def rsvp_reminder_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                      out_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir)
+    res = ntf.rsvp_reminders(t.session_events, t.users, t.session_rsvps, as_of)
+    if out_dir:
+        res.rsvps.write.mode("overwrite").parquet(f"{out_dir}/session_rsvps")
+        res.counts.write.mode("overwrite").parquet(f"{out_dir}/reminder_counts")
+    return res.outbox
+
+
+def unconfirmed_volunteer_alerts(spark: SparkSession, data_dir: str,
+                                 as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return ntf.unconfirmed_alerts(t.session_events, t.session_rsvps, t.users,
+                                  t.volunteer_kid_assignments, as_of).drop("subject", "body")
+
+
+def _digest(spark, data_dir, as_of):
+    t = _t(spark, data_dir)
+    return ntf.at_risk_digest(t.chapters, t.kids, pred.latest_predictions(t.ml_predictions, as_of),
+                              t.users)
+
+
+def at_risk_digest(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _digest(spark, data_dir, as_of).drop("type", "subject", "body")
+
+
+def _impact(spark, data_dir):
+    t = _t(spark, data_dir)
+    return ntf.donor_impact_cards(t.wishlist_items, t.donations, t.kids, t.session_events,
+                                  t.chapters)
+
+
+def donor_impact_cards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    res = _impact(spark, data_dir)
+    if out_dir:
+        res.donations.write.mode("overwrite").parquet(f"{out_dir}/donations")
+        res.items.write.mode("overwrite").parquet(f"{out_dir}/wishlist_items")
+    return res.cards
+
+
+def notification_audit_log(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                           limit: int = 50, log_path: str | None = None) -> DataFrame:
+    """All queued messages of the four jobs at ``as_of``, newest first, first ``limit``.
+
+    With ``log_path`` every message (not only the first ``limit``) is appended to
+    the notification log table there.
+    """
+    t = _t(spark, data_dir)
+    outboxes = [
+        ntf.rsvp_reminders(t.session_events, t.users, t.session_rsvps, as_of).outbox,
+        ntf.unconfirmed_alerts(t.session_events, t.session_rsvps, t.users,
+                               t.volunteer_kid_assignments, as_of),
+        _digest(spark, data_dir, as_of),
+        ntf.impact_card_messages(_impact(spark, data_dir).cards),
+    ]
+    if log_path:
+        ntf.notification_log(outboxes, as_of, None).write.mode("append").parquet(log_path)
+    return ntf.notification_log(outboxes, as_of, limit)
+
+
+# ---------------------------------------------------------------- quality
+
+def constraint_checks(spark: SparkSession, data_dir: str,
+                      failing_rows_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir)
+    from ..operators.quality import REQUIRED
+    return qual.check_constraints({n: t[n] for n in REQUIRED}, failing_rows_dir)
+
+
+def warehouse_schema_tests(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    wf = warehouse_kid_features(spark, data_dir, as_of)
+    return qual.warehouse_schema_tests(t.session_logs, t.kids, wf, rules.at_risk_mart(wf))
+
+
+def duplicate_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qual.duplicate_log_report(_t(spark, data_dir).session_logs)
