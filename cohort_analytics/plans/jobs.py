@@ -9,6 +9,11 @@ re-run on the same data and ``as_of`` returns the same rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..functions.common import cut_lineage, scratch_path
+from ..ml import models as mdl
+from ..ml import splits, training
 
 from ..operators import changes as chg
 from ..operators import features as feat
@@ -408,3 +413,133 @@ def warehouse_schema_tests(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
 
 def duplicate_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return qual.duplicate_log_report(_t(spark, data_dir).session_logs)
+
+
+# ---------------------------------------------------------------- models
+
+def _model_dir(spark: SparkSession, model_dir: str | None) -> str | None:
+    return model_dir or scratch_path(spark, "models")
+
+
+def _split(spark, data_dir, as_of, seed=42):
+    return training.labelled_split(ml_kid_features(spark, data_dir, as_of), seed)
+
+
+def holdout_split(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                  seed: int = 42) -> DataFrame:
+    return _split(spark, data_dir, as_of, seed).select("kid_id", "label", "is_test")
+
+
+def stratified_folds(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                     seed: int = 42) -> DataFrame:
+    lab = rules.with_risk_labels(ml_kid_features(spark, data_dir, as_of))
+    return splits.stratified_folds(lab, "kid_id", "label", seed).select("kid_id", "label",
+                                                                         "fold", "k")
+
+
+def feature_standardize(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    f = ml_kid_features(spark, data_dir, as_of)
+    z = mdl.standardize(f, f)
+    return z.select("kid_id", *training.Z_INPUTS)
+
+
+def progress_model_fit(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                       model_dir: str | None = None) -> DataFrame:
+    pm = training.fit_progress(_split(spark, data_dir, as_of))
+    if pm is None:
+        return spark.createDataFrame([], "subject string, term string, value double")
+    d = _model_dir(spark, model_dir)
+    if d:
+        pm.save(spark, f"{d}/progress")
+    return pm.coefficients(spark)
+
+
+def progress_model_metrics(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    sp = _split(spark, data_dir, as_of)
+    pm = training.fit_progress(sp)
+    if pm is None:
+        return spark.createDataFrame(
+            [], "subject string, rmse double, r2 double, n_train bigint, n_test bigint")
+    return training.progress_metrics(sp, pm)
+
+
+def progress_prediction(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    sp = _split(spark, data_dir, as_of)
+    pm = training.fit_progress(sp)
+    return training.predict_progress(sp, pm) if pm else rules.heuristic_progress(sp)
+
+
+def smote_oversample(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                     seed: int = 42) -> DataFrame:
+    sp = _split(spark, data_dir, as_of, seed)
+    return mdl.smote(training.training_rows(sp), training.MODEL_INPUTS, "label", 3, 5, seed)
+
+
+def class_weights(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return mdl.class_weights(training.training_rows(_split(spark, data_dir, as_of)))
+
+
+def risk_model_fit(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, seed: int = 42,
+                   model_dir: str | None = None) -> DataFrame:
+    fit = training.fit_risk(_split(spark, data_dir, as_of, seed), seed)
+    d = _model_dir(spark, model_dir)
+    if d and fit.model is not None:
+        fit.model.save(f"{d}/risk")
+    return fit.report
+
+
+def risk_prediction(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                    seed: int = 42) -> DataFrame:
+    sp = _split(spark, data_dir, as_of, seed)
+    fit = training.fit_risk(sp, seed)
+    if fit.model is None:
+        return rules.rule_risk_predictions(sp)
+    return training.predict_risk(sp, fit.model)
+
+
+def feature_ranking(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    sp = _split(spark, data_dir, as_of)
+    return training.feature_ranking(training.fit_risk(sp).model, training.fit_progress(sp), spark)
+
+
+def risk_cross_validation(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                          seed: int = 42) -> DataFrame:
+    lab = rules.with_risk_labels(ml_kid_features(spark, data_dir, as_of))
+    return training.cross_validate(cut_lineage(lab), seed)
+
+
+def _current_vs_label(spark, data_dir, as_of):
+    t = _t(spark, data_dir)
+    latest = pred.latest_predictions(t.ml_predictions, as_of)
+    labels = risk_labels(spark, data_dir, as_of)
+    return labels.join(latest.select("kid_id", "at_risk", "risk_score"), "kid_id")
+
+
+def prediction_auc(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    j = _current_vs_label(spark, data_dir, as_of).filter(F.col("risk_score").isNotNull())
+    return mdl.roc_auc(j.withColumnRenamed("risk_score", "score"), "score", "label")
+
+
+def prediction_label_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    j = _current_vs_label(spark, data_dir, as_of).filter(F.col("at_risk").isNotNull())
+    return mdl.classification_report(
+        j.select(F.col("label").alias("truth"), F.col("at_risk").cast("int").alias("pred")))
+
+
+def scoring_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, retrain: bool = False,
+                model_dir: str | None = None, history_path: str | None = None,
+                items_path: str | None = None) -> DataFrame:
+    """The weekly scoring run; returns the prediction rows it appends.
+
+    With ``history_path`` / ``items_path`` the predictions and forecast wishlist
+    items are appended there.
+    """
+    t = _t(spark, data_dir)
+    res = training.scoring_run(t.kids, t.chapters, ml_kid_features(spark, data_dir, as_of),
+                               t.session_logs, t.wishlist_items, as_of,
+                               _model_dir(spark, model_dir), retrain)
+    if history_path:
+        res.predictions.write.mode("append").parquet(history_path)
+    if items_path:
+        res.items.write.mode("append").parquet(items_path)
+    return res.predictions
