@@ -426,3 +426,33 @@ left join last3 l on l.kid_id = k.id
 left join cons c on c.kid_id = k.id
 where k.is_active
 """
+
+
+def kid_level_ordinals(kids: DataFrame) -> DataFrame:
+    """Every kid's level ordinals (exact match, unknown 0) and display labels."""
+    from ..functions.levels import level_label, level_name
+    e = level_ordinal("english_level", ENGLISH_LEVELS, 0)
+    m = level_ordinal("math_level", MATH_LEVELS, 0)
+    return kids.select(F.col("id").alias("kid_id"), e.alias("english_num"), m.alias("math_num")) \
+        .select("kid_id", "english_num", "math_num",
+                level_label(level_name("english_num", ENGLISH_LEVELS)).alias("english_label"),
+                level_label(level_name("math_num", MATH_LEVELS)).alias("math_label"))
+
+
+FLAVOR_MEASURES = ["attendance_rate", "avg_rating", "consecutive_struggles",
+                   "days_since_last_session", "volunteer_consistency", "stuck_flag",
+                   "math_level_num"]
+
+
+def feature_flavor_diff(ml: DataFrame, wh: DataFrame, tol: float = 1e-9) -> DataFrame:
+    """Per kid and shared measure, where the ML and warehouse pipelines disagree."""
+    a = ml.select("kid_id", *[F.col(c).cast("double").alias(f"m_{c}") for c in FLAVOR_MEASURES])
+    b = wh.select("kid_id", *[F.col(c).cast("double").alias(f"w_{c}") for c in FLAVOR_MEASURES])
+    j = a.join(b, "kid_id")
+    long = j.select("kid_id", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("measure"), F.col(f"m_{c}").alias("ml_value"),
+                 F.col(f"w_{c}").alias("warehouse_value")) for c in FLAVOR_MEASURES])).alias("r")
+    ).select("kid_id", "r.*")
+    x, y = F.col("ml_value"), F.col("warehouse_value")
+    differs = (F.abs(x - y) > tol) | (x.isNull() != y.isNull())
+    return long.filter(F.coalesce(differs, F.lit(False)))

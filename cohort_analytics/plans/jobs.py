@@ -543,3 +543,12 @@ def scoring_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, retrain
     if items_path:
         res.items.write.mode("append").parquet(items_path)
     return res.predictions
+
+
+def kid_level_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.kid_level_ordinals(_t(spark, data_dir).kids)
+
+
+def feature_flavor_diff(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return feat.feature_flavor_diff(ml_kid_features(spark, data_dir, as_of),
+                                    warehouse_kid_features(spark, data_dir, as_of))
