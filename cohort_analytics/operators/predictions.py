@@ -145,3 +145,47 @@ def chapter_summary(chapters: DataFrame, kids: DataFrame, users: DataFrame,
     return out.select("chapter_id", "name", "city",
                       *[F.coalesce(x, F.lit(0)).cast("bigint").alias(x)
                         for x in ["active_kids", "active_volunteers", "at_risk_kids"]])
+
+
+# Reference SQL (DuckDB, tables as views, AS_OF a UTC timestamp literal).
+LATEST_PREDICTIONS_SQL = """
+select kid_id, id, predicted_math_level, predicted_eng_level, at_risk, risk_level, risk_score,
+  risk_reason, model_version, predicted_at
+from (select *, row_number() over (partition by kid_id order by predicted_at desc, id desc) as rn
+      from ml_predictions where predicted_at <= AS_OF) where rn = 1
+"""
+
+_LATEST = """latest as (select * from (select *, row_number() over (partition by kid_id
+  order by predicted_at desc, id desc) as rn from ml_predictions where predicted_at <= AS_OF)
+  where rn = 1)"""
+
+RISK_DISTRIBUTION_SQL = "with " + _LATEST + """
+select count(*)::bigint as enrolled,
+  count(*) filter (where l.risk_level = 'high')::bigint as high,
+  count(*) filter (where l.risk_level = 'medium')::bigint as medium,
+  count(*) filter (where l.risk_level is null or l.risk_level not in ('high', 'medium'))::bigint as low,
+  count(*) filter (where l.at_risk)::bigint as flagged,
+  count(*) filter (where l.risk_score > 0.5)::bigint as churn_risk,
+  count(*) filter (where l.risk_level = 'low')::bigint as on_track
+from kids k left join latest l on l.kid_id = k.id where k.is_active
+"""
+
+CHAPTER_SUMMARY_SQL = "with " + _LATEST + """
+select c.id as chapter_id, c.name, c.city,
+  (select count(*) from kids k where k.chapter_id = c.id and k.is_active)::bigint as active_kids,
+  (select count(*) from users u where u.chapter_id = c.id and u.role = 'volunteer'
+     and u.is_active)::bigint as active_volunteers,
+  (select count(distinct k.id) from kids k join latest l on l.kid_id = k.id
+     where k.chapter_id = c.id and l.at_risk)::bigint as at_risk_kids
+from chapters c where c.is_active
+"""
+
+UNDERPERFORMING_KIDS_SQL = "with " + _LATEST + """, last_log as (
+  select kid_id, rating as last_rating from (select *, row_number() over (partition by kid_id
+    order by logged_at desc, id desc) as rn from session_logs
+    where logged_at is not null and logged_at <= AS_OF) where rn = 1)
+select k.id as kid_id, g.last_rating, l.risk_level,
+  coalesce(g.last_rating = 'struggling'
+    or (l.risk_level = 'high' and g.last_rating is distinct from 'nailed_it'), false) as flag
+from kids k left join last_log g on g.kid_id = k.id left join latest l on l.kid_id = k.id
+"""

@@ -186,3 +186,13 @@ def duplicate_log_report(logs: DataFrame) -> DataFrame:
         "session_id", "volunteer_id", "kid_id", "subject", F.col("n_logs").cast("bigint"),
         (F.col("n_logs") - 1).cast("bigint").alias("surplus"), "first_log_id",
         (F.col("_nr") > 1).alias("ratings_differ"))
+
+
+# Reference SQL (DuckDB, tables as views) for the double-submission report.
+DUPLICATE_LOG_REPORT_SQL = """
+with logs as (select distinct id, session_id, volunteer_id, kid_id, subject, rating from session_logs)
+select session_id, volunteer_id, kid_id, subject, count(distinct id)::bigint as n_logs,
+  (count(distinct id) - 1)::bigint as surplus, min(id) as first_log_id,
+  count(distinct rating) > 1 as ratings_differ
+from logs group by session_id, volunteer_id, kid_id, subject having count(distinct id) > 1
+"""

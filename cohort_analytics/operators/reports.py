@@ -510,3 +510,76 @@ def at_risk_resource_cost(mart: DataFrame, demand: DataFrame) -> DataFrame:
                  F.sum(cost).alias("cost"))
             .select("chapter_id", F.col("kids").cast("bigint"), F.col("items").cast("bigint"),
                     F.col("cost").cast("decimal(18,2)")))
+
+
+# Reference SQL (DuckDB, tables as views, AS_OF a UTC timestamp literal).
+WISHLIST_TOTALS_SQL = """
+select count(*)::bigint as total_items,
+  count(*) filter (where status = 'open')::bigint as open_items,
+  (count(*) - count(*) filter (where status = 'open'))::bigint as funded_items,
+  coalesce(sum(amount_needed::decimal(18,2)) filter (where status = 'open'), 0)::decimal(18,2)
+    as open_amount,
+  coalesce((count(*) - count(*) filter (where status = 'open'))::double / nullif(count(*), 0), 0)
+    as funded_share
+from wishlist_items
+"""
+
+VOLUNTEER_RELIABILITY_SQL = """
+with per_session as (
+  select r.volunteer_id, r.session_id, max(case when r.status = 'confirmed' then 1 else 0 end) as att
+  from session_rsvps r join session_events s on s.id = r.session_id
+  where s.session_date < (AS_OF at time zone 'UTC')::date
+  group by r.volunteer_id, r.session_id),
+per_vol as (select volunteer_id, count(*) as sessions, sum(att) as attended from per_session
+            group by volunteer_id),
+kids as (select volunteer_id, count(distinct kid_id) as kids from volunteer_kid_assignments
+         where is_active group by volunteer_id),
+base as (
+  select u.id as volunteer_id, coalesce(p.sessions, 0)::bigint as sessions,
+    coalesce(p.attended, 0)::bigint as attended, coalesce(k.kids, 0)::bigint as kids
+  from users u left join per_vol p on p.volunteer_id = u.id left join kids k on k.volunteer_id = u.id
+  where u.role = 'volunteer' and u.is_active)
+select volunteer_id, sessions, attended, (sessions - attended)::bigint as missed, kids,
+  case when sessions > 0 then floor(attended * 100.0 / sessions + 0.5)::int end as reliability,
+  case when sessions = 0 then null
+       when floor(attended * 100.0 / sessions + 0.5) >= 80 then 'good'
+       when floor(attended * 100.0 / sessions + 0.5) >= 70 then 'watch' else 'low' end as band
+from base
+"""
+
+SESSION_RATING_TALLY_SQL = """
+with logs as (select distinct on (id) * from session_logs),
+assigned as (select distinct volunteer_id, kid_id from volunteer_kid_assignments where is_active),
+n_assigned as (select volunteer_id, count(*) as ka from assigned group by volunteer_id),
+tally as (
+  select session_id, volunteer_id,
+    count(*) filter (where rating = 'struggling') as struggling,
+    count(*) filter (where rating = 'okay') as okay,
+    count(*) filter (where rating = 'nailed_it') as nailed_it,
+    count(distinct kid_id) as kids_rated
+  from logs group by session_id, volunteer_id),
+rated_assigned as (
+  select l.session_id, l.volunteer_id, count(distinct l.kid_id) as ra
+  from logs l join assigned a on a.volunteer_id = l.volunteer_id and a.kid_id = l.kid_id
+  group by l.session_id, l.volunteer_id)
+select t.session_id, t.volunteer_id, t.struggling::bigint as struggling, t.okay::bigint as okay,
+  t.nailed_it::bigint as nailed_it, t.kids_rated::bigint as kids_rated,
+  coalesce(n.ka, 0)::bigint as kids_assigned,
+  t.kids_rated::double / nullif(coalesce(n.ka, 0), 0) as completion,
+  coalesce(r.ra, 0) = coalesce(n.ka, 0) as all_rated
+from tally t left join n_assigned n on n.volunteer_id = t.volunteer_id
+left join rated_assigned r on r.session_id = t.session_id and r.volunteer_id = t.volunteer_id
+"""
+
+FUNDING_GAP_SQL = """
+select id as drive_id, goal_amount - coalesce(raised_amount, 0) as gap,
+  greatest((year(least(end_date, (AS_OF at time zone 'UTC')::date)) * 12
+            + month(least(end_date, (AS_OF at time zone 'UTC')::date)))
+           - (year(start_date) * 12 + month(start_date)) + 1, 1)::int as months,
+  coalesce(raised_amount, 0) / greatest((year(least(end_date, (AS_OF at time zone 'UTC')::date)) * 12
+            + month(least(end_date, (AS_OF at time zone 'UTC')::date)))
+           - (year(start_date) * 12 + month(start_date)) + 1, 1) as burn_rate,
+  case when goal_amount > 0 then floor(coalesce(raised_amount, 0) * 100.0 / goal_amount + 0.5)::int
+    end as pct
+from fund_drives
+"""
