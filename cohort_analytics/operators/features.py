@@ -28,19 +28,6 @@ def _log_order():
     return F.struct(F.col("logged_at"), F.col("id"))
 
 
-def _last_three(logs: DataFrame, value: str) -> DataFrame:
-    """Per kid: number of its latest three logs and min/max of ``value`` over them.
-
-    ``row_number() <= 3`` lets Spark insert a partial group limit before the
-    exchange, so even a kid with very many logs ships at most three rows per task.
-    """
-    w = Window.partitionBy("kid_id").orderBy(F.col("logged_at").desc(), F.col("id").desc())
-    return (logs.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= 3)
-            .groupBy("kid_id")
-            .agg(F.count(F.lit(1)).alias("_n3"), F.min(value).alias("_min3"),
-                 F.max(value).alias("_max3")))
-
-
 def volunteer_rsvp_counts(rsvps: DataFrame) -> DataFrame:
     """Per volunteer: all RSVP rows and confirmed ones (status exactly confirmed)."""
     return (rsvps.groupBy("volunteer_id")
@@ -64,7 +51,13 @@ def warehouse_features(kids: DataFrame, logs: DataFrame, rsvps: DataFrame,
                                   "logged_at"])
     recent = recent_flag(as_of)
     rnum = rating_num("rating", unknown=2)
-    agg = kl.groupBy("kid_id").agg(
+    # rank from the newest log; the latest three feed the stuck test in the same pass
+    w3 = Window.partitionBy("kid_id").orderBy(F.col("logged_at").desc(), F.col("id").desc())
+    top = F.col("_rn") <= 3
+    agg = kl.withColumn("_rn", F.row_number().over(w3)).groupBy("kid_id").agg(
+        F.count_if(top).alias("_n3"),
+        F.min(F.when(top, F.col("chapter_covered"))).alias("_min3"),
+        F.max(F.when(top, F.col("chapter_covered"))).alias("_max3"),
         F.max(recent.cast("int")).alias("_any_recent"),
         F.avg(F.when(recent, rnum)).alias("_avg_recent"),
         F.count_if(recent & (F.col("rating") == "struggling")).alias("_struggles"),
@@ -81,9 +74,7 @@ def warehouse_features(kids: DataFrame, logs: DataFrame, rsvps: DataFrame,
         stuck = last3.select("kid_id", F.when((F.col("_n3") >= 3) & (F.col("_min3") == F.col("_max3")), 1)
                              .otherwise(0).alias("_stuck"))
     else:
-        last3 = _last_three(kl, "chapter_covered")
-        stuck = last3.select("kid_id", F.when((F.col("_n3") == 3) & (F.col("_min3") == F.col("_max3")), 1)
-                             .otherwise(0).alias("_stuck"))
+        stuck = None
 
     consistency = (assignments.filter(is_true(F.col("is_active")))
                    .select("kid_id", "volunteer_id")
@@ -98,8 +89,12 @@ def warehouse_features(kids: DataFrame, logs: DataFrame, rsvps: DataFrame,
         F.col("math_level").alias("current_math_level"), "learning_style", "interests")
 
     elapsed = seconds_between(F.col("_last"), F.col("_first"))
-    out = (k.join(agg, "kid_id", "left").join(stuck, "kid_id", "left")
-           .join(consistency, "kid_id", "left"))
+    if stuck is None:
+        agg = agg.withColumn("_stuck", F.when((F.col("_n3") == 3)
+                                              & (F.col("_min3") == F.col("_max3")), 1).otherwise(0))
+    else:
+        agg = agg.drop("_n3", "_min3", "_max3").join(stuck, "kid_id", "left")
+    out = k.join(agg, "kid_id", "left").join(consistency, "kid_id", "left")
     return out.select(
         "kid_id", "chapter_id", "kid_name", "current_english_level", "current_math_level",
         level_ordinal("current_english_level", ENGLISH_LEVELS, 0).alias("english_level_num"),
@@ -156,7 +151,11 @@ def ml_features(kids: DataFrame, logs: DataFrame, rsvps: DataFrame, assignments:
     ord_e = level_ordinal("level_covered", ENGLISH_LEVELS, 0)
     ord_m = level_ordinal("level_covered", MATH_LEVELS, 0)
     x = (F.row_number().over(wpos) - 1).cast("long")
-    enriched = (kl.withColumn("_tr", trend_row)
+    wdesc = Window.partitionBy("kid_id").orderBy(F.col("logged_at").desc(), F.col("id").desc())
+    top = F.col("_rn") <= 3
+    lvl = F.coalesce(F.col("level_covered"), F.lit(""))
+    enriched = (kl.withColumn("_rn", F.row_number().over(wdesc))
+                .withColumn("_tr", trend_row)
                 .withColumn("_x", F.when(F.col("_tr"), x))
                 .withColumn("_brk", brk))
     o = _log_order()
@@ -180,12 +179,13 @@ def ml_features(kids: DataFrame, logs: DataFrame, rsvps: DataFrame, assignments:
         F.min(F.when(mth, F.col("logged_at"))).alias("_ftm"),
         F.max(F.when(mth, F.col("logged_at"))).alias("_ltm"),
         F.max("logged_at").alias("_last"),
+        F.count_if(top).alias("_n3"), F.min(F.when(top, lvl)).alias("_min3"),
+        F.max(F.when(top, lvl)).alias("_max3"),
     ).withColumn("_de", days_between(F.col("_lte"), F.col("_fte"))
                  ).withColumn("_dm", days_between(F.col("_ltm"), F.col("_ftm")))
 
-    last3 = _last_three(kl.withColumn("_lvl", F.coalesce("level_covered", F.lit(""))), "_lvl")
-    stuck = last3.select("kid_id", F.when((F.col("_n3") == 3) & (F.col("_min3") == F.col("_max3"))
-                                          & (F.col("_min3") != ""), 1).otherwise(0).alias("_stuck"))
+    agg = agg.withColumn("_stuck", F.when((F.col("_n3") == 3) & (F.col("_min3") == F.col("_max3"))
+                                          & (F.col("_min3") != ""), 1).otherwise(0))
 
     wa = Window.partitionBy("kid_id").orderBy("id")
     first_assignment = (assignments.filter(is_true(F.col("is_active")))
@@ -203,8 +203,7 @@ def ml_features(kids: DataFrame, logs: DataFrame, rsvps: DataFrame, assignments:
     slope = F.when((F.col("_tn") >= 3) & (denom != 0),
                    (n * F.col("_sxy") - F.col("_sx") * F.col("_sy")) / denom).otherwise(F.lit(0.0))
     vel = (_velocity("_ne", "_fe", "_le", "_de") + _velocity("_nm", "_fm", "_lm", "_dm")) / 2
-    out = (k.join(agg, "kid_id", "left").join(stuck, "kid_id", "left")
-           .join(first_assignment, "kid_id", "left"))
+    out = k.join(agg, "kid_id", "left").join(first_assignment, "kid_id", "left")
     return out.select(
         "kid_id", "chapter_id", "english_level", "math_level",
         level_ordinal("english_level", ENGLISH_LEVELS, 0).alias("english_level_num"),
