@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.common import is_true, next_sunday, ts_lit
+from ..functions.ranking import with_global_position
 
 # Default wording (subject templates) of the four message types.
 REMINDER_SUBJECT = "Reminder: please RSVP for the session on %s"
@@ -62,9 +63,10 @@ def rsvp_reminders(sessions: DataFrame, users: DataFrame, rsvps: DataFrame, as_o
                .withColumn("reminder_sent", F.when(is_true(F.col("_rem")), F.lit(True))
                            .otherwise(F.col("reminder_sent"))).drop("_rem"))
     base = rsvps.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    new_rows = reminded.filter(~F.col("_had")).select(
-        (base + F.row_number().over(Window.orderBy("session_id", "volunteer_id"))).cast("bigint")
-        .alias("id"),
+    missing = with_global_position(reminded.filter(~F.col("_had")),
+                                   [F.col("session_id"), F.col("volunteer_id")], "_pos")
+    new_rows = missing.select(
+        (base + F.col("_pos")).cast("bigint").alias("id"),
         "session_id", "volunteer_id", F.lit("pending").alias("status"),
         F.lit(None).cast("timestamp").alias("responded_at"), F.lit(True).alias("reminder_sent"),
         ts_lit(as_of).alias("created_at"))
