@@ -455,3 +455,31 @@ def feature_flavor_diff(ml: DataFrame, wh: DataFrame, tol: float = 1e-9) -> Data
     x, y = F.col("ml_value"), F.col("warehouse_value")
     differs = (F.abs(x - y) > tol) | (x.isNull() != y.isNull())
     return long.filter(F.coalesce(differs, F.lit(False)))
+
+KID_LEVEL_ORDINALS_SQL = """
+with o as (select id as kid_id,
+  coalesce(list_position(['letter','word','sentence','story','advanced'], english_level) - 1, 0)::int as english_num,
+  coalesce(list_position(['pre_number','number_recognition','basic_operations','advanced_operations',
+    'syllabus_aligned'], math_level) - 1, 0)::int as math_num from kids)
+select kid_id, english_num, math_num,
+  ['Letter','Word','Sentence','Story','Advanced'][english_num + 1] as english_label,
+  ['Pre number','Number recognition','Basic operations','Advanced operations',
+   'Syllabus aligned'][math_num + 1] as math_label
+from o
+"""
+
+SCHEDULED_ATTENDANCE_SQL = """
+with held as (select id as session_id, chapter_id from session_events
+              where session_date >= (AS_OF at time zone 'UTC')::date - 28
+                and session_date <= (AS_OF at time zone 'UTC')::date),
+per_ch as (select chapter_id, count(*) as n from held group by chapter_id),
+att as (select k.id as kid_id, count(distinct l.session_id) as a
+        from kids k join session_logs l on l.kid_id = k.id
+        join held h on h.session_id = l.session_id and h.chapter_id = k.chapter_id
+        where k.is_active group by k.id)
+select k.id as kid_id, coalesce(p.n, 0)::bigint as sessions_held,
+  coalesce(a.a, 0)::bigint as sessions_attended,
+  coalesce(a.a, 0)::double / nullif(coalesce(p.n, 0), 0) as attendance_rate
+from kids k left join per_ch p on p.chapter_id = k.chapter_id left join att a on a.kid_id = k.id
+where k.is_active
+"""

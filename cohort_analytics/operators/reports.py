@@ -583,3 +583,32 @@ select id as drive_id, goal_amount - coalesce(raised_amount, 0) as gap,
     end as pct
 from fund_drives
 """
+
+LEVEL_DISTRIBUTION_SQL = """
+with lv as (select * from (values ('english','letter'),('english','word'),('english','sentence'),
+  ('english','story'),('english','advanced'),('math','pre_number'),('math','number_recognition'),
+  ('math','basic_operations'),('math','advanced_operations'),('math','syllabus_aligned')) t(subject, level))
+select lv.subject, lv.level, (select count(*) from kids k where k.is_active and
+  ((lv.subject = 'english' and k.english_level = lv.level)
+   or (lv.subject = 'math' and k.math_level = lv.level)))::bigint as kids
+from lv
+"""
+
+DATASET_CENSUS_SQL = """
+with c as (
+  select 'chapters' as entity, (select count(*) from chapters) as count union all
+  select 'users', (select count(*) from users) union all
+  select 'kids', (select count(*) from kids) union all
+  select 'sessions', (select count(*) from session_events) union all
+  select 'rsvps', (select count(*) from session_rsvps) union all
+  select 'logs', (select count(distinct id) from session_logs) union all
+  select 'drives', (select count(*) from fund_drives) union all
+  select 'items', (select count(*) from wishlist_items) union all
+  select 'coordinator', (select count(*) from users where role = 'coordinator') union all
+  select 'volunteer', (select count(*) from users where role = 'volunteer') union all
+  select 'donor', (select count(*) from users where role = 'donor'))
+select entity, count::bigint as count,
+  case when entity in ('kids', 'volunteer') then (count // (select count(*) from chapters))::bigint
+  end as per_chapter
+from c
+"""

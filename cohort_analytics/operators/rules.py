@@ -208,3 +208,12 @@ from (select *, (attendance_rate < 0.5)::int + (avg_rating < 1.5)::int
         + (days_since_last_session > 14)::int + (volunteer_consistency < 0.5)::int as s
       from wf)
 """
+
+# Reference SQL for the risk label rule over the ML feature table, given as CTE ``mf``.
+RISK_LABELS_SQL = """
+select kid_id, s::int as signals, (s >= 2)::int as label from (
+  select kid_id, (attendance_rate < 0.5)::int + (avg_rating < 1.5)::int
+    + (consecutive_struggles >= 2)::int + (stuck_flag = 1)::int
+    + (days_since_last_session > 14)::int + (volunteer_consistency < 0.5)::int
+    + (rating_trend < -0.3)::int as s from mf)
+"""

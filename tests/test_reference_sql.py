@@ -4,11 +4,18 @@ import inspect
 
 import pytest
 
-from cohort_analytics.operators import listings, predictions, quality, reports
+from cohort_analytics.operators import features, listings, predictions, quality, reports, rules
 from cohort_analytics.plans import jobs
 from conftest import AS_OF, assert_frames_match, run_sql, spark_pdf
 
 CASES = [
+    (jobs.kid_level_ordinals, features.KID_LEVEL_ORDINALS_SQL, ["kid_id"]),
+    (jobs.scheduled_attendance_rate, features.SCHEDULED_ATTENDANCE_SQL, ["kid_id"]),
+    (jobs.risk_labels, "with mf as (" + features.ML_KID_FEATURES_SQL + ")" + rules.RISK_LABELS_SQL,
+     ["kid_id"]),
+    (jobs.level_distribution, reports.LEVEL_DISTRIBUTION_SQL, ["subject", "level"]),
+    (jobs.dataset_census, reports.DATASET_CENSUS_SQL, ["entity"]),
+    (jobs.upcoming_sessions, listings.UPCOMING_SESSIONS_SQL, ["chapter_id", "position"]),
     (jobs.latest_predictions, predictions.LATEST_PREDICTIONS_SQL, ["kid_id"]),
     (jobs.risk_distribution, predictions.RISK_DISTRIBUTION_SQL, ["enrolled"]),
     (jobs.chapter_summary, predictions.CHAPTER_SUMMARY_SQL, ["chapter_id"]),
