@@ -189,3 +189,51 @@ select k.id as kid_id, g.last_rating, l.risk_level,
     or (l.risk_level = 'high' and g.last_rating is distinct from 'nailed_it'), false) as flag
 from kids k left join last_log g on g.kid_id = k.id left join latest l on l.kid_id = k.id
 """
+
+KIDS_BY_RISK_FLAG_SQL = """
+select id as kid_id, name, chapter_id, is_active from kids
+where id in (select kid_id from ml_predictions where at_risk = true)
+"""
+
+AT_RISK_RANKING_SQL = "with " + _LATEST + """
+select row_number() over (order by coalesce(l.risk_score, 0) desc, l.kid_id)::int as rank,
+  l.kid_id, k.name as kid_name, floor(coalesce(l.risk_score, 0) * 100 + 0.5)::int as risk_pct,
+  l.risk_level as tier, coalesce(l.risk_reason, 'Pattern flagged by model') as reason
+from latest l left join kids k on k.id = l.kid_id where l.at_risk
+"""
+
+ADVANCEMENT_FORECAST_SQL = "with " + _LATEST + """, j as (
+  select list_position(['letter','word','sentence','story','advanced'], k.english_level) as ce,
+    list_position(['letter','word','sentence','story','advanced'], l.predicted_eng_level) as pe,
+    list_position(['pre_number','number_recognition','basic_operations','advanced_operations',
+      'syllabus_aligned'], k.math_level) as cm,
+    list_position(['pre_number','number_recognition','basic_operations','advanced_operations',
+      'syllabus_aligned'], l.predicted_math_level) as pm, l.risk_level
+  from kids k join latest l on l.kid_id = k.id where k.is_active),
+c as (select 'english_advance' as measure, count(*) filter (where pe > ce) as n from j union all
+      select 'math_advance', count(*) filter (where pm > cm) from j union all
+      select 'no_progress', count(*) filter (where risk_level in ('high', 'medium')) from j)
+select measure, n::bigint as count, (select count(*) from j)::bigint as total,
+  coalesce(floor(n * 100.0 / nullif((select count(*) from j), 0) + 0.5), 0)::int as pct from c
+"""
+
+LEVEL_JOURNEY_SQL = "with " + _LATEST + """, s as (
+  select k.id as kid_id, 'english' as subject,
+    coalesce(list_position(['letter','word','sentence','story','advanced'], k.english_level) - 1, 0) as cur,
+    list_position(['letter','word','sentence','story','advanced'], l.predicted_eng_level) - 1 as pred,
+    ['letter','word','sentence','story','advanced'] as names
+  from kids k left join latest l on l.kid_id = k.id
+  union all
+  select k.id, 'math',
+    coalesce(list_position(['pre_number','number_recognition','basic_operations',
+      'advanced_operations','syllabus_aligned'], k.math_level) - 1, 0),
+    list_position(['pre_number','number_recognition','basic_operations','advanced_operations',
+      'syllabus_aligned'], l.predicted_math_level) - 1,
+    ['pre_number','number_recognition','basic_operations','advanced_operations','syllabus_aligned']
+  from kids k left join latest l on l.kid_id = k.id)
+select kid_id, subject, step::int as step, names[step + 1] as level,
+  case when step < cur then 'past' when step = cur then 'current'
+       when step = pred and pred > cur then 'predicted' else 'future' end as state,
+  step * 100.0 / 4 as pct
+from s, range(5) t(step)
+"""

@@ -217,3 +217,60 @@ select kid_id, s::int as signals, (s >= 2)::int as label from (
     + (days_since_last_session > 14)::int + (volunteer_consistency < 0.5)::int
     + (rating_trend < -0.3)::int as s from mf)
 """
+
+# Reference SQL over the warehouse feature table (CTE ``wf``).
+RESOURCE_DEMAND_MART_SQL = """
+select * from (select kid_id, chapter_id, kid_name,
+  case current_math_level when 'pre_number' then 'Pre-number activity kit (counting, sorting)'
+    when 'number_recognition' then 'Number recognition workbook (1-100)'
+    when 'basic_operations' then 'Basic operations workbook (add, subtract, multiply)'
+    when 'advanced_operations' then 'Advanced math workbook (fractions, decimals)'
+    when 'syllabus_aligned' then 'School syllabus math workbook' end as math_resource_needed,
+  case current_english_level when 'letter' then 'Phonics & alphabet flashcard set'
+    when 'word' then 'Word building & reading cards' when 'sentence' then 'Sentence construction workbook'
+    when 'story' then 'Story books — Telugu & English (set of 5)'
+    when 'advanced' then 'Advanced reading comprehension book' end as english_resource_needed,
+  case when stuck_flag = 1 then 'Math activity kit' end as supplementary_resource,
+  (AS_OF at time zone 'UTC')::date + 28 as predicted_need_date from wf)
+where math_resource_needed is not null or english_resource_needed is not null
+  or supplementary_resource is not null
+"""
+
+# Reference SQL over the ML feature table (CTE ``mf``).
+RULE_RISK_PREDICTIONS_SQL = """
+select kid_id, english_level, math_level, s >= 2 as at_risk, 0.5 as risk_score,
+  case when s >= 2 then 'medium' else 'low' end as risk_level,
+  'rule-based fallback (model not trained yet)' as risk_reason
+from (select *, (attendance_rate < 0.5)::int + (avg_rating < 1.5)::int
+    + (consecutive_struggles >= 2)::int + (stuck_flag = 1)::int
+    + (days_since_last_session > 14)::int + (volunteer_consistency < 0.5)::int
+    + (rating_trend < -0.3)::int as s from mf)
+"""
+
+RISK_REASONS_SQL = """
+select kid_id, coalesce(nullif(concat_ws(', ',
+  case when attendance_rate < 0.5 then 'low attendance' end,
+  case when consecutive_struggles >= 2 then consecutive_struggles || ' consecutive struggling sessions' end,
+  case when stuck_flag = 1 and english_level is not null and english_level <> ''
+    then 'stuck at ' || english_level || ' level in English' end,
+  case when stuck_flag = 1 and math_level is not null and math_level <> ''
+    then 'stuck at ' || math_level || ' level in Math' end,
+  case when rating_trend < -0.3 then 'declining session ratings' end,
+  case when days_since_last_session > 14 then 'hasn''t attended in 2+ weeks' end,
+  case when volunteer_consistency < 0.5 then 'volunteer attendance irregular' end), ''),
+  'borderline pattern') as risk_reason
+from mf
+"""
+
+HEURISTIC_PROGRESS_SQL = """
+select kid_id, e as predicted_eng_num, m as predicted_math_num,
+  ['letter','word','sentence','story','advanced'][e + 1] as predicted_eng_level,
+  ['pre_number','number_recognition','basic_operations','advanced_operations',
+   'syllabus_aligned'][m + 1] as predicted_math_level
+from (select kid_id,
+  least(4, greatest(0, round_even(coalesce(list_position(['letter','word','sentence','story',
+    'advanced'], english_level) - 1, 0) + coalesce(levels_per_month, 0.3), 0)))::int as e,
+  least(4, greatest(0, round_even(coalesce(list_position(['pre_number','number_recognition',
+    'basic_operations','advanced_operations','syllabus_aligned'], math_level) - 1, 0)
+    + coalesce(levels_per_month, 0.3), 0)))::int as m from mf)
+"""

@@ -8,7 +8,23 @@ from cohort_analytics.operators import features, listings, predictions, quality,
 from cohort_analytics.plans import jobs
 from conftest import AS_OF, assert_frames_match, run_sql, spark_pdf
 
+MF = "with mf as (" + features.ML_KID_FEATURES_SQL + ")"
+WF = "with wf as (" + features.WAREHOUSE_KID_FEATURES_SQL + ")"
+
 CASES = [
+    (jobs.resource_demand_mart, WF + rules.RESOURCE_DEMAND_MART_SQL, ["kid_id"]),
+    (jobs.rule_risk_predictions, MF + rules.RULE_RISK_PREDICTIONS_SQL, ["kid_id"]),
+    (jobs.risk_reasons, MF + rules.RISK_REASONS_SQL, ["kid_id"]),
+    (jobs.heuristic_progress, MF + rules.HEURISTIC_PROGRESS_SQL, ["kid_id"]),
+    (jobs.kids_by_risk_flag, predictions.KIDS_BY_RISK_FLAG_SQL, ["kid_id"]),
+    (jobs.at_risk_ranking, predictions.AT_RISK_RANKING_SQL, ["kid_id"]),
+    (jobs.advancement_forecast, predictions.ADVANCEMENT_FORECAST_SQL, ["measure"]),
+    (jobs.level_journey, predictions.LEVEL_JOURNEY_SQL, ["kid_id", "subject", "step"]),
+    (jobs.rsvp_listing, listings.RSVP_LISTING_SQL, ["id"]),
+    (jobs.wishlist_categories, listings.WISHLIST_CATEGORIES_SQL, ["id"]),
+    (jobs.visible_kids, listings.VISIBLE_KIDS_SQL, ["viewer_id", "kid_id"]),
+    (jobs.wishlist_listing, listings.WISHLIST_LISTING_SQL, ["id"]),
+    (jobs.session_log_listing, listings.SESSION_LOG_LISTING_SQL, ["viewer_id", "log_id"]),
     (jobs.kid_level_ordinals, features.KID_LEVEL_ORDINALS_SQL, ["kid_id"]),
     (jobs.scheduled_attendance_rate, features.SCHEDULED_ATTENDANCE_SQL, ["kid_id"]),
     (jobs.risk_labels, "with mf as (" + features.ML_KID_FEATURES_SQL + ")" + rules.RISK_LABELS_SQL,
