@@ -483,3 +483,56 @@ select k.id as kid_id, coalesce(p.n, 0)::bigint as sessions_held,
 from kids k left join per_ch p on p.chapter_id = k.chapter_id left join att a on a.kid_id = k.id
 where k.is_active
 """
+
+WEEKLY_PROGRESS_SQL = """
+with logs as (select distinct on (id) * from session_logs
+              where logged_at is not null and logged_at <= AS_OF),
+ses as (select * from session_events where session_date <= (AS_OF at time zone 'UTC')::date),
+lw as (select l.*, date_trunc('week', s.session_date)::date as week_start
+       from logs l join session_events s on s.id = l.session_id),
+per as (select kid_id, week_start,
+  max(chapter_covered) filter (where subject = 'math') as math_chapter,
+  max(chapter_covered) filter (where subject = 'english') as english_chapter,
+  avg(case rating when 'struggling' then 1 when 'okay' then 2 when 'nailed_it' then 3 end)
+    filter (where subject = 'math') as avg_rating_math,
+  avg(case rating when 'struggling' then 1 when 'okay' then 2 when 'nailed_it' then 3 end)
+    filter (where subject = 'english') as avg_rating_english,
+  count(distinct session_id) as sessions_attended
+  from lw group by kid_id, week_start),
+cw as (select chapter_id, date_trunc('week', session_date)::date as week_start, count(*) as n
+       from ses group by 1, 2),
+fw as (select chapter_id, min(session_date) as f from ses group by chapter_id),
+grid as (select k.id as kid_id, k.chapter_id, w::date as week_start
+  from kids k join fw on fw.chapter_id = k.chapter_id,
+  generate_series(date_trunc('week', fw.f), date_trunc('week', (AS_OF at time zone 'UTC')::date),
+                  interval 7 day) t(w)
+  where k.is_active)
+select g.kid_id, g.week_start, p.math_chapter::int as math_chapter,
+  p.english_chapter::int as english_chapter, p.avg_rating_math, p.avg_rating_english,
+  coalesce(p.sessions_attended, 0)::bigint as sessions_attended,
+  coalesce(cw.n, 0)::bigint as sessions_total
+from grid g left join per p on p.kid_id = g.kid_id and p.week_start = g.week_start
+left join cw on cw.chapter_id = g.chapter_id and cw.week_start = g.week_start
+"""
+
+# Reference SQL over CTEs ``mf`` (ML features) and ``wf`` (warehouse features).
+FEATURE_FLAVOR_DIFF_SQL = """
+, j as (select m.kid_id,
+  m.attendance_rate::double as m1, w.attendance_rate::double as w1,
+  m.avg_rating::double as m2, w.avg_rating::double as w2,
+  m.consecutive_struggles::double as m3, w.consecutive_struggles::double as w3,
+  m.days_since_last_session::double as m4, w.days_since_last_session::double as w4,
+  m.volunteer_consistency::double as m5, w.volunteer_consistency::double as w5,
+  m.stuck_flag::double as m6, w.stuck_flag::double as w6,
+  m.math_level_num::double as m7, w.math_level_num::double as w7
+  from mf m join wf w on w.kid_id = m.kid_id),
+l as (select kid_id, 'attendance_rate' as measure, m1 as ml_value, w1 as warehouse_value from j
+  union all select kid_id, 'avg_rating', m2, w2 from j
+  union all select kid_id, 'consecutive_struggles', m3, w3 from j
+  union all select kid_id, 'days_since_last_session', m4, w4 from j
+  union all select kid_id, 'volunteer_consistency', m5, w5 from j
+  union all select kid_id, 'stuck_flag', m6, w6 from j
+  union all select kid_id, 'math_level_num', m7, w7 from j)
+select * from l where abs(ml_value - warehouse_value) > 1e-9
+  or ((ml_value is null) <> (warehouse_value is null))
+"""

@@ -196,3 +196,39 @@ select session_id, volunteer_id, kid_id, subject, count(distinct id)::bigint as
   count(distinct rating) > 1 as ratings_differ
 from logs group by session_id, volunteer_id, kid_id, subject having count(distinct id) > 1
 """
+
+# Reference SQL for the 16 schema tests, given CTEs ``wf`` (features) and ``mart``.
+WAREHOUSE_SCHEMA_TESTS_SQL = """
+, sl as (select id as log_id, case rating when 'struggling' then 1 when 'okay' then 2
+           when 'nailed_it' then 3 else 2 end as rating_num from session_logs
+         where logged_at is not null),
+sk as (select id as kid_id from kids where is_active)
+select 'staged_logs' as relation, 'log_id' as column, 'unique' as test,
+  coalesce((select sum(n) from (select count(*) as n from sl where log_id is not null
+    group by log_id having count(*) > 1)), 0)::bigint as failures
+union all select 'staged_logs', 'log_id', 'not_null', count(*) filter (where log_id is null) from sl
+union all select 'staged_logs', 'rating_num', 'not_null', count(*) filter (where rating_num is null) from sl
+union all select 'staged_logs', 'rating_num', 'accepted_values',
+  count(*) filter (where rating_num not in (1, 2, 3)) from sl
+union all select 'staged_kids', 'kid_id', 'unique', coalesce((select sum(n) from (select count(*) as n
+  from sk where kid_id is not null group by kid_id having count(*) > 1)), 0) from (select 1)
+union all select 'staged_kids', 'kid_id', 'not_null', count(*) filter (where kid_id is null) from sk
+union all select 'kid_features', 'kid_id', 'unique', coalesce((select sum(n) from (select count(*) as n
+  from wf where kid_id is not null group by kid_id having count(*) > 1)), 0) from (select 1)
+union all select 'kid_features', 'kid_id', 'not_null', count(*) filter (where kid_id is null) from wf
+union all select 'kid_features', 'attendance_rate', 'not_null',
+  count(*) filter (where attendance_rate is null) from wf
+union all select 'kid_features', 'avg_rating', 'not_null', count(*) filter (where avg_rating is null) from wf
+union all select 'kid_features', 'current_english_level', 'not_null',
+  count(*) filter (where current_english_level is null) from wf
+union all select 'kid_features', 'current_math_level', 'not_null',
+  count(*) filter (where current_math_level is null) from wf
+union all select 'kid_features', 'current_english_level', 'accepted_values',
+  count(*) filter (where current_english_level not in ('letter','word','sentence','story','advanced')) from wf
+union all select 'kid_features', 'current_math_level', 'accepted_values',
+  count(*) filter (where current_math_level not in ('pre_number','number_recognition',
+    'basic_operations','advanced_operations','syllabus_aligned')) from wf
+union all select 'at_risk_mart', 'kid_id', 'unique', coalesce((select sum(n) from (select count(*) as n
+  from mart where kid_id is not null group by kid_id having count(*) > 1)), 0) from (select 1)
+union all select 'at_risk_mart', 'kid_id', 'not_null', count(*) filter (where kid_id is null) from mart
+"""

@@ -612,3 +612,76 @@ select entity, count::bigint as count,
   end as per_chapter
 from c
 """
+
+# Reference SQL over the at-risk mart (CTE ``mart``) joined to chapters.
+CHAPTER_RISK_ROLLUP_SQL = """
+, j as (select m.*, c.state, c.city from mart m join chapters c on c.id = m.chapter_id)
+select case grouping(state, city, chapter_id) when 0 then 'chapter' when 1 then 'city'
+         when 3 then 'state' else 'all' end as level,
+  state, city, chapter_id, count(*)::bigint as kids,
+  count(*) filter (where risk_level = 'high')::bigint as high,
+  count(*) filter (where risk_level = 'medium')::bigint as medium,
+  count(*) filter (where risk_level = 'low')::bigint as low,
+  count(*) filter (where at_risk)::bigint as at_risk
+from j group by rollup (state, city, chapter_id)
+"""
+
+# Reference SQL over the at-risk mart (CTE ``mart``) and demand mart (CTE ``demand``).
+AT_RISK_RESOURCE_COST_SQL = """
+select d.chapter_id, count(distinct d.kid_id)::bigint as kids,
+  sum((d.math_resource_needed is not null)::int + (d.english_resource_needed is not null)::int
+      + (d.supplementary_resource is not null)::int)::bigint as items,
+  sum((coalesce(case when d.english_resource_needed is not null then
+        case m.current_english_level when 'letter' then 140 when 'word' then 160
+          when 'sentence' then 200 when 'story' then 380 when 'advanced' then 240 end end, 0)
+     + coalesce(case when d.math_resource_needed is not null then
+        case m.current_math_level when 'pre_number' then 280 when 'number_recognition' then 160
+          when 'basic_operations' then 200 when 'advanced_operations' then 240
+          when 'syllabus_aligned' then 220 end end, 0)
+     + case when d.supplementary_resource is not null then 280 else 0 end)::decimal(18,2))
+    ::decimal(18,2) as cost
+from demand d join mart m on m.kid_id = d.kid_id where m.at_risk
+group by d.chapter_id
+"""
+
+DASHBOARD_STATS_SQL = """
+, latest as (select * from (select *, row_number() over (partition by kid_id
+    order by predicted_at desc, id desc) as rn from ml_predictions where predicted_at <= AS_OF)
+    where rn = 1),
+ak as (select chapter_id, count(*) as n from kids where is_active group by chapter_id),
+av as (select chapter_id, count(*) as n from users where role = 'volunteer' and is_active
+       group by chapter_id),
+st as (select chapter_id, count(*) as n from session_events
+       where session_date >= date_trunc('week', (AS_OF at time zone 'UTC')::date) group by chapter_id),
+ar as (select k.chapter_id, count(distinct k.id) as n from kids k join latest l on l.kid_id = k.id
+       where k.is_active and l.at_risk group by k.chapter_id),
+dr as (select chapter_id, arg_min(case when goal_amount > 0 and raised_amount is not null
+         then round(raised_amount * 100.0 / goal_amount, 1) end, id) as pct
+       from fund_drives where is_active group by chapter_id),
+oi as (select count(*) as n from wishlist_items where status = 'open')
+select c.id as chapter_id, coalesce(ak.n, 0)::bigint as active_kids,
+  coalesce(av.n, 0)::bigint as active_volunteers, coalesce(st.n, 0)::bigint as sessions_this_week,
+  coalesce(ar.n, 0)::bigint as at_risk_kids, dr.pct as drive_pct,
+  (select n from oi)::bigint as open_items
+from chapters c left join ak on ak.chapter_id = c.id left join av on av.chapter_id = c.id
+left join st on st.chapter_id = c.id left join ar on ar.chapter_id = c.id
+left join dr on dr.chapter_id = c.id
+union all
+select null, (select count(*) from kids where is_active),
+  (select count(*) from users where role = 'volunteer' and is_active),
+  (select count(*) from session_events
+     where session_date >= date_trunc('week', (AS_OF at time zone 'UTC')::date)),
+  (select count(distinct k.id) from kids k join latest l on l.kid_id = k.id
+     where k.is_active and l.at_risk),
+  (select case when goal_amount > 0 and raised_amount is not null
+     then round(raised_amount * 100.0 / goal_amount, 1) end from fund_drives
+     where is_active order by id limit 1),
+  (select n from oi)
+"""
+
+RELIABILITY_SUMMARY_SQL = """
+select floor(avg(reliability) + 0.5)::int as mean_reliability,
+  count(*) filter (where reliability < 70)::bigint as below_threshold,
+  coalesce(sum(kids) filter (where reliability < 70), 0)::bigint as kids_affected
+from vr where reliability is not null
+"""

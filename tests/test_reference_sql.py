@@ -11,7 +11,22 @@ from conftest import AS_OF, assert_frames_match, run_sql, spark_pdf
 MF = "with mf as (" + features.ML_KID_FEATURES_SQL + ")"
 WF = "with wf as (" + features.WAREHOUSE_KID_FEATURES_SQL + ")"
 
+MART = WF + ", mart as (" + rules.AT_RISK_MART_SQL + ")"
+DEMAND = ", demand as (" + rules.RESOURCE_DEMAND_MART_SQL + ")"
+VR = "with vr as (" + reports.VOLUNTEER_RELIABILITY_SQL + ")"
+
 CASES = [
+    (jobs.chapter_risk_rollup, MART + reports.CHAPTER_RISK_ROLLUP_SQL,
+     ["level", "state", "city", "chapter_id"]),
+    (jobs.at_risk_resource_cost, MART + DEMAND + reports.AT_RISK_RESOURCE_COST_SQL,
+     ["chapter_id"]),
+    (jobs.dashboard_stats, "with x as (select 1)" + reports.DASHBOARD_STATS_SQL, ["chapter_id"]),
+    (jobs.reliability_summary, VR + reports.RELIABILITY_SUMMARY_SQL, ["mean_reliability"]),
+    (jobs.warehouse_schema_tests, MART + quality.WAREHOUSE_SCHEMA_TESTS_SQL,
+     ["relation", "column", "test"]),
+    (jobs.weekly_progress, features.WEEKLY_PROGRESS_SQL, ["kid_id", "week_start"]),
+    (jobs.feature_flavor_diff, MF + ", wf as (" + features.WAREHOUSE_KID_FEATURES_SQL + ")"
+     + features.FEATURE_FLAVOR_DIFF_SQL, ["kid_id", "measure"]),
     (jobs.resource_demand_mart, WF + rules.RESOURCE_DEMAND_MART_SQL, ["kid_id"]),
     (jobs.rule_risk_predictions, MF + rules.RULE_RISK_PREDICTIONS_SQL, ["kid_id"]),
     (jobs.risk_reasons, MF + rules.RISK_REASONS_SQL, ["kid_id"]),
