@@ -211,3 +211,54 @@ def notification_log(outboxes: list[DataFrame], as_of, limit: int | None = 50) -
         rows = r if rows is None else rows.unionByName(r)
     ordered = rows.orderBy(F.col("created_at").desc(), "type", "recipient", "subject")
     return ordered.limit(limit) if limit is not None else ordered
+
+
+# Reference SQL (DuckDB, tables as views, AS_OF a UTC timestamp literal).
+_NEXT_SUNDAY = ("((AS_OF at time zone 'UTC')::date + (7 - dayofweek((AS_OF at time zone 'UTC')::date))"
+                "::int)")
+
+UNCONFIRMED_ALERTS_SQL = """
+with ns as (select id as ref_session_id, chapter_id from session_events
+            where session_date = """ + _NEXT_SUNDAY + """),
+pend as (select distinct r.session_id as ref_session_id, r.volunteer_id from session_rsvps r
+         join ns on ns.ref_session_id = r.session_id where r.status = 'pending'),
+load as (select volunteer_id, count(*) as n from volunteer_kid_assignments where is_active
+         group by 1),
+per as (select p.ref_session_id, count(*) as pv, coalesce(sum(l.n), 0) as ka,
+          string_agg(p.volunteer_id::varchar, ',' order by p.volunteer_id) as ids
+        from pend p left join load l using (volunteer_id) group by 1)
+select 'unconfirmed_alert' as type, per.ref_session_id, u.id as coordinator_id, u.email as recipient,
+  per.pv::bigint as pending_volunteers, per.ka::bigint as kids_affected, per.ids as pending_ids
+from per join ns using (ref_session_id)
+join users u on u.chapter_id = ns.chapter_id and u.role = 'coordinator' and u.is_active
+"""
+
+AT_RISK_DIGEST_SQL = """
+with latest as (select * from (select *, row_number() over (partition by kid_id
+    order by predicted_at desc, id desc) as rn from ml_predictions where predicted_at <= AS_OF)
+    where rn = 1),
+f as (select k.id as kid_id, k.chapter_id,
+        k.name || ' (' || coalesce(k.english_level, '') || '/' || coalesce(k.math_level, '')
+        || '): ' || coalesce(l.risk_reason, 'pattern flagged') as line
+      from kids k join latest l on l.kid_id = k.id where k.is_active and l.at_risk),
+per as (select chapter_id, count(*) as kid_count, string_agg(line, '; ' order by kid_id) as kid_lines
+        from f group by 1)
+select per.chapter_id, u.id as coordinator_id, u.email as recipient,
+  per.kid_count::bigint as kid_count, per.kid_lines
+from per join chapters c on c.id = per.chapter_id and c.is_active
+join users u on u.chapter_id = per.chapter_id and u.role = 'coordinator' and u.is_active
+"""
+
+DONOR_IMPACT_CARDS_SQL = """
+with u as (select id as item_id, kid_id, used_in_session as session_id from wishlist_items
+           where used_in_session is not null and kid_id is not null),
+ld as (select * from (select *, row_number() over (partition by wishlist_item_id
+         order by donated_at desc nulls last, id desc) as rn
+       from donations where wishlist_item_id is not null) where rn = 1)
+select u.item_id, ld.id as donation_id, ld.donor_email as recipient,
+  coalesce(ld.donor_name, 'Friend') as donor_name, u.kid_id, k.name as kid_name, u.session_id,
+  s.session_date, c.name as chapter_name
+from u join ld on ld.wishlist_item_id = u.item_id join kids k on k.id = u.kid_id
+join session_events s on s.id = u.session_id join chapters c on c.id = s.chapter_id
+where ld.donor_email is not null and ld.impact_card_sent is not true
+"""

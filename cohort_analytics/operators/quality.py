@@ -232,3 +232,34 @@ union all select 'at_risk_mart', 'kid_id', 'unique', coalesce((select sum(n) fro
   from mart where kid_id is not null group by kid_id having count(*) > 1)), 0) from (select 1)
 union all select 'at_risk_mart', 'kid_id', 'not_null', count(*) filter (where kid_id is null) from mart
 """
+
+
+def _constraint_sql() -> str:
+    """Reference SQL (DuckDB) for every declared-constraint check, built from the
+    same declarations the Spark job uses."""
+    parts = []
+    for t, cols in REQUIRED.items():
+        for c in cols:
+            parts.append(f"select '{t}' as \"table\", '{c}' as \"column\", 'not_null' as \"check\", "
+                         f"count(*) filter (where {c} is null) as failures from {t}")
+    for t, cols in UNIQUE.items():
+        for c in cols:
+            parts.append(f"select '{t}', '{c}', 'unique', coalesce((select sum(n) from (select "
+                         f"count(*) as n from {t} where {c} is not null group by {c} "
+                         f"having count(*) > 1)), 0)")
+    for (t, c), ref in FOREIGN_KEYS.items():
+        parts.append(f"select '{t}', '{c}', 'foreign_key', count(*) from {t} x where x.{c} is not "
+                     f"null and not exists (select 1 from {ref} r where r.id = x.{c})")
+    for (t, c), vals in ACCEPTED.items():
+        lst = ", ".join(f"'{v}'" for v in vals)
+        parts.append(f"select '{t}', '{c}', 'accepted_values', count(*) filter (where {c} is not "
+                     f"null and {c} not in ({lst})) from {t}")
+    for (t, c), n in MAX_LENGTH.items():
+        parts.append(f"select '{t}', '{c}', 'max_length', count(*) filter (where length({c}) > {n}) "
+                     f"from {t}")
+    body = "\nunion all ".join(parts)
+    return ('select "table", "column", "check", failures::bigint as failures from (\n'
+            + body + '\n) where failures > 0')
+
+
+CONSTRAINT_CHECKS_SQL = _constraint_sql()

@@ -685,3 +685,93 @@ select floor(avg(reliability) + 0.5)::int as mean_reliability,
   coalesce(sum(kids) filter (where reliability < 70), 0)::bigint as kids_affected
 from vr where reliability is not null
 """
+
+ATTENDANCE_TREND_SQL = """
+with d as (select (AS_OF at time zone 'UTC')::date as d),
+cal as (select (date_trunc('week', (select d from d)) - to_days(7 * i))::date as week_start
+        from range(8) t(i)),
+wk as (select id as session_id, chapter_id, date_trunc('week', session_date)::date as week_start
+       from session_events where session_date >= (select min(week_start) from cal)
+         and session_date <= (select d from d)),
+met as (select distinct week_start, chapter_id from wk),
+ak as (select id as kid_id, chapter_id from kids where is_active),
+av as (select id as volunteer_id, chapter_id from users where role = 'volunteer' and is_active),
+kd as (select m.week_start, count(*) as n from met m join ak using (chapter_id) group by 1),
+vd as (select m.week_start, count(*) as n from met m join av using (chapter_id) group by 1),
+kn as (select x.week_start, count(*) as n from
+         (select distinct l.kid_id, w.week_start from session_logs l join wk w using (session_id)) x
+         join ak using (kid_id) join met m on m.week_start = x.week_start and m.chapter_id = ak.chapter_id
+       group by 1),
+vn as (select x.week_start, count(*) as n from
+         (select distinct r.volunteer_id, w.week_start from session_rsvps r join wk w using (session_id)
+          where r.status = 'confirmed') x
+         join av using (volunteer_id) join met m on m.week_start = x.week_start and m.chapter_id = av.chapter_id
+       group by 1)
+select cal.week_start,
+  floor(coalesce(kn.n, 0) * 100.0 / nullif(kd.n, 0) + 0.5)::int as kids_pct,
+  floor(coalesce(vn.n, 0) * 100.0 / nullif(vd.n, 0) + 0.5)::int as volunteers_pct
+from cal left join kd using (week_start) left join vd using (week_start)
+left join kn using (week_start) left join vn using (week_start)
+"""
+
+RETENTION_CHURN_SQL = """
+with d as (select (AS_OF at time zone 'UTC')::date as d),
+fm as (select date_trunc('month', min(enrolled_date))::date as f from kids where enrolled_date is not null),
+months as (select m::date as month, least(last_day(m::date), (select d from d)) as month_end
+           from fm, generate_series(fm.f, date_trunc('month', (select d from d)), interval 1 month) t(m)),
+ld as (select kid_id, (logged_at at time zone 'UTC')::date as ldate from session_logs
+       where logged_at is not null),
+per as (select m.month, m.month_end, k.id,
+          coalesce((select max(ld.ldate) from ld where ld.kid_id = k.id and ld.ldate <= m.month_end),
+                   k.enrolled_date) as seen
+        from months m join kids k on k.enrolled_date is not null and k.enrolled_date <= m.month_end),
+agg as (select month, count(*) as counted, count(*) filter (where seen >= month_end - 28) as active
+        from per group by month),
+allm as (select m.month, coalesce(a.counted, 0) as counted, coalesce(a.active, 0) as active
+         from months m left join agg a using (month)),
+c as (select *, first_value(counted) over (order by month) as cohort, counted - active as churned
+      from allm)
+select month, active::bigint as active, churned::bigint as churned,
+  (churned - coalesce(lag(churned) over (order by month), 0))::bigint as churn_change,
+  floor(active * 100.0 / nullif(cohort, 0) + 0.5)::int as retention_pct,
+  (100 - floor(active * 100.0 / nullif(cohort, 0) + 0.5))::int as churn_pct
+from c
+"""
+
+LITERACY_TREND_SQL = """
+with e as (select kid_id, id, logged_at,
+             date_trunc('month', logged_at at time zone 'UTC')::date as month,
+             list_position(['letter','word','sentence','story','advanced'], level_covered) as idx
+           from session_logs where subject = 'english' and logged_at is not null
+             and logged_at <= AS_OF
+             and level_covered in ('letter','word','sentence','story','advanced')),
+pm as (select kid_id, month, idx from (select *, row_number() over (partition by kid_id, month
+         order by logged_at desc, id desc) as rn from e) where rn = 1),
+months as (select m::date as month from generate_series((select min(month) from e),
+             date_trunc('month', AS_OF at time zone 'UTC'), interval 1 month) t(m)),
+starts as (select kid_id, min(month) as s from e group by kid_id),
+grid as (select s.kid_id, m.month from starts s join months m on m.month >= s.s),
+filled as (select g.kid_id, g.month, last_value(pm.idx ignore nulls) over (partition by g.kid_id
+             order by g.month rows between unbounded preceding and current row) as v
+           from grid g left join pm using (kid_id, month)),
+a as (select month, avg(v) as avg_level from filled group by month)
+select month, avg_level, avg_level - lag(avg_level) over (order by month) as change,
+  100.0 * (avg_level / first_value(avg_level) over (order by month) - 1) as growth_pct
+from a
+"""
+
+FUND_TREND_SQL = """
+with g as (select i.fund_drive_id as drive_id,
+             date_trunc('month', d.donated_at at time zone 'UTC')::date as month,
+             d.amount::decimal(18,2) as amount
+           from donations d join wishlist_items i on i.id = d.wishlist_item_id
+           where i.fund_drive_id is not null and d.donated_at is not null),
+per as (select drive_id, month, sum(amount) as r from g group by 1, 2),
+span as (select drive_id, min(month) as a, max(month) as b from per group by 1),
+grid as (select drive_id, m::date as month from span, generate_series(a, b, interval 1 month) t(m))
+select grid.drive_id, grid.month, coalesce(per.r, 0)::decimal(18,2) as raised,
+  sum(coalesce(per.r, 0)) over (partition by grid.drive_id order by grid.month)::decimal(18,2)
+    as cumulative,
+  f.goal_amount as needed
+from grid left join per using (drive_id, month) left join fund_drives f on f.id = grid.drive_id
+"""

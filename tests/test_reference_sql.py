@@ -4,7 +4,9 @@ import inspect
 
 import pytest
 
-from cohort_analytics.operators import features, listings, predictions, quality, reports, rules
+from cohort_analytics.ml import models
+from cohort_analytics.operators import (changes, features, listings, notifications, predictions,
+                                        quality, reports, rules)
 from cohort_analytics.plans import jobs
 from conftest import AS_OF, assert_frames_match, run_sql, spark_pdf
 
@@ -15,7 +17,26 @@ MART = WF + ", mart as (" + rules.AT_RISK_MART_SQL + ")"
 DEMAND = ", demand as (" + rules.RESOURCE_DEMAND_MART_SQL + ")"
 VR = "with vr as (" + reports.VOLUNTEER_RELIABILITY_SQL + ")"
 
+LABELS = MF + ", lab as (" + rules.RISK_LABELS_SQL + "), " + predictions._LATEST
+
 CASES = [
+    (jobs.attendance_trend, reports.ATTENDANCE_TREND_SQL, ["week_start"]),
+    (jobs.retention_churn, reports.RETENTION_CHURN_SQL, ["month"]),
+    (jobs.literacy_trend, reports.LITERACY_TREND_SQL, ["month"]),
+    (jobs.fund_trend, reports.FUND_TREND_SQL, ["drive_id", "month"]),
+    (jobs.log_submission_ingest, changes.LOG_SUBMISSION_INGEST_SQL, ["submission_id", "seq"]),
+    (jobs.donation_intake, changes.DONATION_INTAKE_SQL, ["donation_id"]),
+    (jobs.unconfirmed_volunteer_alerts, notifications.UNCONFIRMED_ALERTS_SQL,
+     ["ref_session_id", "coordinator_id"]),
+    (jobs.at_risk_digest, notifications.AT_RISK_DIGEST_SQL, ["chapter_id", "coordinator_id"]),
+    (jobs.donor_impact_cards, notifications.DONOR_IMPACT_CARDS_SQL, ["item_id"]),
+    (jobs.constraint_checks, quality.CONSTRAINT_CHECKS_SQL, ["table", "column", "check"]),
+    (jobs.feature_standardize, MF + models.FEATURE_STANDARDIZE_SQL, ["kid_id"]),
+    (jobs.prediction_auc, LABELS + ", p as (select lab.label, l.risk_score as score from lab "
+     "join latest l using (kid_id) where l.risk_score is not null)" + models.ROC_AUC_SQL, ["n_pos"]),
+    (jobs.prediction_label_report, LABELS + ", p as (select lab.label as truth, l.at_risk::int as "
+     "pred from lab join latest l using (kid_id) where l.at_risk is not null)"
+     + models.CLASSIFICATION_REPORT_SQL, ["class"]),
     (jobs.chapter_risk_rollup, MART + reports.CHAPTER_RISK_ROLLUP_SQL,
      ["level", "state", "city", "chapter_id"]),
     (jobs.at_risk_resource_cost, MART + DEMAND + reports.AT_RISK_RESOURCE_COST_SQL,
