@@ -155,11 +155,11 @@ from (select *, row_number() over (partition by kid_id order by predicted_at des
       from ml_predictions where predicted_at <= AS_OF) where rn = 1
 """
 
-_LATEST = """latest as (select * from (select *, row_number() over (partition by kid_id
+LATEST_CTE = """latest as (select * from (select *, row_number() over (partition by kid_id
   order by predicted_at desc, id desc) as rn from ml_predictions where predicted_at <= AS_OF)
   where rn = 1)"""
 
-RISK_DISTRIBUTION_SQL = "with " + _LATEST + """
+RISK_DISTRIBUTION_SQL = "with " + LATEST_CTE + """
 select count(*)::bigint as enrolled,
   count(*) filter (where l.risk_level = 'high')::bigint as high,
   count(*) filter (where l.risk_level = 'medium')::bigint as medium,
@@ -170,7 +170,7 @@ select count(*)::bigint as enrolled,
 from kids k left join latest l on l.kid_id = k.id where k.is_active
 """
 
-CHAPTER_SUMMARY_SQL = "with " + _LATEST + """
+CHAPTER_SUMMARY_SQL = "with " + LATEST_CTE + """
 select c.id as chapter_id, c.name, c.city,
   (select count(*) from kids k where k.chapter_id = c.id and k.is_active)::bigint as active_kids,
   (select count(*) from users u where u.chapter_id = c.id and u.role = 'volunteer'
@@ -180,7 +180,7 @@ select c.id as chapter_id, c.name, c.city,
 from chapters c where c.is_active
 """
 
-UNDERPERFORMING_KIDS_SQL = "with " + _LATEST + """, last_log as (
+UNDERPERFORMING_KIDS_SQL = "with " + LATEST_CTE + """, last_log as (
   select kid_id, rating as last_rating from (select *, row_number() over (partition by kid_id
     order by logged_at desc, id desc) as rn from session_logs
     where logged_at is not null and logged_at <= AS_OF) where rn = 1)
@@ -195,14 +195,14 @@ select id as kid_id, name, chapter_id, is_active from kids
 where id in (select kid_id from ml_predictions where at_risk = true)
 """
 
-AT_RISK_RANKING_SQL = "with " + _LATEST + """
+AT_RISK_RANKING_SQL = "with " + LATEST_CTE + """
 select row_number() over (order by coalesce(l.risk_score, 0) desc, l.kid_id)::int as rank,
   l.kid_id, k.name as kid_name, floor(coalesce(l.risk_score, 0) * 100 + 0.5)::int as risk_pct,
   l.risk_level as tier, coalesce(l.risk_reason, 'Pattern flagged by model') as reason
 from latest l left join kids k on k.id = l.kid_id where l.at_risk
 """
 
-ADVANCEMENT_FORECAST_SQL = "with " + _LATEST + """, j as (
+ADVANCEMENT_FORECAST_SQL = "with " + LATEST_CTE + """, j as (
   select list_position(['letter','word','sentence','story','advanced'], k.english_level) as ce,
     list_position(['letter','word','sentence','story','advanced'], l.predicted_eng_level) as pe,
     list_position(['pre_number','number_recognition','basic_operations','advanced_operations',
@@ -217,7 +217,7 @@ select measure, n::bigint as count, (select count(*) from j)::bigint as total,
   coalesce(floor(n * 100.0 / nullif((select count(*) from j), 0) + 0.5), 0)::int as pct from c
 """
 
-LEVEL_JOURNEY_SQL = "with " + _LATEST + """, s as (
+LEVEL_JOURNEY_SQL = "with " + LATEST_CTE + """, s as (
   select k.id as kid_id, 'english' as subject,
     coalesce(list_position(['letter','word','sentence','story','advanced'], k.english_level) - 1, 0) as cur,
     list_position(['letter','word','sentence','story','advanced'], l.predicted_eng_level) - 1 as pred,

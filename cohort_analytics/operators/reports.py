@@ -775,3 +775,21 @@ select grid.drive_id, grid.month, coalesce(per.r, 0)::decimal(18,2) as raised,
   f.goal_amount as needed
 from grid left join per using (drive_id, month) left join fund_drives f on f.id = grid.drive_id
 """
+
+# Reference SQL for the KPI scorecard over CTEs ``lit``, ``att``, ``rel`` and ``ret``
+# (the literacy, attendance, reliability-summary and retention results).
+KPI_SCORECARD_SQL = """
+, v as (
+  select 'progress' as kpi, (select change from lit order by month desc limit 1)::double as value,
+    0.0 as target
+  union all select 'attendance', (select kids_pct from att order by week_start desc limit 1)::double, 80.0
+  union all select 'reliability', (select mean_reliability from rel)::double, 80.0
+  union all select 'retention', (select retention_pct from ret order by month desc limit 1)::double, 90.0
+  union all select 'funding', (select floor(sum(raised_amount) * 100.0 / sum(goal_amount) + 0.5)
+      from fund_drives where is_active and goal_amount > 0)::double, 85.0
+  union all select 'hygiene', null::double, 75.0)
+select kpi, value, target,
+  case when value is null then null when kpi = 'progress' then value > target
+       else value >= target end as met
+from v
+"""

@@ -4,6 +4,7 @@ helper that evaluates the library's reference SQL over the same Parquet tables."
 from __future__ import annotations
 
 import datetime
+import decimal
 import math
 import os
 import tempfile
@@ -80,6 +81,8 @@ def run_sql(data_dir: str, sql: str, as_of: str = AS_OF) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NaT:
         return None
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
         return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, float) and math.isnan(v):

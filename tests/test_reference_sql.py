@@ -17,7 +17,7 @@ MART = WF + ", mart as (" + rules.AT_RISK_MART_SQL + ")"
 DEMAND = ", demand as (" + rules.RESOURCE_DEMAND_MART_SQL + ")"
 VR = "with vr as (" + reports.VOLUNTEER_RELIABILITY_SQL + ")"
 
-LABELS = MF + ", lab as (" + rules.RISK_LABELS_SQL + "), " + predictions._LATEST
+LABELS = MF + ", lab as (" + rules.RISK_LABELS_SQL + "), " + predictions.LATEST_CTE
 
 CASES = [
     (jobs.attendance_trend, reports.ATTENDANCE_TREND_SQL, ["week_start"]),
