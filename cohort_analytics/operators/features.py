@@ -1,10 +1,12 @@
 """Per-kid features: the warehouse flavour (feeds the rule marts) and the ML flavour
 (feeds the models), plus the scheduled-attendance and weekly-progress tables.
 
-Both flavours read the logs once, clustered by ``kid_id`` (``staging.logs_until``),
-and compute every per-kid measure as conditional aggregates and bounded windows
-over that one partitioning; RSVPs are aggregated per volunteer before they meet
-the assignments, so the assignment × RSVP fan-out never materialises.
+Both flavours de-duplicate the logs with map-side combine and compute every
+per-kid measure as an aggregate (partial aggregation before the shuffle) or a
+partially limited window (latest three logs), so a kid or a group of copies
+holding a large share of the logs never lands in a single task. RSVPs are
+aggregated per volunteer before they meet the assignments, so the assignment ×
+RSVP fan-out never materialises.
 """
 
 from __future__ import annotations
@@ -12,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.common import (days_between, is_true, round_half_even, seconds_between,
+from ..functions.common import (cut_lineage, days_between, is_true, round_half_even, seconds_between,
                                 ts_lit, monday_of, as_of_date)
 from ..functions.levels import ENGLISH_LEVELS, MATH_LEVELS, level_ordinal, rating_num
+from ..functions.ranking import with_global_position
 from .staging import logs_until, recent_flag
 
 MODEL_INPUTS = ["attendance_rate", "avg_rating", "rating_trend", "consecutive_struggles",
@@ -28,6 +31,19 @@ def _log_order():
     return F.struct(F.col("logged_at"), F.col("id"))
 
 
+def _last_three(logs: DataFrame, value: str) -> DataFrame:
+    """Per kid: number of its latest three logs and min/max of ``value`` over them.
+
+    ``row_number() <= 3`` lets Spark insert a partial group limit before the
+    exchange, so even a kid with very many logs ships at most three rows per task.
+    """
+    w = Window.partitionBy("kid_id").orderBy(F.col("logged_at").desc(), F.col("id").desc())
+    return (logs.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= 3)
+            .groupBy("kid_id")
+            .agg(F.count(F.lit(1)).alias("_n3"), F.min(value).alias("_min3"),
+                 F.max(value).alias("_max3")))
+
+
 def volunteer_rsvp_counts(rsvps: DataFrame) -> DataFrame:
     """Per volunteer: all RSVP rows and confirmed ones (status exactly confirmed)."""
     return (rsvps.groupBy("volunteer_id")
@@ -51,13 +67,7 @@ def warehouse_features(kids: DataFrame, logs: DataFrame, rsvps: DataFrame,
                                   "logged_at"])
     recent = recent_flag(as_of)
     rnum = rating_num("rating", unknown=2)
-    # rank from the newest log; the latest three feed the stuck test in the same pass
-    w3 = Window.partitionBy("kid_id").orderBy(F.col("logged_at").desc(), F.col("id").desc())
-    top = F.col("_rn") <= 3
-    agg = kl.withColumn("_rn", F.row_number().over(w3)).groupBy("kid_id").agg(
-        F.count_if(top).alias("_n3"),
-        F.min(F.when(top, F.col("chapter_covered"))).alias("_min3"),
-        F.max(F.when(top, F.col("chapter_covered"))).alias("_max3"),
+    agg = kl.groupBy("kid_id").agg(
         F.max(recent.cast("int")).alias("_any_recent"),
         F.avg(F.when(recent, rnum)).alias("_avg_recent"),
         F.count_if(recent & (F.col("rating") == "struggling")).alias("_struggles"),
@@ -74,7 +84,9 @@ def warehouse_features(kids: DataFrame, logs: DataFrame, rsvps: DataFrame,
         stuck = last3.select("kid_id", F.when((F.col("_n3") >= 3) & (F.col("_min3") == F.col("_max3")), 1)
                              .otherwise(0).alias("_stuck"))
     else:
-        stuck = None
+        last3 = _last_three(kl, "chapter_covered")
+        stuck = last3.select("kid_id", F.when((F.col("_n3") == 3) & (F.col("_min3") == F.col("_max3")), 1)
+                             .otherwise(0).alias("_stuck"))
 
     consistency = (assignments.filter(is_true(F.col("is_active")))
                    .select("kid_id", "volunteer_id")
@@ -89,12 +101,8 @@ def warehouse_features(kids: DataFrame, logs: DataFrame, rsvps: DataFrame,
         F.col("math_level").alias("current_math_level"), "learning_style", "interests")
 
     elapsed = seconds_between(F.col("_last"), F.col("_first"))
-    if stuck is None:
-        agg = agg.withColumn("_stuck", F.when((F.col("_n3") == 3)
-                                              & (F.col("_min3") == F.col("_max3")), 1).otherwise(0))
-    else:
-        agg = agg.drop("_n3", "_min3", "_max3").join(stuck, "kid_id", "left")
-    out = k.join(agg, "kid_id", "left").join(consistency, "kid_id", "left")
+    out = (k.join(agg, "kid_id", "left").join(stuck, "kid_id", "left")
+           .join(consistency, "kid_id", "left"))
     return out.select(
         "kid_id", "chapter_id", "kid_name", "current_english_level", "current_math_level",
         level_ordinal("current_english_level", ENGLISH_LEVELS, 0).alias("english_level_num"),
@@ -134,40 +142,27 @@ def ml_features(kids: DataFrame, logs: DataFrame, rsvps: DataFrame, assignments:
     confirmation rate of the lowest-id active assignment's volunteer) and
     stuck_flag (latest three logs at one non-empty level). Rounded half to even,
     3 decimals (trend 4), before any threshold is applied.
+
+    Every per-kid measure is an aggregate with map-side combine or a partial
+    group limit, and trend positions come from a range-partitioned global order,
+    so a kid holding a large share of all logs is spread over many tasks.
     """
     as_of_ts = ts_lit(as_of)
-    kl = logs_until(logs, as_of).withColumn("_r", rating_num("rating", unknown=None))
+    # four per-kid passes read the de-duplicated logs: materialise them once
+    kl = cut_lineage(logs_until(logs, as_of).withColumn("_r", rating_num("rating", unknown=None)))
     if chapter_id is not None:
         kids = kids.filter(F.col("chapter_id") == F.lit(chapter_id))
     recent = recent_flag(as_of)
-    trend_row = recent & F.col("_r").isNotNull()
-    # position among the kid's recent rated logs, in log order (0-based)
-    wpos = Window.partitionBy("kid_id", "_tr").orderBy("logged_at", "id")
-    # the kid's latest log that breaks a struggling run (rating not exactly 1)
-    wall = Window.partitionBy("kid_id")
-    brk = F.max(F.when(~F.col("_r").eqNullSafe(F.lit(1)), _log_order())).over(wall)
     eng = F.col("subject") == "english"
     mth = F.col("subject") == "math"
     ord_e = level_ordinal("level_covered", ENGLISH_LEVELS, 0)
     ord_m = level_ordinal("level_covered", MATH_LEVELS, 0)
-    x = (F.row_number().over(wpos) - 1).cast("long")
-    wdesc = Window.partitionBy("kid_id").orderBy(F.col("logged_at").desc(), F.col("id").desc())
-    top = F.col("_rn") <= 3
-    lvl = F.coalesce(F.col("level_covered"), F.lit(""))
-    enriched = (kl.withColumn("_rn", F.row_number().over(wdesc))
-                .withColumn("_tr", trend_row)
-                .withColumn("_x", F.when(F.col("_tr"), x))
-                .withColumn("_brk", brk))
     o = _log_order()
-    agg = enriched.groupBy("kid_id").agg(
+    agg = kl.groupBy("kid_id").agg(
         F.max(recent.cast("int")).alias("_any_recent"),
         F.avg(F.when(recent, F.col("_r"))).alias("_avg"),
-        F.count_if(F.col("_tr")).alias("_tn"),
-        F.sum(F.when(F.col("_tr"), F.col("_x"))).alias("_sx"),
-        F.sum(F.when(F.col("_tr"), F.col("_x") * F.col("_x"))).alias("_sxx"),
-        F.sum(F.when(F.col("_tr"), F.col("_r").cast("long"))).alias("_sy"),
-        F.sum(F.when(F.col("_tr"), F.col("_x") * F.col("_r"))).alias("_sxy"),
-        F.count_if(F.col("_brk").isNull() | (o > F.col("_brk"))).alias("_streak"),
+        # newest log that breaks a struggling run (rating not exactly 1)
+        F.max(F.when(~F.col("_r").eqNullSafe(F.lit(1)), o)).alias("_brk"),
         F.count_if(eng).alias("_ne"),
         F.min_by(F.when(eng, ord_e), F.when(eng, o)).alias("_fe"),
         F.max_by(F.when(eng, ord_e), F.when(eng, o)).alias("_le"),
@@ -179,18 +174,33 @@ def ml_features(kids: DataFrame, logs: DataFrame, rsvps: DataFrame, assignments:
         F.min(F.when(mth, F.col("logged_at"))).alias("_ftm"),
         F.max(F.when(mth, F.col("logged_at"))).alias("_ltm"),
         F.max("logged_at").alias("_last"),
-        F.count_if(top).alias("_n3"), F.min(F.when(top, lvl)).alias("_min3"),
-        F.max(F.when(top, lvl)).alias("_max3"),
     ).withColumn("_de", days_between(F.col("_lte"), F.col("_fte"))
                  ).withColumn("_dm", days_between(F.col("_ltm"), F.col("_ftm")))
 
-    agg = agg.withColumn("_stuck", F.when((F.col("_n3") == 3) & (F.col("_min3") == F.col("_max3"))
-                                          & (F.col("_min3") != ""), 1).otherwise(0))
+    # trailing struggling run: logs after the newest run-breaking log
+    streak = (kl.select("kid_id", o.alias("_o"))
+              .join(agg.select("kid_id", "_brk"), "kid_id")
+              .groupBy("kid_id")
+              .agg(F.count_if(F.col("_brk").isNull() | (F.col("_o") > F.col("_brk")))
+                   .alias("_streak")))
+
+    # least-squares slope of recent ratings on their 0-based positions in log order
+    rated = kl.filter(recent & F.col("_r").isNotNull()).select("kid_id", "logged_at", "id", "_r")
+    placed = with_global_position(rated, [F.col("kid_id"), F.col("logged_at"), F.col("id")], "_g")
+    first = placed.groupBy("kid_id").agg(F.min("_g").alias("_g0"))
+    x = (F.col("_g") - F.col("_g0")).cast("long")
+    sums = (placed.join(first, "kid_id").withColumn("_x", x).groupBy("kid_id")
+            .agg(F.count(F.lit(1)).alias("_tn"), F.sum("_x").alias("_sx"),
+                 F.sum(F.col("_x") * F.col("_x")).alias("_sxx"),
+                 F.sum(F.col("_r").cast("long")).alias("_sy"),
+                 F.sum(F.col("_x") * F.col("_r")).alias("_sxy")))
+
+    last3 = _last_three(kl.withColumn("_lvl", F.coalesce("level_covered", F.lit(""))), "_lvl")
+    stuck = last3.select("kid_id", F.when((F.col("_n3") == 3) & (F.col("_min3") == F.col("_max3"))
+                                          & (F.col("_min3") != ""), 1).otherwise(0).alias("_stuck"))
 
-    wa = Window.partitionBy("kid_id").orderBy("id")
     first_assignment = (assignments.filter(is_true(F.col("is_active")))
-                        .select("id", "kid_id", "volunteer_id")
-                        .withColumn("_rn", F.row_number().over(wa)).filter(F.col("_rn") == 1)
+                        .groupBy("kid_id").agg(F.min_by("volunteer_id", "id").alias("volunteer_id"))
                         .join(volunteer_rsvp_counts(rsvps), "volunteer_id", "left")
                         .select("kid_id", F.try_divide(F.col("rsvp_confirmed").cast("double"),
                                                        F.col("rsvp_total").cast("double"))
@@ -203,7 +213,9 @@ def ml_features(kids: DataFrame, logs: DataFrame, rsvps: DataFrame, assignments:
     slope = F.when((F.col("_tn") >= 3) & (denom != 0),
                    (n * F.col("_sxy") - F.col("_sx") * F.col("_sy")) / denom).otherwise(F.lit(0.0))
     vel = (_velocity("_ne", "_fe", "_le", "_de") + _velocity("_nm", "_fm", "_lm", "_dm")) / 2
-    out = k.join(agg, "kid_id", "left").join(first_assignment, "kid_id", "left")
+    out = (k.join(agg, "kid_id", "left").join(streak, "kid_id", "left")
+           .join(sums, "kid_id", "left").join(stuck, "kid_id", "left")
+           .join(first_assignment, "kid_id", "left"))
     return out.select(
         "kid_id", "chapter_id", "english_level", "math_level",
         level_ordinal("english_level", ENGLISH_LEVELS, 0).alias("english_level_num"),

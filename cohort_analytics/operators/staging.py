@@ -44,17 +44,16 @@ def logs_until(logs: DataFrame, as_of, columns: list[str] | None = None,
                by_kid: bool = True) -> DataFrame:
     """Logs known at ``as_of``: a time, not after ``as_of``, each id once.
 
-    With ``by_kid`` the rows are hash-partitioned on ``kid_id`` first and copies
-    are removed per ``(kid_id, id)``; copies share every value, so this equals a
-    de-duplication on ``id`` while leaving the data clustered by kid, and every
-    per-kid aggregate, window and join after it runs without another shuffle.
+    Copies share every value, so removing them per ``(kid_id, id)`` equals a
+    de-duplication on ``id``; it runs with map-side combine, so even a group of
+    copies holding a large share of the rows is collapsed before the shuffle.
     """
     cols = columns or ["id", "kid_id", "session_id", "volunteer_id", "rating", "subject",
                        "chapter_covered", "level_covered", "logged_at"]
     df = logs.select(*cols).filter(
         F.col("logged_at").isNotNull() & (F.col("logged_at") <= ts_lit(as_of)))
     if by_kid:
-        return df.repartition("kid_id").dropDuplicates(["kid_id", "id"])
+        return df.dropDuplicates(["kid_id", "id"])
     return df.dropDuplicates(["id"])
 
 

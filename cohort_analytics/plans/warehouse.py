@@ -85,7 +85,7 @@ def risk_mart_backfill(spark: SparkSession, data_dir: str, start="2024-09-01",
     end_ts = F.to_timestamp(F.concat(F.col("as_of_date").cast("string"), F.lit(" 23:59:59")))
     logs = (t.session_logs.select("id", "kid_id", "rating", "chapter_covered", "logged_at")
             .filter(F.col("logged_at").isNotNull())
-            .repartition("kid_id").dropDuplicates(["kid_id", "id"]))
+            .dropDuplicates(["kid_id", "id"]))
     # first Sunday whose end-of-day is at or after the log
     d0 = F.next_day(F.date_sub(F.to_date("logged_at"), 1), "SUN")
     bucket = F.when(F.col("logged_at") <= F.to_timestamp(F.concat(d0.cast("string"),

@@ -10,7 +10,9 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_feature_plans_stay_native_and_shuffle_logs_once(spark, sf01):
+def test_feature_plans_are_native_and_skew_safe(spark, sf01):
+    """No Python UDFs or cartesian products; per-kid work is pre-aggregated or
+    partially limited before each shuffle, and filters reach the log scan."""
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         for df in (jobs.warehouse_kid_features(spark, sf01, AS_OF),
@@ -18,10 +20,12 @@ def test_feature_plans_stay_native_and_shuffle_logs_once(spark, sf01):
             plan = _plan(df)
             assert "PythonUDF" not in plan and "EvalPython" not in plan
             assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-            log_scans = [ln for ln in plan.splitlines()
-                         if "FileScan" in ln and "session_logs" in ln]
-            assert len(log_scans) == 1
-            assert "PushedFilters: [IsNotNull(logged_at)" in plan
+            lines = plan.splitlines()
+            assert any("WindowGroupLimit" in ln and "Partial" in ln for ln in lines)
+            assert any("HashAggregate" in ln and "partial_" in ln for ln in lines)
+            assert "REPARTITION_BY_COL" not in plan
+        wf_plan = _plan(jobs.warehouse_kid_features(spark, sf01, AS_OF))
+        assert "PushedFilters: [IsNotNull(logged_at)" in wf_plan
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
