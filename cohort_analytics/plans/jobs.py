@@ -23,7 +23,8 @@ from ..operators import predictions as pred
 from ..operators import quality as qual
 from ..operators import reports as rep
 from ..operators import rules
-from ..sources.tables import Tables
+from ..sources import sinks
+from ..sources.tables import TABLE_SCHEMAS, Tables
 
 # Reporting time of the current data snapshot (UTC).
 DEFAULT_AS_OF = "2025-07-03 20:00:00"
@@ -87,10 +88,30 @@ def heuristic_progress(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     return rules.heuristic_progress(ml_kid_features(spark, data_dir, as_of))
 
 
-def resource_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def resource_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                      items_path: str | None = None) -> DataFrame:
+    """New wishlist rows for kids forecast to advance (heuristic progress).
+
+    With ``items_path`` the rows are appended there as wishlist_items rows with new
+    ids; since open items are skipped, a rerun over the appended table adds nothing.
+    """
     t = _t(spark, data_dir)
     f = ml_kid_features(spark, data_dir, as_of)
-    return rules.forecast_resources(rules.heuristic_progress(f), f, t.wishlist_items, as_of)
+    new = rules.forecast_resources(rules.heuristic_progress(f), f, t.wishlist_items, as_of)
+    if items_path:
+        append_wishlist_items(t.wishlist_items, new, as_of).write.mode("append").parquet(items_path)
+    return new
+
+
+def append_wishlist_items(items: DataFrame, new: DataFrame, as_of) -> DataFrame:
+    """Forecast or manual items as wishlist_items rows: new ids, status open by
+    default, ml_generated false by default, created at ``as_of``."""
+    from ..functions.common import ts_lit
+    rows = (new.withColumn("status", F.coalesce(F.col("status"), F.lit("open")))
+            .withColumn("ml_generated", F.coalesce(F.col("ml_generated"), F.lit(False)))
+            .withColumn("created_at", ts_lit(as_of)))
+    shaped = sinks.as_table_rows(rows, TABLE_SCHEMAS["wishlist_items"])
+    return sinks.with_new_ids(shaped.drop("id"), items, ["kid_id", "item_name"])
 
 
 # ---------------------------------------------------------------- predictions
@@ -539,9 +560,12 @@ def scoring_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, retrain
                                t.session_logs, t.wishlist_items, as_of,
                                _model_dir(spark, model_dir), retrain)
     if history_path:
-        res.predictions.write.mode("append").parquet(history_path)
+        rows = sinks.as_table_rows(res.predictions, TABLE_SCHEMAS["ml_predictions"]).drop("id")
+        sinks.with_new_ids(rows, t.ml_predictions, ["kid_id"]).write.mode("append").parquet(
+            history_path)
     if items_path:
-        res.items.write.mode("append").parquet(items_path)
+        append_wishlist_items(t.wishlist_items, res.items, as_of).write.mode("append").parquet(
+            items_path)
     return res.predictions
 
 
