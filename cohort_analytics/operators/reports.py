@@ -24,12 +24,16 @@ def _count(name: str) -> Column:
 # ---------------------------------------------------------------- dashboard
 
 def dashboard_stats(chapters: DataFrame, kids: DataFrame, users: DataFrame, sessions: DataFrame,
-                    latest: DataFrame, drives: DataFrame, items: DataFrame, as_of) -> DataFrame:
+                    latest: DataFrame, drives: DataFrame, items: DataFrame, as_of,
+                    strict_scope: bool = False) -> DataFrame:
     """Headline numbers per chapter plus one overall row (chapter_id null).
 
     Each measure is a ``rollup`` over its own table, so the per-chapter values and
     the overall value come from one aggregation; ``grouping_id`` tells the overall
-    row apart from a null chapter key. Open items ignore the chapter.
+    row apart from a null chapter key. By default "this week" has no end and open
+    items ignore the chapter, as the dashboard has always shown them; with
+    ``strict_scope`` the week ends on Sunday and open items are counted per chapter
+    (the kid's chapter, else the item's drive's chapter).
     """
     def rolled(df: DataFrame, *aggs: Column) -> DataFrame:
         return df.rollup("chapter_id").agg(*aggs, F.grouping_id().alias("_g"))
@@ -38,20 +42,32 @@ def dashboard_stats(chapters: DataFrame, kids: DataFrame, users: DataFrame, sess
     ak = rolled(k, _count("active_kids"))
     av = rolled(users.filter((F.col("role") == "volunteer") & is_true(F.col("is_active"))),
                 _count("active_volunteers"))
-    st = rolled(sessions.filter(F.col("session_date") >= monday_of(as_of_date(as_of))),
-                _count("sessions_this_week"))
+    monday = monday_of(as_of_date(as_of))
+    week = F.col("session_date") >= monday
+    if strict_scope:
+        week = week & (F.col("session_date") < F.date_add(monday, 7))
+    st = rolled(sessions.filter(week), _count("sessions_this_week"))
     flagged = (latest.filter(is_true(F.col("at_risk"))).select("kid_id")
                .join(k.select(F.col("id").alias("kid_id"), "chapter_id"), "kid_id"))
     ar = rolled(flagged, F.count_distinct("kid_id").alias("at_risk_kids"))
     dp = rolled(drives.filter(is_true(F.col("is_active"))),
                 F.min_by(drive_pct(F.col("raised_amount"), F.col("goal_amount")), F.col("id"))
                 .alias("drive_pct"))
-    open_items = items.filter(F.col("status") == "open").agg(_count("n")).scalar()
+    open_rows = items.filter(F.col("status") == "open")
+    if strict_scope:
+        owner = (open_rows.select("id", "kid_id", "fund_drive_id")
+                 .join(kids.select(F.col("id").alias("kid_id"), F.col("chapter_id").alias("_kc")),
+                       "kid_id", "left")
+                 .join(drives.select(F.col("id").alias("fund_drive_id"),
+                                     F.col("chapter_id").alias("_dc")), "fund_drive_id", "left")
+                 .select(F.coalesce("_kc", "_dc").alias("chapter_id")))
+        oi = rolled(owner, _count("open_items"))
+    open_items = open_rows.agg(_count("n")).scalar()
 
     keys = (chapters.select(F.col("id").alias("chapter_id"), F.lit(0).alias("_g"))
             .unionByName(ak.filter(F.col("_g") == 1).select("chapter_id", "_g")))
     out = keys
-    for m in (ak, av, st, ar, dp):
+    for m in (ak, av, st, ar, dp) + ((oi,) if strict_scope else ()):
         out = out.join(m.withColumnRenamed("chapter_id", "_c").withColumnRenamed("_g", "_mg"),
                        (out["chapter_id"].eqNullSafe(F.col("_c"))) & (out["_g"] == F.col("_mg")),
                        "left").drop("_c", "_mg")
@@ -59,7 +75,9 @@ def dashboard_stats(chapters: DataFrame, kids: DataFrame, users: DataFrame, sess
         "chapter_id",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
           for c in ["active_kids", "active_volunteers", "sessions_this_week", "at_risk_kids"]],
-        "drive_pct", open_items.cast("bigint").alias("open_items"))
+        "drive_pct",
+        (F.coalesce(F.col("open_items"), F.lit(0)) if strict_scope else open_items)
+        .cast("bigint").alias("open_items"))
 
 
 def level_distribution(kids: DataFrame) -> DataFrame:

@@ -151,10 +151,14 @@ def advancement_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     return pred.advancement_forecast(t.kids, pred.latest_predictions(t.ml_predictions, as_of))
 
 
-def chapter_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def chapter_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                    history: str = "latest") -> DataFrame:
+    """Per active chapter counts. ``history="all"`` counts kids flagged by any
+    prediction in the history instead of their latest one."""
     t = _t(spark, data_dir)
-    return pred.chapter_summary(t.chapters, t.kids, t.users,
-                                pred.latest_predictions(t.ml_predictions, as_of))
+    preds = (pred.latest_predictions(t.ml_predictions, as_of) if history == "latest"
+             else t.ml_predictions.filter(F.col("predicted_at") <= F.lit(as_of).cast("timestamp")))
+    return pred.chapter_summary(t.chapters, t.kids, t.users, preds)
 
 
 # ---------------------------------------------------------------- listings
@@ -207,11 +211,15 @@ def inactive_volunteers(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 
 # ---------------------------------------------------------------- reports
 
-def dashboard_stats(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def dashboard_stats(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                    strict_scope: bool = False, history: str = "latest") -> DataFrame:
+    """Dashboard headline numbers. ``history="all"`` counts a kid as at risk when any
+    prediction in the history flagged it (totals then grow with every run)."""
     t = _t(spark, data_dir)
-    return rep.dashboard_stats(t.chapters, t.kids, t.users, t.session_events,
-                               pred.latest_predictions(t.ml_predictions, as_of), t.fund_drives,
-                               t.wishlist_items, as_of)
+    preds = (pred.latest_predictions(t.ml_predictions, as_of) if history == "latest"
+             else t.ml_predictions.filter(F.col("predicted_at") <= F.lit(as_of).cast("timestamp")))
+    return rep.dashboard_stats(t.chapters, t.kids, t.users, t.session_events, preds,
+                               t.fund_drives, t.wishlist_items, as_of, strict_scope)
 
 
 def level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
