@@ -263,3 +263,95 @@ def _constraint_sql() -> str:
 
 
 CONSTRAINT_CHECKS_SQL = _constraint_sql()
+
+
+def _clock_minutes(col):
+    """Minutes after midnight of a time written as 'H:MM', 'HH:MM' or 'H:MM AM/PM'
+    (case and spaces ignored); null when the text is not a time."""
+    t = F.upper(F.regexp_replace(F.trim(col), r"\s+", " "))
+    m = F.regexp_extract(t, r"^(\d{1,2}):(\d{2})(?: ?(AM|PM))?$", 0)
+    h = F.regexp_extract(t, r"^(\d{1,2}):", 1).cast("int")
+    mi = F.regexp_extract(t, r":(\d{2})", 1).cast("int")
+    ap = F.regexp_extract(t, r"(AM|PM)$", 1)
+    hour = (F.when(ap == "AM", F.when(h == 12, 0).otherwise(h))
+            .when(ap == "PM", F.when(h == 12, 12).otherwise(h + 12)).otherwise(h))
+    ok = (m != "") & (mi < 60) & F.when(ap == "", h < 24).otherwise((h >= 1) & (h <= 12))
+    return F.when(ok, hour * 60 + mi)
+
+
+def session_schedule(sessions: DataFrame) -> DataFrame:
+    """Sessions with start and end times normalised to 24-hour 'HH:MM', the
+    duration in minutes, and whether the chapter has another session on that date.
+
+    Times are stored as free text ('09:00', '9:00', '10:00 AM'); unparsable or
+    missing times stay null. Duplicates are counted with a grouped aggregate.
+    """
+    s = sessions.select("id", "chapter_id", "session_date", "start_time", "end_time")
+    start = _clock_minutes(F.col("start_time"))
+    end = _clock_minutes(F.col("end_time"))
+    fmt = lambda m: F.when(m.isNotNull(), F.format_string("%02d:%02d", F.floor(m / 60).cast("int"),
+                                                          (m % 60).cast("int")))
+    per_day = s.groupBy("chapter_id", "session_date").agg(F.count(F.lit(1)).alias("_n"))
+    return (s.join(per_day, ["chapter_id", "session_date"])
+            .select(F.col("id").alias("session_id"), "chapter_id", "session_date",
+                    fmt(start).alias("start_hhmm"), fmt(end).alias("end_hhmm"),
+                    (end - start).cast("int").alias("duration_minutes"),
+                    (F.col("_n") > 1).alias("duplicate_date")))
+
+
+def email_collisions(users: DataFrame) -> DataFrame:
+    """Users whose e-mail equals another user's after trimming spaces and
+    lower-casing: exact-match uniqueness misses these hidden duplicates."""
+    norm = F.lower(F.trim(F.col("email")))
+    u = users.filter(F.col("email").isNotNull()).select("id", "email", norm.alias("normalized"))
+    groups = u.groupBy("normalized").agg(F.count(F.lit(1)).alias("accounts"),
+                                         F.min("id").alias("first_user_id"))
+    return (u.join(groups.filter(F.col("accounts") > 1), "normalized")
+            .select(F.col("id").alias("user_id"), "email", "normalized",
+                    F.col("accounts").cast("bigint"), "first_user_id"))
+
+
+SESSION_SCHEDULE_SQL = """
+with s as (select id, chapter_id, session_date, start_time, end_time,
+  regexp_replace(upper(trim(start_time)), '\\s+', ' ', 'g') as st,
+  regexp_replace(upper(trim(end_time)), '\\s+', ' ', 'g') as et from session_events),
+p as (select *,
+  case when regexp_full_match(st, '\\d{1,2}:\\d{2}( ?(AM|PM))?') then
+    case when st like '%AM' then (case when split_part(st, ':', 1)::int = 12 then 0
+                                       else split_part(st, ':', 1)::int end)
+         when st like '%PM' then (case when split_part(st, ':', 1)::int = 12 then 12
+                                       else split_part(st, ':', 1)::int + 12 end)
+         else split_part(st, ':', 1)::int end * 60 + substr(split_part(st, ':', 2), 1, 2)::int
+  end as s_raw,
+  case when regexp_full_match(et, '\\d{1,2}:\\d{2}( ?(AM|PM))?') then
+    case when et like '%AM' then (case when split_part(et, ':', 1)::int = 12 then 0
+                                       else split_part(et, ':', 1)::int end)
+         when et like '%PM' then (case when split_part(et, ':', 1)::int = 12 then 12
+                                       else split_part(et, ':', 1)::int + 12 end)
+         else split_part(et, ':', 1)::int end * 60 + substr(split_part(et, ':', 2), 1, 2)::int
+  end as e_raw,
+  case when regexp_full_match(st, '\\d{1,2}:\\d{2}') then split_part(st, ':', 1)::int < 24
+       when regexp_full_match(st, '\\d{1,2}:\\d{2} ?(AM|PM)') then split_part(st, ':', 1)::int between 1 and 12
+  end and substr(split_part(st, ':', 2), 1, 2)::int < 60 as s_ok,
+  case when regexp_full_match(et, '\\d{1,2}:\\d{2}') then split_part(et, ':', 1)::int < 24
+       when regexp_full_match(et, '\\d{1,2}:\\d{2} ?(AM|PM)') then split_part(et, ':', 1)::int between 1 and 12
+  end and substr(split_part(et, ':', 2), 1, 2)::int < 60 as e_ok
+  from s),
+q as (select *, case when s_ok then s_raw end as sm, case when e_ok then e_raw end as em from p)
+select id as session_id, chapter_id, session_date,
+  case when sm is not null then lpad((sm // 60)::varchar, 2, '0') || ':' || lpad((sm % 60)::varchar, 2, '0') end
+    as start_hhmm,
+  case when em is not null then lpad((em // 60)::varchar, 2, '0') || ':' || lpad((em % 60)::varchar, 2, '0') end
+    as end_hhmm,
+  (em - sm)::int as duration_minutes,
+  count(*) over (partition by chapter_id, session_date) > 1 as duplicate_date
+from q
+"""
+
+EMAIL_COLLISIONS_SQL = """
+with u as (select id, email, lower(trim(email)) as normalized from users where email is not null),
+g as (select normalized, count(*) as accounts, min(id) as first_user_id from u group by 1
+      having count(*) > 1)
+select u.id as user_id, u.email, u.normalized, g.accounts::bigint as accounts, g.first_user_id
+from u join g using (normalized)
+"""

@@ -584,3 +584,11 @@ def kid_level_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_flavor_diff(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return feat.feature_flavor_diff(ml_kid_features(spark, data_dir, as_of),
                                     warehouse_kid_features(spark, data_dir, as_of))
+
+
+def session_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qual.session_schedule(_t(spark, data_dir).session_events)
+
+
+def email_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qual.email_collisions(_t(spark, data_dir).users)

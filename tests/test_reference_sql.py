@@ -20,6 +20,8 @@ VR = "with vr as (" + reports.VOLUNTEER_RELIABILITY_SQL + ")"
 LABELS = MF + ", lab as (" + rules.RISK_LABELS_SQL + "), " + predictions.LATEST_CTE
 
 CASES = [
+    (jobs.session_schedule, quality.SESSION_SCHEDULE_SQL, ["session_id"]),
+    (jobs.email_collisions, quality.EMAIL_COLLISIONS_SQL, ["user_id"]),
     (jobs.attendance_trend, reports.ATTENDANCE_TREND_SQL, ["week_start"]),
     (jobs.retention_churn, reports.RETENTION_CHURN_SQL, ["month"]),
     (jobs.literacy_trend, reports.LITERACY_TREND_SQL, ["month"]),
