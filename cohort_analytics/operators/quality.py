@@ -83,7 +83,7 @@ def check_unique(df: DataFrame, table: str, col: str) -> DataFrame:
 def check_foreign_key(df: DataFrame, table: str, col: str, ref: DataFrame) -> DataFrame:
     """Non-null references whose value is absent from the referenced ids."""
     missing = (df.select(F.col(col).alias("_k")).filter(F.col("_k").isNotNull())
-               .join(ref.select(F.col("id").alias("_k")).distinct(), "_k", "left_anti"))
+               .join(ref.select(F.col("id").alias("_k")), "_k", "left_anti"))
     return missing.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
         F.lit(table).alias("table"), F.lit(col).alias("column"),
         F.lit("foreign_key").alias("check"), "failures")
@@ -129,7 +129,7 @@ def write_failing_rows(tables: dict[str, DataFrame], out_dir: str) -> None:
     for (t, c), ref in FOREIGN_KEYS.items():
         if t in tables and ref in tables:
             bad = (tables[t].filter(F.col(c).isNotNull())
-                   .join(tables[ref].select(F.col("id").alias(c)).distinct(), c, "left_anti"))
+                   .join(tables[ref].select(F.col("id").alias(c)), c, "left_anti"))
             bad.write.mode("overwrite").parquet(f"{out_dir}/{t}.{c}.foreign_key")
     for t, cols in UNIQUE.items():
         if t in tables:
