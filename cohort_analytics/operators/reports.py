@@ -509,14 +509,14 @@ def chapter_risk_rollup(mart: DataFrame, chapters: DataFrame) -> DataFrame:
 def at_risk_resource_cost(mart: DataFrame, demand: DataFrame) -> DataFrame:
     """Cost of the resources at-risk kids need, per chapter, at forecast catalogue prices."""
     from ..functions.catalogue import FORECAST_KIT, level_cost_map
-    from .rules import _lookup
+    from .rules import catalogue_lookup
     at = mart.filter(is_true(F.col("at_risk"))).select(
         "kid_id", "current_english_level", "current_math_level")
     j = demand.join(at, "kid_id")
     e_cost = F.when(F.col("english_resource_needed").isNotNull(),
-                    _lookup(level_cost_map("english"), F.col("current_english_level")))
+                    catalogue_lookup(level_cost_map("english"), F.col("current_english_level")))
     m_cost = F.when(F.col("math_resource_needed").isNotNull(),
-                    _lookup(level_cost_map("math"), F.col("current_math_level")))
+                    catalogue_lookup(level_cost_map("math"), F.col("current_math_level")))
     k_cost = F.when(F.col("supplementary_resource").isNotNull(), F.lit(FORECAST_KIT[1]))
     n_items = sum((F.col(c).isNotNull().cast("int") for c in
                    ["math_resource_needed", "english_resource_needed", "supplementary_resource"]),
@@ -811,3 +811,56 @@ select kpi, value, target,
        else value >= target end as met
 from v
 """
+
+
+def volunteer_load_balance(chapters: DataFrame, kids: DataFrame, users: DataFrame,
+                           assignments: DataFrame) -> DataFrame:
+    """Per chapter: active kids, active volunteers, kids per volunteer, the busiest
+    volunteer's load and active kids with no active volunteer, for planning
+    assignments. Loads count distinct active kids per active volunteer."""
+    ak = kids.filter(is_true(F.col("is_active"))).select(F.col("id").alias("kid_id"), "chapter_id")
+    av = users.filter((F.col("role") == "volunteer") & is_true(F.col("is_active"))).select(
+        F.col("id").alias("volunteer_id"), "chapter_id")
+    links = (assignments.filter(is_true(F.col("is_active"))).select("volunteer_id", "kid_id")
+             .join(ak.select("kid_id"), "kid_id", "left_semi")
+             .join(av.select("volunteer_id"), "volunteer_id", "left_semi").distinct())
+    load = (links.groupBy("volunteer_id").agg(F.count(F.lit(1)).alias("_load"))
+            .join(av, "volunteer_id").groupBy("chapter_id").agg(F.max("_load").alias("max_load")))
+    uncovered = (ak.join(links.select("kid_id"), "kid_id", "left_anti").groupBy("chapter_id")
+                 .agg(F.count(F.lit(1)).alias("kids_without_volunteer")))
+    nk = ak.groupBy("chapter_id").agg(F.count(F.lit(1)).alias("active_kids"))
+    nv = av.groupBy("chapter_id").agg(F.count(F.lit(1)).alias("active_volunteers"))
+    c = chapters.filter(is_true(F.col("is_active"))).select(F.col("id").alias("chapter_id"))
+    out = (c.join(nk, "chapter_id", "left").join(nv, "chapter_id", "left")
+           .join(load, "chapter_id", "left").join(uncovered, "chapter_id", "left"))
+    kids_n = F.coalesce("active_kids", F.lit(0))
+    vols_n = F.coalesce("active_volunteers", F.lit(0))
+    return out.select(
+        "chapter_id", kids_n.cast("bigint").alias("active_kids"),
+        vols_n.cast("bigint").alias("active_volunteers"),
+        F.try_divide(kids_n.cast("double"), F.nullif(vols_n, F.lit(0)).cast("double"))
+        .alias("kids_per_volunteer"),
+        F.coalesce("max_load", F.lit(0)).cast("bigint").alias("max_load"),
+        F.coalesce("kids_without_volunteer", F.lit(0)).cast("bigint").alias("kids_without_volunteer"))
+
+
+VOLUNTEER_LOAD_BALANCE_SQL = """
+with ak as (select id as kid_id, chapter_id from kids where is_active),
+av as (select id as volunteer_id, chapter_id from users where role = 'volunteer' and is_active),
+links as (select distinct a.volunteer_id, a.kid_id from volunteer_kid_assignments a
+          where a.is_active and a.kid_id in (select kid_id from ak)
+            and a.volunteer_id in (select volunteer_id from av)),
+load as (select av.chapter_id, max(n) as max_load from (select volunteer_id, count(*) as n
+         from links group by 1) l join av using (volunteer_id) group by 1),
+unc as (select chapter_id, count(*) as n from ak where kid_id not in (select kid_id from links)
+        group by 1),
+nk as (select chapter_id, count(*) as n from ak group by 1),
+nv as (select chapter_id, count(*) as n from av group by 1)
+select c.id as chapter_id, coalesce(nk.n, 0)::bigint as active_kids,
+  coalesce(nv.n, 0)::bigint as active_volunteers,
+  coalesce(nk.n, 0)::double / nullif(coalesce(nv.n, 0), 0) as kids_per_volunteer,
+  coalesce(load.max_load, 0)::bigint as max_load, coalesce(unc.n, 0)::bigint as kids_without_volunteer
+from chapters c left join nk on nk.chapter_id = c.id left join nv on nv.chapter_id = c.id
+left join load on load.chapter_id = c.id left join unc on unc.chapter_id = c.id
+where c.is_active
+"""

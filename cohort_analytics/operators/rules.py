@@ -18,12 +18,12 @@ from ..functions.common import as_of_date
 from ..functions.levels import ENGLISH_LEVELS, MATH_LEVELS, level_name, level_ordinal
 
 
-def _map_lit(d: dict) -> Column:
+def literal_map(d: dict) -> Column:
     return F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in d.items()))
 
 
-def _lookup(d: dict, key: Column) -> Column:
-    return F.try_element_at(_map_lit(d), key)
+def catalogue_lookup(d: dict, key: Column) -> Column:
+    return F.try_element_at(literal_map(d), key)
 
 
 def warehouse_risk_score(df: DataFrame) -> Column:
@@ -57,8 +57,8 @@ def resource_demand_mart(features: DataFrame, as_of) -> DataFrame:
     Levels match exactly; rows with no resource at all are dropped. Needed 28 days
     after the date of ``as_of``.
     """
-    math_item = _lookup(demand_item_map("math"), F.col("current_math_level"))
-    eng_item = _lookup(demand_item_map("english"), F.col("current_english_level"))
+    math_item = catalogue_lookup(demand_item_map("math"), F.col("current_math_level"))
+    eng_item = catalogue_lookup(demand_item_map("english"), F.col("current_english_level"))
     kit = F.when(F.col("stuck_flag") == 1, F.lit(DEMAND_MART_KIT))
     out = features.select(
         "kid_id", "chapter_id", "kid_name", math_item.alias("math_resource_needed"),
@@ -170,11 +170,11 @@ def forecast_resources(progress: DataFrame, ml_feats: DataFrame, items: DataFram
     math_items = {lvl: item for lvl, item in _forecast_items("math").items()}
     entries = F.array(
         F.when(F.col("predicted_eng_num") > F.col("_ce"),
-               F.struct(_lookup(eng_items, eng_lvl).alias("item_name"),
-                        _lookup(level_cost_map("english"), eng_lvl).alias("amount_needed"))),
+               F.struct(catalogue_lookup(eng_items, eng_lvl).alias("item_name"),
+                        catalogue_lookup(level_cost_map("english"), eng_lvl).alias("amount_needed"))),
         F.when(F.col("predicted_math_num") > F.col("_cm"),
-               F.struct(_lookup(math_items, math_lvl).alias("item_name"),
-                        _lookup(level_cost_map("math"), math_lvl).alias("amount_needed"))),
+               F.struct(catalogue_lookup(math_items, math_lvl).alias("item_name"),
+                        catalogue_lookup(level_cost_map("math"), math_lvl).alias("amount_needed"))),
         F.when(F.col("stuck_flag") == 1,
                F.struct(F.lit(FORECAST_KIT[0]).alias("item_name"),
                         F.lit(FORECAST_KIT[1]).alias("amount_needed"))))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.common import cut_lineage, scratch_path
+from ..functions.common import cut_lineage, scratch_path, ts_lit
 from ..ml import models as mdl
 from ..ml import splits, training
 
@@ -106,7 +106,6 @@ def resource_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 def append_wishlist_items(items: DataFrame, new: DataFrame, as_of) -> DataFrame:
     """Forecast or manual items as wishlist_items rows: new ids, status open by
     default, ml_generated false by default, created at ``as_of``."""
-    from ..functions.common import ts_lit
     rows = (new.withColumn("status", F.coalesce(F.col("status"), F.lit("open")))
             .withColumn("ml_generated", F.coalesce(F.col("ml_generated"), F.lit(False)))
             .withColumn("created_at", ts_lit(as_of)))
@@ -157,7 +156,7 @@ def chapter_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     prediction in the history instead of their latest one."""
     t = _t(spark, data_dir)
     preds = (pred.latest_predictions(t.ml_predictions, as_of) if history == "latest"
-             else t.ml_predictions.filter(F.col("predicted_at") <= F.lit(as_of).cast("timestamp")))
+             else t.ml_predictions.filter(F.col("predicted_at") <= ts_lit(as_of)))
     return pred.chapter_summary(t.chapters, t.kids, t.users, preds)
 
 
@@ -217,7 +216,7 @@ def dashboard_stats(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     prediction in the history flagged it (totals then grow with every run)."""
     t = _t(spark, data_dir)
     preds = (pred.latest_predictions(t.ml_predictions, as_of) if history == "latest"
-             else t.ml_predictions.filter(F.col("predicted_at") <= F.lit(as_of).cast("timestamp")))
+             else t.ml_predictions.filter(F.col("predicted_at") <= ts_lit(as_of)))
     return rep.dashboard_stats(t.chapters, t.kids, t.users, t.session_events, preds,
                                t.fund_drives, t.wishlist_items, as_of, strict_scope)
 
@@ -592,3 +591,8 @@ def session_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def email_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return qual.email_collisions(_t(spark, data_dir).users)
+
+
+def volunteer_load_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return rep.volunteer_load_balance(t.chapters, t.kids, t.users, t.volunteer_kid_assignments)

@@ -20,6 +20,7 @@ VR = "with vr as (" + reports.VOLUNTEER_RELIABILITY_SQL + ")"
 LABELS = MF + ", lab as (" + rules.RISK_LABELS_SQL + "), " + predictions.LATEST_CTE
 
 CASES = [
+    (jobs.volunteer_load_balance, reports.VOLUNTEER_LOAD_BALANCE_SQL, ["chapter_id"]),
     (jobs.session_schedule, quality.SESSION_SCHEDULE_SQL, ["session_id"]),
     (jobs.email_collisions, quality.EMAIL_COLLISIONS_SQL, ["user_id"]),
     (jobs.attendance_trend, reports.ATTENDANCE_TREND_SQL, ["week_start"]),
