@@ -262,3 +262,16 @@ from u join ld on ld.wishlist_item_id = u.item_id join kids k on k.id = u.kid_id
 join session_events s on s.id = u.session_id join chapters c on c.id = s.chapter_id
 where ld.donor_email is not null and ld.impact_card_sent is not true
 """
+
+# Reference SQL for who receives a reminder (the wording is not part of it).
+RSVP_REMINDER_RECIPIENTS_SQL = """
+with ns as (select id as ref_session_id, chapter_id, session_date from session_events
+            where session_date = """ + _NEXT_SUNDAY + """),
+ans as (select session_id as ref_session_id, volunteer_id,
+          bool_or(status in ('confirmed', 'declined')) as answered from session_rsvps group by 1, 2)
+select 'rsvp_reminder' as type, u.id as volunteer_id, ns.ref_session_id, u.email as recipient,
+  a.volunteer_id is not null as had_rsvp
+from ns join users u on u.chapter_id = ns.chapter_id and u.role = 'volunteer' and u.is_active
+left join ans a on a.ref_session_id = ns.ref_session_id and a.volunteer_id = u.id
+where a.answered is not true
+"""

@@ -864,3 +864,38 @@ from chapters c left join nk on nk.chapter_id = c.id left join nv on nv.chapter_
 left join load on load.chapter_id = c.id left join unc on unc.chapter_id = c.id
 where c.is_active
 """
+
+# Reference SQL for the alert feed's order and targets (message wording is open).
+DASHBOARD_ALERT_ORDER_SQL = """
+with latest as (select * from (select *, row_number() over (partition by kid_id
+    order by predicted_at desc, id desc) as rn from ml_predictions where predicted_at <= AS_OF)
+    where rn = 1),
+k as (select 1 as p, risk_score as s, kid_id as ref_id, 'at_risk_kid' as type, 'high' as severity
+      from latest where at_risk and risk_level = 'high'
+      order by risk_score desc nulls last, kid_id limit 5),
+last as (select volunteer_id, max(logged_at) as l from session_logs where logged_at <= AS_OF group by 1),
+v as (select 2 as p, null::double as s, u.id as ref_id, 'inactive_volunteer' as type,
+        'medium' as severity
+      from users u left join last on last.volunteer_id = u.id
+      where u.role = 'volunteer' and u.is_active
+        and (last.l is null or (last.l at time zone 'UTC')::date < (AS_OF at time zone 'UTC')::date - 14)),
+o as (select 3 as p, null::double as s, null::bigint as ref_id, 'open_items' as type,
+        'low' as severity from wishlist_items where status = 'open' limit 1),
+a as (select * from k union all select * from v union all select * from o)
+select * from (select row_number() over (order by p, s desc nulls last, ref_id)::int as position,
+                type, ref_id, severity from a) where position <= 10
+"""
+
+# Reference SQL for the decision list's rows and values (message wording is open).
+DECISION_ALERT_VALUES_SQL = """
+, latest as (select * from (select *, row_number() over (partition by kid_id
+    order by predicted_at desc, id desc) as rn from ml_predictions where predicted_at <= AS_OF)
+    where rn = 1),
+gap as (select id as drive_id, goal_amount - coalesce(raised_amount, 0) as gap,
+          case when goal_amount > 0 then floor(coalesce(raised_amount, 0) * 100.0 / goal_amount + 0.5)
+          end as pct, is_active from fund_drives)
+select 'high_risk_kid' as type, kid_id as ref_id, risk_score as value from latest where risk_level = 'high'
+union all select 'low_reliability', volunteer_id, reliability::double from vr where reliability < 70
+union all select 'underfunded_drive', drive_id, gap from gap where is_active and pct < 90
+union all select 'open_items', null, count(*)::double from wishlist_items where status = 'open'
+"""
