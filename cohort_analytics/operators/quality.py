@@ -89,6 +89,32 @@ def check_foreign_key(df: DataFrame, table: str, col: str, ref: DataFrame) -> Da
         F.lit("foreign_key").alias("check"), "failures")
 
 
+def foreign_key_checks(tables: dict[str, DataFrame]) -> list[DataFrame]:
+    """Dangling references, one anti-join per referenced table.
+
+    All columns that point at the same table are stacked as (table, column,
+    value) rows and checked against its ids in a single join, instead of one join
+    per column.
+    """
+    out = []
+    for ref in sorted({r for r in FOREIGN_KEYS.values()}):
+        if ref not in tables:
+            continue
+        stacked = None
+        for (t, c), r in FOREIGN_KEYS.items():
+            if r != ref or t not in tables:
+                continue
+            part = tables[t].select(F.lit(t).alias("table"), F.lit(c).alias("column"),
+                                    F.col(c).alias("_k")).filter(F.col("_k").isNotNull())
+            stacked = part if stacked is None else stacked.unionByName(part)
+        if stacked is None:
+            continue
+        missing = stacked.join(tables[ref].select(F.col("id").alias("_k")), "_k", "left_anti")
+        out.append(missing.groupBy("table", "column").agg(
+            F.lit("foreign_key").alias("check"), F.count(F.lit(1)).cast("bigint").alias("failures")))
+    return out
+
+
 def single_pass_checks(df: DataFrame, table: str) -> DataFrame:
     """Not-null, accepted-values and max-length checks of one table in one pass."""
     rules = [(c, "not_null", F.col(c).isNull()) for c in REQUIRED.get(table, [])]
@@ -112,9 +138,7 @@ def check_constraints(tables: dict[str, DataFrame], failing_rows_dir: str | None
             continue
         parts.append(single_pass_checks(df, t))
         parts += [check_unique(df, t, c) for c in UNIQUE.get(t, [])]
-    for (t, c), ref in FOREIGN_KEYS.items():
-        if t in tables and ref in tables:
-            parts.append(check_foreign_key(tables[t], t, c, tables[ref]))
+    parts += foreign_key_checks(tables)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
