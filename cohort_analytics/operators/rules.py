@@ -101,7 +101,7 @@ def risk_reason_expr() -> Column:
     phrases = [
         F.when(F.col("attendance_rate") < 0.5, F.lit("low attendance")),
         F.when(F.col("consecutive_struggles") >= 2,
-               F.concat(F.col("consecutive_struggles").cast("string"),
+               F.concat(F.col("consecutive_struggles").cast("bigint").cast("string"),
                         F.lit(" consecutive struggling sessions"))),
         stuck_phrase("english_level", "English"),
         stuck_phrase("math_level", "Math"),

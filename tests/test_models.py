@@ -121,6 +121,8 @@ def test_forest_recovers_rule(spark, labelled):
     r = fit.report.first()
     assert 0.6 <= r["f1"] <= 1.0
     preds = training.predict_risk(split, fit.model).collect()
+    reasons = {r["kid_id"]: r["risk_reason"] for r in rules.risk_reasons(split).collect()}
+    assert all(p["risk_reason"] == reasons[p["kid_id"]] for p in preds)
     for p in preds:
         assert 0 <= p["risk_score"] <= 1
         expect = "high" if p["risk_score"] >= 0.7005 else None
@@ -136,3 +138,32 @@ def test_progress_never_declines(spark, labelled):
     for r in pred:
         assert r["english_level_num"] <= r["predicted_eng_num"] <= r["english_level_num"] + 2
         assert r["math_level_num"] <= r["predicted_math_num"] <= min(4, r["math_level_num"] + 2)
+
+
+def test_scoring_run_laws_and_model_reuse(spark, sf01, tmp_path):
+    import datetime as dt
+
+    model_dir = str(tmp_path / "models")
+    first = jobs.scoring_run(spark, sf01, AS_OF, retrain=True, model_dir=model_dir).cache()
+    rows = first.collect()
+    assert rows
+    reasons = {r["kid_id"]: r["risk_reason"] for r in jobs.risk_reasons(spark, sf01, AS_OF).collect()}
+    cur = {r["kid_id"]: (r["english_level_num"], r["math_level_num"])
+           for r in jobs.ml_kid_features(spark, sf01, AS_OF).collect()}
+    eng = ["letter", "word", "sentence", "story", "advanced"]
+    mth = ["pre_number", "number_recognition", "basic_operations", "advanced_operations",
+           "syllabus_aligned"]
+    for r in rows:
+        s = r["risk_score"]
+        assert 0 <= s <= 1 and round(s, 3) == s
+        assert r["risk_level"] == ("high" if s >= 0.7 else "medium" if s >= 0.4 else "low") or \
+            abs(s - 0.7) <= 0.0005 or abs(s - 0.4) <= 0.0005
+        assert r["risk_reason"] == reasons[r["kid_id"]]
+        assert r["model_version"] == "2.0"
+        assert r["predicted_at"] == dt.datetime(2025, 7, 3, 20, 0)
+        ce, cm = cur[r["kid_id"]]
+        assert ce <= eng.index(r["predicted_eng_level"]) <= min(4, ce + 2)
+        assert cm <= mth.index(r["predicted_math_level"]) <= min(4, cm + 2)
+    # a second run without retraining loads the saved models and scores the same
+    again = jobs.scoring_run(spark, sf01, AS_OF, retrain=False, model_dir=model_dir)
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in rows)
