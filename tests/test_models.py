@@ -167,3 +167,73 @@ def test_scoring_run_laws_and_model_reuse(spark, sf01, tmp_path):
     # a second run without retraining loads the saved models and scores the same
     again = jobs.scoring_run(spark, sf01, AS_OF, retrain=False, model_dir=model_dir)
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in rows)
+
+
+def test_class_weights_formula(spark, labelled):
+    split = splits.holdout_split(labelled)
+    train = split.filter(~F.col("is_test"))
+    counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
+    n, k = sum(counts.values()), len(counts)
+    for r in M.class_weights(train).collect():
+        assert r["n_class"] == counts[r["label"]]
+        assert math.isclose(r["share"], counts[r["label"]] / n)
+        assert math.isclose(r["weight"], n / (k * counts[r["label"]]))
+
+
+def test_progress_fit_and_metrics_match_numpy(spark, labelled):
+    split = training.labelled_split(labelled.drop("signals", "label"))
+    pm = training.fit_progress(split)
+    rows = split.collect()
+    cols = MODEL_INPUTS
+
+    def mat(rs):
+        return np.array([[float(r[c] or 0) for c in cols] for r in rs])
+    tr = [r for r in rows if not r["is_test"]]
+    te = [r for r in rows if r["is_test"]]
+    Xtr, Xte = mat(tr), mat(te)
+    mu, sd = Xtr.mean(axis=0), Xtr.std(axis=0)
+    sd[sd == 0] = 1.0
+    Ztr, Zte = (Xtr - mu) / sd, (Xte - mu) / sd
+    metrics = {r["subject"]: r for r in training.progress_metrics(split, pm).collect()}
+    for subj, target in (("english", "english_level_num"), ("math", "math_level_num")):
+        y = np.array([r[target] for r in tr], dtype=float)
+        Zc = Ztr - Ztr.mean(axis=0)
+        beta = np.linalg.solve(Zc.T @ Zc + np.eye(len(cols)), Zc.T @ (y - y.mean()))
+        b0 = y.mean() - Ztr.mean(axis=0) @ beta
+        assert np.allclose(pm.ridge[subj].coefficients, beta, atol=1e-7)
+        yt = np.array([r[target] for r in te], dtype=float)
+        pred = Zte @ beta + b0
+        rmse = float(np.sqrt(np.mean((yt - pred) ** 2)))
+        r2 = 1 - np.sum((yt - pred) ** 2) / np.sum((yt - yt.mean()) ** 2)
+        assert metrics[subj]["rmse"] == pytest.approx(np.rint(rmse * 1000) / 1000, abs=1e-9)
+        assert metrics[subj]["r2"] == pytest.approx(np.rint(r2 * 1000) / 1000, abs=1e-9)
+        assert metrics[subj]["n_train"] == len(tr) and metrics[subj]["n_test"] == len(te)
+
+
+def test_feature_ranking_laws(spark, sf01):
+    r = jobs.feature_ranking(spark, sf01, AS_OF).collect()
+    by_model = {}
+    for row in r:
+        by_model.setdefault(row["model"], []).append(row)
+    assert set(by_model) == {"risk", "progress_english", "progress_math"}
+    assert math.isclose(sum(x["value"] for x in by_model["risk"]), 1.0, abs_tol=1e-9)
+    assert all(x["value"] >= 0 for x in by_model["risk"])
+    for rows in by_model.values():
+        assert len(rows) == 8
+        ordered = sorted(rows, key=lambda x: x["rank"])
+        assert [x["rank"] for x in ordered] == list(range(1, 9))
+        assert all(a["value"] > b["value"] or (a["value"] == b["value"] and a["feature"] < b["feature"])
+                   for a, b in zip(ordered, ordered[1:]))
+
+
+def test_cross_validation_laws(spark, sf01):
+    rows = {r["fold"]: r for r in jobs.risk_cross_validation(spark, sf01, AS_OF).collect()}
+    folds = [f for f in rows if f >= 0]
+    assert folds == list(range(len(folds))) and -1 in rows
+    for f in folds:
+        for m in ("f1", "precision", "recall"):
+            assert 0 <= rows[f][m] <= 1
+    for m in ("f1", "precision", "recall"):
+        assert math.isclose(rows[-1][m], sum(rows[f][m] for f in folds) / len(folds))
+    aucs = [rows[f]["auc"] for f in folds if rows[f]["auc"] is not None]
+    assert math.isclose(rows[-1]["auc"], sum(aucs) / len(aucs) if aucs else 0.0)
