@@ -899,3 +899,60 @@ union all select 'low_reliability', volunteer_id, reliability::double from vr wh
 union all select 'underfunded_drive', drive_id, gap from gap where is_active and pct < 90
 union all select 'open_items', null, count(*)::double from wishlist_items where status = 'open'
 """
+
+
+def chapter_engagement_trend(chapters: DataFrame, kids: DataFrame, sessions: DataFrame,
+                             logs: DataFrame, as_of, weeks: int = 8) -> DataFrame:
+    """Per active chapter and Monday week (the last ``weeks`` up to ``as_of``):
+    sessions held, active kids, active kids logged at one of the chapter's
+    sessions that week, and their share (null without active kids).
+
+    Spots chapters losing kids before the risk scores move; weeks without a
+    session are listed with zero sessions so gaps stay visible.
+    """
+    d = as_of_date(as_of)
+    last_monday = monday_of(d)
+    first_monday = F.date_sub(last_monday, 7 * (weeks - 1))
+    ch = chapters.filter(is_true(F.col("is_active"))).select(F.col("id").alias("chapter_id"))
+    grid = ch.select("chapter_id", F.explode(F.sequence(first_monday, last_monday,
+                                                        F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    wk = (sessions.filter((F.col("session_date") >= first_monday) & (F.col("session_date") <= d))
+          .select(F.col("id").alias("session_id"), "chapter_id",
+                  monday_of(F.col("session_date")).alias("week_start")))
+    held = wk.groupBy("chapter_id", "week_start").agg(_count("sessions_held"))
+    ak = kids.filter(is_true(F.col("is_active"))).select(F.col("id").alias("kid_id"), "chapter_id")
+    n_kids = ak.groupBy("chapter_id").agg(_count("active_kids"))
+    logged = (logs.select("kid_id", "session_id").join(wk, "session_id")
+              .join(ak, ["kid_id", "chapter_id"], "left_semi")
+              .groupBy("chapter_id", "week_start").agg(F.count_distinct("kid_id").alias("kids_logged")))
+    out = (grid.join(held, ["chapter_id", "week_start"], "left")
+           .join(n_kids, "chapter_id", "left").join(logged, ["chapter_id", "week_start"], "left"))
+    k = F.coalesce("active_kids", F.lit(0))
+    lg = F.coalesce("kids_logged", F.lit(0))
+    return out.select("chapter_id", "week_start",
+                      F.coalesce("sessions_held", F.lit(0)).cast("bigint").alias("sessions_held"),
+                      k.cast("bigint").alias("active_kids"), lg.cast("bigint").alias("kids_logged"),
+                      F.try_divide(lg.cast("double"), F.nullif(k, F.lit(0)).cast("double"))
+                      .alias("share"))
+
+
+CHAPTER_ENGAGEMENT_TREND_SQL = """
+with d as (select (AS_OF at time zone 'UTC')::date as d),
+cal as (select (date_trunc('week', (select d from d)) - to_days(7 * i))::date as week_start
+        from range(8) t(i)),
+grid as (select c.id as chapter_id, cal.week_start from chapters c, cal where c.is_active),
+wk as (select id as session_id, chapter_id, date_trunc('week', session_date)::date as week_start
+       from session_events where session_date >= (select min(week_start) from cal)
+         and session_date <= (select d from d)),
+held as (select chapter_id, week_start, count(*) as n from wk group by 1, 2),
+ak as (select id as kid_id, chapter_id from kids where is_active),
+nk as (select chapter_id, count(*) as n from ak group by 1),
+lg as (select w.chapter_id, w.week_start, count(distinct l.kid_id) as n
+       from session_logs l join wk w using (session_id)
+       join ak on ak.kid_id = l.kid_id and ak.chapter_id = w.chapter_id group by 1, 2)
+select g.chapter_id, g.week_start, coalesce(held.n, 0)::bigint as sessions_held,
+  coalesce(nk.n, 0)::bigint as active_kids, coalesce(lg.n, 0)::bigint as kids_logged,
+  coalesce(lg.n, 0)::double / nullif(coalesce(nk.n, 0), 0) as share
+from grid g left join held using (chapter_id, week_start) left join nk using (chapter_id)
+left join lg using (chapter_id, week_start)
+"""

@@ -596,3 +596,10 @@ def email_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def volunteer_load_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return rep.volunteer_load_balance(t.chapters, t.kids, t.users, t.volunteer_kid_assignments)
+
+
+def chapter_engagement_trend(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                             weeks: int = 8) -> DataFrame:
+    t = _t(spark, data_dir)
+    return rep.chapter_engagement_trend(t.chapters, t.kids, t.session_events, t.session_logs,
+                                        as_of, weeks)

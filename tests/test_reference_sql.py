@@ -38,6 +38,8 @@ def test_outbox_rows_match_reference_sql(spark, request, folder, job, sql, key):
 
 
 CASES = [
+    (jobs.chapter_engagement_trend, reports.CHAPTER_ENGAGEMENT_TREND_SQL,
+     ["chapter_id", "week_start"]),
     (jobs.volunteer_load_balance, reports.VOLUNTEER_LOAD_BALANCE_SQL, ["chapter_id"]),
     (jobs.session_schedule, quality.SESSION_SCHEDULE_SQL, ["session_id"]),
     (jobs.email_collisions, quality.EMAIL_COLLISIONS_SQL, ["user_id"]),
