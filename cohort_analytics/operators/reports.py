@@ -956,3 +956,45 @@ select g.chapter_id, g.week_start, coalesce(held.n, 0)::bigint as sessions_held,
 from grid g left join held using (chapter_id, week_start) left join nk using (chapter_id)
 left join lg using (chapter_id, week_start)
 """
+
+
+def tutor_continuity(kids: DataFrame, logs: DataFrame, as_of) -> DataFrame:
+    """Per active kid with logs: logs, distinct rating volunteers, and how often the
+    volunteer changes from one log to the next in log order (logged_at, id).
+
+    Consecutive logs are paired by joining each log's position to the next one in
+    a range-partitioned global order, so a kid with a very long history is spread
+    over many tasks instead of one ``lag`` window partition.
+    """
+    from ..functions.ranking import with_global_position
+    from .staging import logs_until
+    lg = logs_until(logs, as_of, ["id", "kid_id", "volunteer_id", "logged_at"])
+    lg = lg.join(kids.filter(is_true(F.col("is_active"))).select(F.col("id").alias("kid_id")),
+                 "kid_id", "left_semi")
+    placed = with_global_position(lg, [F.col("kid_id"), F.col("logged_at"), F.col("id")], "_p")
+    nxt = placed.select("kid_id", (F.col("_p") - 1).alias("_p"), F.col("volunteer_id").alias("_nv"))
+    pairs = placed.join(nxt, ["kid_id", "_p"])
+    changes_ = pairs.groupBy("kid_id").agg(
+        F.count_if(~F.col("volunteer_id").eqNullSafe(F.col("_nv"))).alias("volunteer_changes"))
+    per = lg.groupBy("kid_id").agg(_count("logs"),
+                                   F.count_distinct("volunteer_id").alias("volunteers"))
+    out = per.join(changes_, "kid_id", "left")
+    ch = F.coalesce("volunteer_changes", F.lit(0))
+    return out.select("kid_id", F.col("logs").cast("bigint"), F.col("volunteers").cast("bigint"),
+                      ch.cast("bigint").alias("volunteer_changes"),
+                      F.try_divide(ch.cast("double"), (F.col("logs") - 1).cast("double"))
+                      .alias("change_rate"))
+
+
+TUTOR_CONTINUITY_SQL = """
+with l as (select distinct on (id) id, kid_id, volunteer_id, logged_at from session_logs
+           where logged_at is not null and logged_at <= AS_OF
+             and kid_id in (select id from kids where is_active)),
+s as (select *, lead(volunteer_id) over (partition by kid_id order by logged_at, id) as nv,
+        row_number() over (partition by kid_id order by logged_at desc, id desc) as rn_last from l)
+select kid_id, count(*)::bigint as logs, count(distinct volunteer_id)::bigint as volunteers,
+  (count(*) filter (where rn_last > 1 and volunteer_id is distinct from nv))::bigint as volunteer_changes,
+  (count(*) filter (where rn_last > 1 and volunteer_id is distinct from nv))::double
+    / nullif(count(*) - 1, 0) as change_rate
+from s group by kid_id
+"""

@@ -603,3 +603,8 @@ def chapter_engagement_trend(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
     t = _t(spark, data_dir)
     return rep.chapter_engagement_trend(t.chapters, t.kids, t.session_events, t.session_logs,
                                         as_of, weeks)
+
+
+def tutor_continuity(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return rep.tutor_continuity(t.kids, t.session_logs, as_of)
