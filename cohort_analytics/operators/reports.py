@@ -998,3 +998,48 @@ select kid_id, count(*)::bigint as logs, count(distinct volunteer_id)::bigint as
     / nullif(count(*) - 1, 0) as change_rate
 from s group by kid_id
 """
+
+
+def chapter_funding_need(chapters: DataFrame, kids: DataFrame, items: DataFrame,
+                         drives: DataFrame) -> DataFrame:
+    """Per active chapter: open wishlist items and their cost, the money its active
+    drives still lack, and the open cost no drive covers, to steer donors.
+
+    An item belongs to its kid's chapter, else to its drive's chapter. Money is
+    summed as decimal(18,2) so totals do not depend on order.
+    """
+    it = (items.filter(F.col("status") == "open").select("id", "kid_id", "fund_drive_id",
+                                                         F.col("amount_needed").cast("decimal(18,2)")
+                                                         .alias("_amt"))
+          .join(kids.select(F.col("id").alias("kid_id"), F.col("chapter_id").alias("_kc")),
+                "kid_id", "left")
+          .join(drives.select(F.col("id").alias("fund_drive_id"), F.col("chapter_id").alias("_dc")),
+                "fund_drive_id", "left")
+          .withColumn("chapter_id", F.coalesce("_kc", "_dc")))
+    need = it.groupBy("chapter_id").agg(_count("open_items"), F.sum("_amt").alias("_cost"))
+    gap = (drives.filter(is_true(F.col("is_active")))
+           .withColumn("_g", F.greatest(F.col("goal_amount") - F.coalesce("raised_amount", F.lit(0.0)),
+                                        F.lit(0.0)).cast("decimal(18,2)"))
+           .groupBy("chapter_id").agg(F.sum("_g").alias("_gap")))
+    c = chapters.filter(is_true(F.col("is_active"))).select(F.col("id").alias("chapter_id"))
+    out = c.join(need, "chapter_id", "left").join(gap, "chapter_id", "left")
+    cost = F.coalesce("_cost", F.lit(0)).cast("decimal(18,2)")
+    g = F.coalesce("_gap", F.lit(0)).cast("decimal(18,2)")
+    return out.select("chapter_id", F.coalesce("open_items", F.lit(0)).cast("bigint").alias("open_items"),
+                      cost.alias("open_cost"), g.alias("drive_gap"),
+                      F.greatest(cost - g, F.lit(0)).cast("decimal(18,2)").alias("uncovered"))
+
+
+CHAPTER_FUNDING_NEED_SQL = """
+with it as (select i.amount_needed::decimal(18,2) as amt, coalesce(k.chapter_id, d.chapter_id) as chapter_id
+            from wishlist_items i left join kids k on k.id = i.kid_id
+            left join fund_drives d on d.id = i.fund_drive_id where i.status = 'open'),
+need as (select chapter_id, count(*) as n, sum(amt) as cost from it group by 1),
+gap as (select chapter_id, sum(greatest(goal_amount - coalesce(raised_amount, 0), 0)::decimal(18,2)) as g
+        from fund_drives where is_active group by 1)
+select c.id as chapter_id, coalesce(need.n, 0)::bigint as open_items,
+  coalesce(need.cost, 0)::decimal(18,2) as open_cost, coalesce(gap.g, 0)::decimal(18,2) as drive_gap,
+  greatest(coalesce(need.cost, 0) - coalesce(gap.g, 0), 0)::decimal(18,2) as uncovered
+from chapters c left join need on need.chapter_id = c.id left join gap on gap.chapter_id = c.id
+where c.is_active
+"""

@@ -608,3 +608,8 @@ def chapter_engagement_trend(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
 def tutor_continuity(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _t(spark, data_dir)
     return rep.tutor_continuity(t.kids, t.session_logs, as_of)
+
+
+def chapter_funding_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return rep.chapter_funding_need(t.chapters, t.kids, t.wishlist_items, t.fund_drives)

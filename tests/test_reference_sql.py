@@ -38,6 +38,7 @@ def test_outbox_rows_match_reference_sql(spark, request, folder, job, sql, key):
 
 
 CASES = [
+    (jobs.chapter_funding_need, reports.CHAPTER_FUNDING_NEED_SQL, ["chapter_id"]),
     (jobs.tutor_continuity, reports.TUTOR_CONTINUITY_SQL, ["kid_id"]),
     (jobs.chapter_engagement_trend, reports.CHAPTER_ENGAGEMENT_TREND_SQL,
      ["chapter_id", "week_start"]),
