@@ -8,6 +8,7 @@ re-run on the same data and ``as_of`` returns the same rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -344,7 +345,7 @@ def _with_appended(spark: SparkSession, logs: DataFrame, path: str) -> DataFrame
     from ..sources.tables import TABLE_SCHEMAS
     try:
         extra = spark.read.schema(TABLE_SCHEMAS["session_logs"]).parquet(path)
-    except Exception:
+    except AnalysisException:
         return logs
     return logs.unionByName(extra)
 
