@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohort_analytics.functions.common import cut_lineage
+from cohort_analytics.llm.steps import written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
@@ -167,7 +168,7 @@ def _alike(x: str, y: str) -> Column:
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The proposed pairs (a, b) that are similar on their full shingle sets."""
-    pairs = cut_lineage(pairs.distinct())
+    pairs = written(pairs.distinct())
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = nodes.join(ends, "node").select("node", *ROW_KEY)
     sets = cut_lineage(docs.select("text", *_row_key()).join(wanted, ROW_KEY)
@@ -175,21 +176,21 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame
                        .mapInPandas(_shingles_of, "node binary, shingles array<long>"))
     full = (pairs.join(sets.toDF("b", "b_shingles"), "b")
             .join(sets.toDF("a", "a_shingles"), "a"))
-    return cut_lineage(full.mapInPandas(_confirm, "a binary, b binary"))
+    return written(full.mapInPandas(_confirm, "a binary, b binary"))
 
 
 def smallest_labels(links: DataFrame) -> DataFrame:
     """(node, label): the smallest node each linked node can reach; ``links`` is (a, b)."""
-    both = cut_lineage(links.union(links.select("b", "a")).distinct())
+    both = written(links.union(links.select("b", "a")).distinct())
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
-    labels = cut_lineage(labels.select("node", F.least("node", "near").alias("label")))
+    labels = written(labels.select("node", F.least("node", "near").alias("label")))
     while True:
         heard = (both.join(labels.toDF("b", "label"), "b").groupBy(F.col("a").alias("node"))
                  .agg(F.min("label").alias("heard")))
         step = labels.join(heard, "node").select(
             "node", F.col("label").alias("old"), F.least("label", "heard").alias("mid"))
         jump = labels.toDF("mid", "far")
-        after = cut_lineage(step.join(jump, "mid", "left").select(
+        after = written(step.join(jump, "mid", "left").select(
             "node", "old", F.least("mid", F.coalesce("far", "mid")).alias("label")))
         labels = after.select("node", "label")
         if after.filter(F.col("old") != F.col("label")).isEmpty():
@@ -210,40 +211,45 @@ def _group_labels(nodes: DataFrame, docs: DataFrame) -> DataFrame:
                                                F.col("bits").alias(f"{name}_bits"))
 
     small = shared.filter(F.col("members") <= SMALL_BUCKET)
-    links = _confirmed(
-        side(small, "a").join(side(small, "b"), "bucket")
-        .filter((F.col("a") < F.col("b")) & _alike("a", "b")).select("a", "b"), nodes, docs)
-
+    pairs = (side(small, "a").join(side(small, "b"), "bucket")
+             .filter((F.col("a") < F.col("b")) & _alike("a", "b")).select("a", "b"))
     large = shared.filter(F.col("members") > SMALL_BUCKET)
     meets = large.groupBy("node").agg(F.sum("members").alias("meets"))
     large = cut_lineage(side(large, "a").join(meets.withColumnRenamed("node", "a"), "a"))
-    labels = smallest_labels(links)
-    waiting, n_hubs = large.select("bucket", "a", "meets"), 1
-    while not waiting.isEmpty():
+
+    def top(waiting: DataFrame, n: int) -> DataFrame:
         order = Window.partitionBy("bucket").orderBy(F.desc("meets"), "a")
-        ranked = waiting.withColumn("place", F.row_number().over(order))
-        hubs = cut_lineage(ranked.filter(F.col("place") <= n_hubs).select(
-            "bucket", F.col("a").alias("b"), "place"))
-        known = large.join(labels.toDF("a", "a_label"), "a", "left")
-        hub_facts = side(hubs.select("bucket", F.col("b").alias("node")), "b").join(
-            labels.toDF("b", "b_label"), "b", "left")
-        apart = ~F.coalesce(F.col("a_label") == F.col("b_label"), F.lit(False))
-        found = _confirmed(
-            known.join(hub_facts, "bucket").filter((F.col("a") != F.col("b")) & apart
-                                                   & _alike("a", "b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), nodes, docs)
-        links = cut_lineage(links.union(found))
+        return written(waiting.withColumn("place", F.row_number().over(order)).filter(
+            F.col("place") <= n).select("bucket", F.col("a").alias("node")))
+
+    def with_hubs(members: DataFrame, hubs: DataFrame) -> DataFrame:
+        return members.join(side(hubs, "b"), "bucket").filter(
+            (F.col("a") != F.col("b")) & _alike("a", "b"))
+
+    either = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    waiting = large.select("bucket", "a", "meets")
+    firsts = hubs = top(waiting, 1)
+    links = _confirmed(pairs.union(with_hubs(large, hubs).select(*either)), nodes, docs)
+    labels, n_hubs = smallest_labels(links), 32
+    while True:
         # Members in the first hub's group are settled; the others still have to be hubs.
-        labels = smallest_labels(links)
-        firsts = hubs.filter("place = 1").join(labels.toDF("b", "hub_label"), "b", "left")
-        waiting = cut_lineage(
-            waiting.join(hubs.select("bucket", F.col("b").alias("a")), ["bucket", "a"], "left_anti")
-            .join(firsts.select("bucket", "hub_label"), "bucket", "left")
-            .join(labels.toDF("a", "label"), "a", "left")
-            .filter(~F.coalesce(F.col("label") == F.col("hub_label"), F.lit(False)))
-            .select("bucket", "a", "meets"))
-        n_hubs *= 8
-    return labels
+        settled = firsts.join(labels, "node").select("bucket", "label")
+        waiting = written(
+            waiting.join(hubs.withColumnRenamed("node", "a"), ["bucket", "a"], "left_anti")
+            .join(labels.withColumnRenamed("node", "a"), "a", "left")
+            .join(settled, ["bucket", "label"], "left_anti").select("bucket", "a", "meets"))
+        if waiting.isEmpty():
+            return labels
+        hubs = top(waiting, n_hubs)
+        near = (with_hubs(large, hubs).select("a", "b").distinct()
+                .join(labels.toDF("a", "a_label"), "a", "left")
+                .join(labels.toDF("b", "b_label"), "b", "left")
+                .filter(~F.coalesce(F.col("a_label") == F.col("b_label"), F.lit(False))))
+        found = _confirmed(near.select(*either), nodes, docs)
+        if not found.isEmpty():
+            links = written(links.union(found))
+            labels = smallest_labels(links)
+        n_hubs *= 32
 
 
 def find_groups(docs: DataFrame) -> DataFrame:

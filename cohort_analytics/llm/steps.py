@@ -1,0 +1,22 @@
+"""Intermediate tables of iterative jobs."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+
+from cohort_analytics.functions.common import scratch_path
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the session's shared checkpoint folder.
+
+    Unlike a checkpoint it has its true size, so joins in a loop are planned by what they
+    hold and not by a product of estimates that grows with every pass. Without a shared
+    folder the rows are persisted.
+    """
+    path = scratch_path(df.sparkSession, "steps")
+    if path is None:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
