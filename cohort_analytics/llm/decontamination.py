@@ -81,7 +81,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     places = items.select("length", F.posexplode("shingles").alias("in_item", "shingle")).distinct()
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"),
                         F.hash("text").alias("row_check"))
-    hits = (keyed.select(*ROW_KEY, F.posexplode(_shingles(whole_text())).alias("at", "shingle"))
+    hits = (keyed.select(*ROW_KEY, F.posexplode_outer(_shingles(whole_text()))
+                         .alias("at", "shingle"))
             .join(places, "shingle"))
     windows = cut_lineage(hits.select(
         *ROW_KEY, F.struct(F.greatest(F.col("at") - F.col("in_item"), F.lit(0)).alias("start"),

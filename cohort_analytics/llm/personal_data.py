@@ -100,7 +100,7 @@ def disclosing_terms(docs: DataFrame, mentions: DataFrame, min_documents: int) -
              .filter(F.col("n_both") >= min_documents))
     values = mentions.select(*ROW_KEY, "value").distinct().groupBy("value").agg(
         F.count("*").alias("n_value"))
-    terms = (docs.select(F.explode(F.array_distinct(F.split(F.lower(whole_text()),
+    terms = (docs.select(F.explode_outer(F.array_distinct(F.split(F.lower(whole_text()),
                                                             r"[^\p{L}\p{M}]+"))).alias("term"))
              .groupBy(F.xxhash64("term").alias("term")).agg(F.count("*").alias("n_term"))
              .filter(F.col("n_term") >= min_documents))

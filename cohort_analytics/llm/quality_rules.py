@@ -17,7 +17,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohort_analytics.llm.text import WHITE_SPACE, bind, whole_text, window_hashes, without, word_hashes, words
+from cohort_analytics.llm.text import (WHITE_SPACE, bind, whole_text, window_hashes, with_once,
+                                       without, word_hashes, words)
 
 SYMBOLS = "#*$%&|<>"
 #: Phrases that mark a line as boilerplate: licences, cookie notices, page furniture.
@@ -96,7 +97,7 @@ def measure_quality(docs: DataFrame, max_lost: float = 0.5, window: int = 8) ->
             _stutters(h).alias("stutters"),
             F.array_join(F.filter(lines, lambda x: line_passes(x)), "\n").alias("clean_text"))
 
-    out = docs.withColumn("quality", bind(
+    out = with_once(docs.drop("quality"), "quality", bind(
         words(text), lambda w: bind(word_hashes(w), lambda h: counts(w, h))))
     q = F.col("quality")
     failed = (q["n_words"] < 20) | (100 * q["n_repeat_words"] > 30 * q["n_words"])

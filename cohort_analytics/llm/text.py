@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -20,6 +20,15 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def with_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Adds a costly column that later filters read instead of computing it again.
+
+    A filter is moved below a projection with a copy of the expression, but not below a
+    generated column.
+    """
+    return df.withColumn(name, F.explode_outer(F.array(value)))
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col(column), F.lit(""))
