@@ -35,5 +35,5 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     offsets = counts.select("_pid", "_base",
                             F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"))
     return (tagged.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_base") + 1).cast("int"))
+            .withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_base") + 1).cast("long"))
             .drop("_pid", "_mid", "_base", "_off"))

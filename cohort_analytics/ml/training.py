@@ -166,9 +166,11 @@ def predict_risk(feats: DataFrame, model: M.RiskModel) -> DataFrame:
         rules.risk_reason_expr().alias("risk_reason"))
 
 
-def feature_ranking(risk: M.RiskModel, pm: ProgressModels, spark: SparkSession) -> DataFrame:
-    vals = {"risk": M.forest_importances(risk)}
-    for s in SUBJECTS:
+def feature_ranking(risk: M.RiskModel | None, pm: ProgressModels | None,
+                    spark: SparkSession) -> DataFrame:
+    """Rank the inputs of the models that exist; with few kids one or both may not."""
+    vals = {} if risk is None else {"risk": M.forest_importances(risk)}
+    for s in SUBJECTS if pm is not None else ():
         vals[f"progress_{s}"] = [(c, b) for c, b in zip(MODEL_INPUTS, pm.ridge[s].coefficients)]
     return M.rank_features(vals, spark)
 

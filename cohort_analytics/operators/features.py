@@ -148,10 +148,11 @@ def ml_features(kids: DataFrame, logs: DataFrame, rsvps: DataFrame, assignments:
     so a kid holding a large share of all logs is spread over many tasks.
     """
     as_of_ts = ts_lit(as_of)
-    # four per-kid passes read the de-duplicated logs: materialise them once
-    kl = cut_lineage(logs_until(logs, as_of).withColumn("_r", rating_num("rating", unknown=None)))
     if chapter_id is not None:
         kids = kids.filter(F.col("chapter_id") == F.lit(chapter_id))
+        logs = logs.join(kids.select(F.col("id").alias("kid_id")), "kid_id", "left_semi")
+    # several per-kid passes read the de-duplicated logs: materialise them once
+    kl = cut_lineage(logs_until(logs, as_of).withColumn("_r", rating_num("rating", unknown=None)))
     recent = recent_flag(as_of)
     eng = F.col("subject") == "english"
     mth = F.col("subject") == "math"
@@ -184,16 +185,13 @@ def ml_features(kids: DataFrame, logs: DataFrame, rsvps: DataFrame, assignments:
               .agg(F.count_if(F.col("_brk").isNull() | (F.col("_o") > F.col("_brk")))
                    .alias("_streak")))
 
-    # least-squares slope of recent ratings on their 0-based positions in log order
+    # least-squares slope of recent ratings on their positions in log order; a shift of
+    # all positions leaves it as it is, so global positions serve every kid
     rated = kl.filter(recent & F.col("_r").isNotNull()).select("kid_id", "logged_at", "id", "_r")
     placed = with_global_position(rated, [F.col("kid_id"), F.col("logged_at"), F.col("id")], "_g")
-    first = placed.groupBy("kid_id").agg(F.min("_g").alias("_g0"))
-    x = (F.col("_g") - F.col("_g0")).cast("long")
-    sums = (placed.join(first, "kid_id").withColumn("_x", x).groupBy("kid_id")
-            .agg(F.count(F.lit(1)).alias("_tn"), F.sum("_x").alias("_sx"),
-                 F.sum(F.col("_x") * F.col("_x")).alias("_sxx"),
-                 F.sum(F.col("_r").cast("long")).alias("_sy"),
-                 F.sum(F.col("_x") * F.col("_r")).alias("_sxy")))
+    trend = placed.groupBy("kid_id").agg(
+        F.count(F.lit(1)).alias("_tn"),
+        F.regr_slope(F.col("_r").cast("double"), F.col("_g").cast("double")).alias("_slope"))
 
     last3 = _last_three(kl.withColumn("_lvl", F.coalesce("level_covered", F.lit(""))), "_lvl")
     stuck = last3.select("kid_id", F.when((F.col("_n3") == 3) & (F.col("_min3") == F.col("_max3"))
@@ -208,13 +206,10 @@ def ml_features(kids: DataFrame, logs: DataFrame, rsvps: DataFrame, assignments:
 
     k = kids.filter(is_true(F.col("is_active"))).select(
         F.col("id").alias("kid_id"), "chapter_id", "english_level", "math_level")
-    n = F.col("_tn").cast("double")
-    denom = n * F.col("_sxx") - F.col("_sx") * F.col("_sx")
-    slope = F.when((F.col("_tn") >= 3) & (denom != 0),
-                   (n * F.col("_sxy") - F.col("_sx") * F.col("_sy")) / denom).otherwise(F.lit(0.0))
+    slope = F.when(F.col("_tn") >= 3, F.col("_slope"))
     vel = (_velocity("_ne", "_fe", "_le", "_de") + _velocity("_nm", "_fm", "_lm", "_dm")) / 2
     out = (k.join(agg, "kid_id", "left").join(streak, "kid_id", "left")
-           .join(sums, "kid_id", "left").join(stuck, "kid_id", "left")
+           .join(trend, "kid_id", "left").join(stuck, "kid_id", "left")
            .join(first_assignment, "kid_id", "left"))
     return out.select(
         "kid_id", "chapter_id", "english_level", "math_level",

@@ -65,7 +65,8 @@ def dashboard_stats(chapters: DataFrame, kids: DataFrame, users: DataFrame, sess
     open_items = open_rows.agg(_count("n")).scalar()
 
     keys = (chapters.select(F.col("id").alias("chapter_id"), F.lit(0).alias("_g"))
-            .unionByName(ak.filter(F.col("_g") == 1).select("chapter_id", "_g")))
+            .unionByName(chapters.sparkSession.range(1).select(
+                F.lit(None).cast("bigint").alias("chapter_id"), F.lit(1).alias("_g"))))
     out = keys
     for m in (ak, av, st, ar, dp) + ((oi,) if strict_scope else ()):
         out = out.join(m.withColumnRenamed("chapter_id", "_c").withColumnRenamed("_g", "_mg"),

@@ -98,9 +98,11 @@ def resource_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     """
     t = _t(spark, data_dir)
     f = ml_kid_features(spark, data_dir, as_of)
-    new = rules.forecast_resources(rules.heuristic_progress(f), f, t.wishlist_items, as_of)
+    items = _with_appended(spark, t.wishlist_items, items_path, "wishlist_items")
+    new = rules.forecast_resources(rules.heuristic_progress(f), f, items, as_of)
     if items_path:
-        append_wishlist_items(t.wishlist_items, new, as_of).write.mode("append").parquet(items_path)
+        new = cut_lineage(new)  # the sink it reads is about to change
+        append_wishlist_items(items, new, as_of).write.mode("append").parquet(items_path)
     return new
 
 
@@ -341,13 +343,16 @@ def log_submission_ingest(spark: SparkSession, data_dir: str, rejected_path: str
     return res.accepted
 
 
-def _with_appended(spark: SparkSession, logs: DataFrame, path: str) -> DataFrame:
-    from ..sources.tables import TABLE_SCHEMAS
+def _with_appended(spark: SparkSession, table: DataFrame, path: str | None,
+                   name: str = "session_logs") -> DataFrame:
+    """A table with the rows that earlier runs appended at ``path``, if any."""
+    if path is None:
+        return table
     try:
-        extra = spark.read.schema(TABLE_SCHEMAS["session_logs"]).parquet(path)
+        extra = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
     except AnalysisException:
-        return logs
-    return logs.unionByName(extra)
+        return table
+    return table.unionByName(extra)
 
 
 def donation_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -557,23 +562,30 @@ def prediction_label_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
 
 def scoring_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, retrain: bool = False,
                 model_dir: str | None = None, history_path: str | None = None,
-                items_path: str | None = None) -> DataFrame:
+                items_path: str | None = None, summary_path: str | None = None,
+                chapter_id: int | None = None) -> DataFrame:
     """The weekly scoring run; returns the prediction rows it appends.
 
     With ``history_path`` / ``items_path`` the predictions and forecast wishlist
-    items are appended there.
+    items are appended there; ids continue after those of earlier runs, and items still
+    open are not forecast again. ``summary_path`` gets kids processed, kids flagged and
+    items added per chapter. ``chapter_id`` scores one chapter, as after a submission.
     """
     t = _t(spark, data_dir)
-    res = training.scoring_run(t.kids, t.chapters, ml_kid_features(spark, data_dir, as_of),
-                               t.session_logs, t.wishlist_items, as_of,
+    items = _with_appended(spark, t.wishlist_items, items_path, "wishlist_items")
+    history = _with_appended(spark, t.ml_predictions, history_path, "ml_predictions")
+    kids = t.kids if chapter_id is None else t.kids.filter(F.col("chapter_id") == chapter_id)
+    feats = ml_kid_features(spark, data_dir, as_of, chapter_id)
+    res = training.scoring_run(kids, t.chapters, feats, t.session_logs, items, as_of,
                                _model_dir(spark, model_dir), retrain)
+    new_items = cut_lineage(res.items) if items_path else res.items
+    if summary_path:
+        res.summary.write.mode("overwrite").parquet(summary_path)
     if history_path:
         rows = sinks.as_table_rows(res.predictions, TABLE_SCHEMAS["ml_predictions"]).drop("id")
-        sinks.with_new_ids(rows, t.ml_predictions, ["kid_id"]).write.mode("append").parquet(
-            history_path)
+        sinks.with_new_ids(rows, history, ["kid_id"]).write.mode("append").parquet(history_path)
     if items_path:
-        append_wishlist_items(t.wishlist_items, res.items, as_of).write.mode("append").parquet(
-            items_path)
+        append_wishlist_items(items, new_items, as_of).write.mode("append").parquet(items_path)
     return res.predictions
 
 

@@ -5,7 +5,7 @@ import math
 import numpy as np
 
 from cohort_analytics.plans import jobs
-from conftest import AS_OF, duck, ts_sql
+from table_checks import AS_OF, duck, ts_sql
 
 
 def test_weekly_active_kids_within_5_percent(spark, sf01):

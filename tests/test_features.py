@@ -4,7 +4,7 @@ import pytest
 
 from cohort_analytics.operators import features, rules
 from cohort_analytics.plans import jobs
-from conftest import AS_OF, assert_frames_match, run_sql, spark_pdf
+from table_checks import AS_OF, assert_frames_match, run_sql, spark_pdf
 
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])

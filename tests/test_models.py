@@ -11,7 +11,7 @@ from cohort_analytics.ml import splits, training
 from cohort_analytics.operators import rules
 from cohort_analytics.operators.features import MODEL_INPUTS
 from cohort_analytics.plans import jobs
-from conftest import AS_OF
+from table_checks import AS_OF
 
 
 @pytest.fixture(scope="module")

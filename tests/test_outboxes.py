@@ -10,7 +10,7 @@ from cohort_analytics.operators import notifications, reports
 from cohort_analytics.plans import jobs
 from cohort_analytics.sources.tables import Tables
 from cohort_analytics.streaming import streams
-from conftest import AS_OF
+from table_checks import AS_OF
 
 
 def test_audit_log_counts_and_preview(spark, sf01):

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from cohort_analytics.plans import jobs, warehouse
-from conftest import AS_OF
+from table_checks import AS_OF
 
 
 def _plan(df):

@@ -8,7 +8,7 @@ from cohort_analytics.ml import models
 from cohort_analytics.operators import (changes, features, listings, notifications, predictions,
                                         quality, reports, rules)
 from cohort_analytics.plans import jobs
-from conftest import AS_OF, assert_frames_match, run_sql, spark_pdf
+from table_checks import AS_OF, assert_frames_match, run_sql, spark_pdf
 
 MF = "with mf as (" + features.ML_KID_FEATURES_SQL + ")"
 WF = "with wf as (" + features.WAREHOUSE_KID_FEATURES_SQL + ")"
