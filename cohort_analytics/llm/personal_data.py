@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_analytics.functions.common import cut_lineage
-from cohort_analytics.llm.text import bind, find_spans, whole_text
+from cohort_analytics.llm.text import find_spans, whole_text
 
 #: The quantifiers do not give back, so that long runs of digits or letters cost no more
 #: than their length; \\G lets a match begin right after another.
