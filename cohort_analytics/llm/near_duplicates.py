@@ -9,8 +9,10 @@ their sets reach a Jaccard similarity of 0.75, and the connected groups are the
    row however large it is.
 3. Small buckets propose all their pairs. A large one proposes each member with its hub,
    the member that meets the most others, and then, round by round, the members still
-   outside with new hubs, until every member has been a hub or is linked. No group is
-   ever gathered in one task, and no group emits all its pairs.
+   outside with new hubs, until every member has been a hub or is linked. Before that,
+   shingles that only one member has are counted: two texts share none of them, which
+   rules out most members that resemble no hub. No group is ever gathered in one task,
+   and no group emits all its pairs.
 4. Equal low bits, corrected for chance, estimate the similarity of a pair. Pairs far
    below the threshold go; the rest are confirmed on their full shingle sets.
 5. Groups are found by passing the smallest label along links.
@@ -159,21 +161,37 @@ def estimated_similarity(a: Column, b: Column) -> Column:
 
 
 def _alike(x: str, y: str) -> Column:
-    """Whether set sizes and low bits of two sides allow the similarity."""
-    small, large = (f(F.col(f"{x}_size"), F.col(f"{y}_size")) for f in (F.least, F.greatest))
-    return (small >= SIMILARITY * large) & (
+    """Whether the shingles two sides can share at most, and their low bits, allow the
+    similarity."""
+    most = F.least(f"{x}_common", f"{y}_common")
+    return (most >= SIMILARITY * (F.col(f"{x}_size") + F.col(f"{y}_size") - most)) & (
         estimated_similarity(F.col(f"{x}_bits"), F.col(f"{y}_bits"))
         >= SIMILARITY - ESTIMATE_MARGIN)
 
 
+def _full_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """(node, shingles) for the distinct nodes in ``wanted``, from one text of each."""
+    rows = nodes.join(wanted, "node").select("node", *ROW_KEY)
+    return (docs.select("text", *_row_key()).join(rows, ROW_KEY).dropDuplicates(ROW_KEY)
+            .mapInPandas(_shingles_of, "node binary, shingles array<long>"))
+
+
+def _own_shingles(some: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """(owner, own): how many shingles a node has that no other node in ``some`` has.
+
+    ``owner`` is the node's 64-bit hash; nodes without such shingles are left out.
+    """
+    return (_full_sets(some, nodes, docs)
+            .select(F.xxhash64("node").alias("owner"), F.explode("shingles").alias("shingle"))
+            .groupBy("shingle").agg(F.count("*").alias("n"), F.min("owner").alias("owner"))
+            .filter("n = 1").groupBy("owner").agg(F.count("*").alias("own")))
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The proposed pairs (a, b) that are similar on their full shingle sets."""
     pairs = written(pairs.distinct())
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = nodes.join(ends, "node").select("node", *ROW_KEY)
-    sets = cut_lineage(docs.select("text", *_row_key()).join(wanted, ROW_KEY)
-                       .dropDuplicates(ROW_KEY)
-                       .mapInPandas(_shingles_of, "node binary, shingles array<long>"))
+    sets = cut_lineage(_full_sets(ends, nodes, docs))
     full = (pairs.join(sets.toDF("b", "b_shingles"), "b")
             .join(sets.toDF("a", "a_shingles"), "a"))
     return written(full.mapInPandas(_confirm, "a binary, b binary"))
@@ -203,12 +221,12 @@ def _group_labels(nodes: DataFrame, docs: DataFrame) -> DataFrame:
         "node", F.xxhash64("band", "minima").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
     shared = cut_lineage(members.join(sizes, "bucket"))
-    facts = nodes.select("node", F.col("n_shingles").alias("size"), "bits")
+    facts = nodes.select("node", F.col("n_shingles").alias("size"),
+                         F.col("n_shingles").alias("common"), "bits")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.join(facts, "node").select("bucket", F.col("node").alias(name),
-                                               F.col("size").alias(f"{name}_size"),
-                                               F.col("bits").alias(f"{name}_bits"))
+        return rows.join(facts, "node").select("bucket", F.col("node").alias(name), *(
+            F.col(c).alias(f"{name}_{c}") for c in ("size", "common", "bits")))
 
     small = shared.filter(F.col("members") <= SMALL_BUCKET)
     pairs = (side(small, "a").join(side(small, "b"), "bucket")
@@ -223,23 +241,35 @@ def _group_labels(nodes: DataFrame, docs: DataFrame) -> DataFrame:
             F.col("place") <= n).select("bucket", F.col("a").alias("node")))
 
     def with_hubs(members: DataFrame, hubs: DataFrame) -> DataFrame:
-        return members.join(side(hubs, "b"), "bucket").filter(
+        chosen = members.join(hubs.withColumnRenamed("node", "a"), ["bucket", "a"]).select(
+            "bucket", *(F.col(f"a{c}").alias(f"b{c}") for c in ("", "_size", "_common", "_bits")))
+        return members.join(chosen, "bucket").filter(
             (F.col("a") != F.col("b")) & _alike("a", "b"))
 
-    either = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    waiting = large.select("bucket", "a", "meets")
-    firsts = hubs = top(waiting, 1)
-    links = _confirmed(pairs.union(with_hubs(large, hubs).select(*either)), nodes, docs)
-    labels, n_hubs = smallest_labels(links), 32
-    while True:
-        # Members in the first hub's group are settled; the others still have to be hubs.
+    def unsettled(waiting: DataFrame, hubs: DataFrame) -> DataFrame:
+        """Members in the first hub's group are settled; the others still have to be hubs."""
         settled = firsts.join(labels, "node").select("bucket", "label")
-        waiting = written(
+        return written(
             waiting.join(hubs.withColumnRenamed("node", "a"), ["bucket", "a"], "left_anti")
             .join(labels.withColumnRenamed("node", "a"), "a", "left")
             .join(settled, ["bucket", "label"], "left_anti").select("bucket", "a", "meets"))
-        if waiting.isEmpty():
-            return labels
+
+    either = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    firsts = top(large, 1)
+    links = _confirmed(pairs.union(with_hubs(large, firsts).select(*either)), nodes, docs)
+    labels, n_hubs = smallest_labels(links), 32
+    waiting = unsettled(large, firsts)
+    if waiting.isEmpty():
+        return labels
+
+    large = large.join(waiting.select("bucket").distinct(), "bucket", "left_semi")
+    own = _own_shingles(large.select(F.col("a").alias("node")).distinct(), nodes, docs)
+    large = cut_lineage(
+        large.withColumn("owner", F.xxhash64("a")).join(own, "owner", "left")
+        .withColumn("a_common", F.col("a_size") - F.coalesce("own", F.lit(0))).drop("owner", "own")
+        .filter(F.col("a_common") >= SIMILARITY * F.col("a_size")))
+    waiting = written(waiting.join(large.select("bucket", "a"), ["bucket", "a"], "left_semi"))
+    while not waiting.isEmpty():
         hubs = top(waiting, n_hubs)
         near = (with_hubs(large, hubs).select("a", "b").distinct()
                 .join(labels.toDF("a", "a_label"), "a", "left")
@@ -250,6 +280,8 @@ def _group_labels(nodes: DataFrame, docs: DataFrame) -> DataFrame:
             links = written(links.union(found))
             labels = smallest_labels(links)
         n_hubs *= 32
+        waiting = unsettled(waiting, hubs)
+    return labels
 
 
 def find_groups(docs: DataFrame) -> DataFrame:
