@@ -109,7 +109,10 @@ def wishlist_totals(items: DataFrame) -> DataFrame:
 
 
 def session_rating_tally(logs: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Per (session, volunteer): ratings by value, kids rated vs assigned, all rated."""
+    """Per (session, volunteer): ratings by value, kids rated vs assigned, all rated.
+
+    ``all_rated`` asks whether every assigned kid has a log in the session, whoever wrote it.
+    """
     lg = distinct_logs(logs)
     tally = lg.groupBy("session_id", "volunteer_id").agg(
         F.count_if(F.col("rating") == "struggling").alias("struggling"),
@@ -119,8 +122,7 @@ def session_rating_tally(logs: DataFrame, assignments: DataFrame) -> DataFrame:
     assigned = (assignments.filter(is_true(F.col("is_active")))
                 .select("volunteer_id", "kid_id").distinct())
     n_assigned = assigned.groupBy("volunteer_id").agg(_count("kids_assigned"))
-    rated_assigned = (lg.select("session_id", "volunteer_id", "kid_id").distinct()
-                      .join(assigned, ["volunteer_id", "kid_id"], "left_semi")
+    rated_assigned = (lg.select("session_id", "kid_id").distinct().join(assigned, "kid_id")
                       .groupBy("session_id", "volunteer_id").agg(_count("_ra")))
     out = (tally.join(n_assigned, "volunteer_id", "left")
            .join(rated_assigned, ["session_id", "volunteer_id"], "left"))
@@ -578,9 +580,9 @@ tally as (
     count(distinct kid_id) as kids_rated
   from logs group by session_id, volunteer_id),
 rated_assigned as (
-  select l.session_id, l.volunteer_id, count(distinct l.kid_id) as ra
-  from logs l join assigned a on a.volunteer_id = l.volunteer_id and a.kid_id = l.kid_id
-  group by l.session_id, l.volunteer_id)
+  select l.session_id, a.volunteer_id, count(distinct l.kid_id) as ra
+  from logs l join assigned a on a.kid_id = l.kid_id
+  group by l.session_id, a.volunteer_id)
 select t.session_id, t.volunteer_id, t.struggling::bigint as struggling, t.okay::bigint as okay,
   t.nailed_it::bigint as nailed_it, t.kids_rated::bigint as kids_rated,
   coalesce(n.ka, 0)::bigint as kids_assigned,
