@@ -75,17 +75,24 @@ def personal_spans(text: Column) -> Column:
 
 
 def _mentions(found: DataFrame) -> DataFrame:
-    """(row key, value, term, start, end) for each term near each value."""
+    """(row key, value, term, start, end) for each term near each value.
+
+    One more character is read on either side, so that a word cut off there is known and left out.
+    """
+    wide = CONTEXT + 1
     near = F.explode("spans").alias("s")
     cut = found.filter(F.size("spans") > 0).select(*ROW_KEY, "text", near).select(
-        *ROW_KEY, F.xxhash64("s.value").alias("value"), F.col("s.start").alias("at"),
-        F.greatest(F.col("s.start") - CONTEXT, F.lit(0)).alias("from"),
-        F.substring("text", F.greatest(F.col("s.start") - CONTEXT, F.lit(0)) + 1,
-                    F.least(F.col("s.start"), F.lit(CONTEXT))).alias("before"),
+        *ROW_KEY, F.xxhash64("s.value").alias("value"),
+        F.greatest(F.col("s.start") - wide, F.lit(0)).alias("from"),
+        F.substring("text", F.greatest(F.col("s.start") - wide, F.lit(0)) + 1,
+                    F.least(F.col("s.start"), F.lit(wide))).alias("before"),
         F.col("s.end").alias("to"),
-        F.substring("text", F.col("s.end") + 1, F.lit(CONTEXT)).alias("after"))
-    sides = F.array(*(F.struct(F.col(at).alias("offset"), find_spans(F.col(side), TERM)
-                               .alias("terms")) for at, side in (("from", "before"), ("to", "after"))))
+        F.substring("text", F.col("s.end") + 1, F.lit(wide)).alias("after"))
+    before = F.filter(find_spans(F.col("before"), TERM),
+                      lambda t: (t["start"] > 0) | (F.col("from") == 0))
+    after = F.filter(find_spans(F.col("after"), TERM), lambda t: t["end"] < wide)
+    sides = F.array(*(F.struct(F.col(at).alias("offset"), terms.alias("terms"))
+                      for at, terms in (("from", before), ("to", after))))
     return (cut.select(*ROW_KEY, "value", F.explode(sides).alias("side"))
             .select(*ROW_KEY, "value", "side.offset", F.explode("side.terms").alias("t"))
             .select(*ROW_KEY, "value", F.xxhash64(F.lower("t.value")).alias("term"),
@@ -93,33 +100,41 @@ def _mentions(found: DataFrame) -> DataFrame:
                     (F.col("offset") + F.col("t.end")).alias("end")))
 
 
-def disclosing_terms(docs: DataFrame, mentions: DataFrame, min_documents: int) -> DataFrame:
-    """(value, term, disclosure) for terms near a value in ``min_documents`` or more."""
+def disclosing_terms(docs: DataFrame, mentions: DataFrame) -> DataFrame:
+    """(value, term, disclosure) for every term near a value.
+
+    Common terms stand near very many values. They are few, so they are looked up in a
+    broadcast table; only terms of less than a thousandth of the documents are shuffled.
+    """
     pairs = (mentions.select(*ROW_KEY, "value", "term").distinct()
-             .groupBy("value", "term").agg(F.count("*").alias("n_both"))
-             .filter(F.col("n_both") >= min_documents))
+             .groupBy("value", "term").agg(F.count("*").alias("n_both")))
     values = mentions.select(*ROW_KEY, "value").distinct().groupBy("value").agg(
         F.count("*").alias("n_value"))
-    terms = (docs.select(F.explode_outer(F.array_distinct(F.split(F.lower(whole_text()),
-                                                            r"[^\p{L}\p{M}]+"))).alias("term"))
-             .groupBy(F.xxhash64("term").alias("term")).agg(F.count("*").alias("n_term"))
-             .filter(F.col("n_term") >= min_documents))
     total = docs.agg(F.count("*").alias("n"))
+    terms = cut_lineage(
+        docs.select(F.explode_outer(F.array_distinct(F.split(F.lower(whole_text()),
+                                                             r"[^\p{L}\p{M}]+"))).alias("term"))
+        .groupBy(F.xxhash64("term").alias("term")).agg(F.count("*").alias("n_term"))
+        .crossJoin(F.broadcast(total)))
+    common = F.col("n_term") * 1000 >= F.col("n")
+    counted = cut_lineage(pairs.join(values, "value"))
+    often = F.broadcast(terms.filter(common))
+    both = counted.join(often, "term").unionByName(
+        counted.join(often, "term", "left_anti").join(terms.filter(~common), "term"))
     share = (F.log(F.col("n") * F.col("n_both") / (F.col("n_value") * F.col("n_term")))
              / F.log(F.col("n") / F.col("n_value")))
-    return (pairs.join(values, "value").join(terms, "term").crossJoin(F.broadcast(total))
-            .filter(F.col("n_value") < F.col("n"))
+    return (both.filter(F.col("n_value") < F.col("n"))
             .select("value", "term", F.least(share, F.lit(1.0)).alias("disclosure")))
 
 
-def find_personal_data(docs: DataFrame, min_documents: int = 5, generalise_at: float = 0.8,
+def find_personal_data(docs: DataFrame, generalise_at: float = 0.8,
                        remove_at: float = 0.95) -> DataFrame:
     """One row per document row: doc_id, row_key, row_check, spans.
 
     ``spans`` is sorted by start and holds (start, kind_no, end, kind): the four kinds of
     personal data, then 'generalise' and 'remove' for disclosing terms near them. A null or
-    empty text has none. Terms need ``min_documents`` documents with the same value: fewer
-    say nothing about how often the two belong together.
+    empty text has none. A value of a single document counts too: there the share is
+    1 - log(n_t) / log(N), so only words that are rare in all documents give it away.
     """
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"),
                         F.hash("text").alias("row_check"), whole_text().alias("text"))
@@ -128,7 +143,7 @@ def find_personal_data(docs: DataFrame, min_documents: int = 5, generalise_at: f
     base = cut_lineage(found.select("doc_id", *ROW_KEY, "spans", F.when(
         F.size("spans") > 0, F.col("text")).alias("text")))
     mentions = cut_lineage(_mentions(base))
-    telling = disclosing_terms(docs, mentions, min_documents).filter(
+    telling = disclosing_terms(docs, mentions).filter(
         F.col("disclosure") >= generalise_at)
     removed = F.col("disclosure") >= remove_at
     extra = (mentions.join(telling, ["value", "term"]).groupBy(*ROW_KEY).agg(F.collect_set(F.struct(

@@ -129,8 +129,10 @@ def test_personal_data_places(spark):
     docs = spark.createDataFrame([(i, t, None, 1) for i, t in enumerate(texts)], DOC)
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans]
              for r in personal_data.find_personal_data(docs).collect()}
-    assert found == {0: [("email", 7, 26), ("ip", 28, 38), ("ip", 53, 60)], 1: [], 2: [],
-                     3: [("card", 5, 24)], 4: [("phone", 0, 18)], 5: [],
+    # words that no other text has give the value beside them away
+    assert found == {0: [("remove", 2, 6), ("email", 7, 26), ("ip", 28, 38), ("ip", 53, 60)],
+                     1: [], 2: [], 3: [("remove", 0, 4), ("card", 5, 24), ("remove", 25, 28)],
+                     4: [("phone", 0, 18)], 5: [],
                      6: [("email", 0, 5), ("email", 5, 11)], 7: []}
 
 
@@ -145,6 +147,19 @@ def test_terms_that_give_a_person_away_are_removed(spark):
     assert texts[20] == rows[20][1]
 
 
+def test_a_value_of_one_document_is_given_away_by_rare_words_only(spark):
+    """Zorbinax stands beside the only mention of an address; Ember is cut out of November."""
+    far = "house " * 9
+    rows = [(0, f"November {far}Zorbinax at zed@mail.example about the house", None, 1),
+            (1, "ember", None, 1)]
+    rows += [(i, "about the house at november", None, 1) for i in range(2, 60)]
+    assert len(f"{far}Zorbinax at ") < personal_data.CONTEXT + 8
+    clean = personal_data.sanitise(spark.createDataFrame(rows, DOC))
+    texts = {r.doc_id: r.text for r in clean.collect()}
+    assert texts[0] == f"November {far} at [EMAIL] about the house"
+    assert texts[1] == "ember" and texts[2] == rows[2][1]
+
+
 def test_digest_of_no_spans_is_that_of_an_empty_text(spark, data_root):
     rows = personal_data.document_personal_data(spark, f"{data_root}/sf0.001").collect()
     empty = hashlib.sha256(b"").hexdigest()
