@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime
+import random
 
 from pyspark.sql import functions as F
 
-from cohort_analytics.ml import models, training
+from cohort_analytics.ml import models, neighbours, training
 from cohort_analytics.operators import features, reports
 from cohort_analytics.plans import jobs
 from cohort_analytics.sources.tables import TABLE_SCHEMAS
@@ -69,12 +70,37 @@ def test_trend_of_a_kid_with_very_many_logs(spark):
     assert out.avg_rating == 2.0 and out.rating_trend == 0.0 and out.consecutive_struggles == 0
 
 
-def test_oversampling_balances_a_bounded_sample(spark):
+def test_oversampling_keeps_every_row_of_a_large_set(spark):
+    n = 150_000
+    train = spark.range(n).select(
+        F.col("id").alias("kid_id"), (F.col("id") % 1000 == 0).cast("int").alias("label"),
+        *[((F.col("id") * 7 + j) % 11).cast("double").alias(c)
+          for j, c in enumerate(models.MODEL_INPUTS)])
+    out = models.smote(train).groupBy("label", "is_synthetic").count().collect()
+    assert {(r.label, r.is_synthetic): r["count"] for r in out} == {
+        (0, False): n - 150, (1, False): 150, (1, True): n - 300}
+
+
+def test_oversampling_balances_classes(spark):
     rows = [(i, int(i % 5 == 0), *[float((i * 7 + j) % 11) for j in range(8)]) for i in range(600)]
     train = spark.createDataFrame(rows, ["kid_id", "label", *models.MODEL_INPUTS])
-    for limit in (100_000, 300):
-        out = models.smote(train, max_rows=limit).groupBy("label").count().collect()
-        assert len({r["count"] for r in out}) == 1
+    out = models.smote(train).groupBy("label").count().collect()
+    assert len(out) == 2 and len({r["count"] for r in out}) == 1
+
+
+def test_neighbours_match_brute_force(spark):
+    """Small cells, so that neighbours lie across their borders; many copies and ties."""
+    rng = random.Random(3)
+    rows = [(i, float(rng.randint(0, 12)), float(rng.randint(0, 9)), float(i % 2)) for i in range(700)]
+    rows += [(700 + i, 50.0 * i, 0.0, 0.0) for i in range(1, 9)]
+    found = neighbours.nearest_rows(spark.createDataFrame(rows, ["_rid", "a", "b", "c"]),
+                                    ["a", "b", "c"], 3, cell_size=10).collect()
+    got = {(r["_rid"], r["_slot"]): r["_nid"] for r in found}
+    want = {}
+    for i, *x in rows:
+        near = sorted((sum((p - q) ** 2 for p, q in zip(x, y)), j) for j, *y in rows if j != i)
+        want |= {(i, slot): j for slot, (_, j) in enumerate(near[:3])}
+    assert len(found) == len(want) and got == want
 
 
 def test_an_older_tally_is_read_when_a_batch_is_replayed(spark, scratch_dir):
