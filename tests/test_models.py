@@ -106,6 +106,21 @@ def test_roc_auc_matches_brute_force(spark):
     assert math.isclose(got["auc"], brute) and got["n_pos"] == 3 and got["n_neg"] == 4
 
 
+def test_roc_auc_never_orders_all_scores_in_one_task(spark):
+    df = spark.range(5000).select((F.col("id") / 5000).alias("score"),
+                                  (F.col("id") % 3 == 0).cast("int").alias("label"))
+    auc = M.roc_auc(df)
+    rows = [(r.score, r.label) for r in df.collect()]
+    negatives = wins = 0
+    for _, label in sorted(rows):
+        negatives += 1 - label
+        wins += label * negatives
+    positives = sum(label for _, label in rows)
+    assert math.isclose(auc.first()["auc"], wins / (positives * negatives))
+    plan = auc._jdf.queryExecution().optimizedPlan().toString()
+    assert not [x for x in plan.splitlines() if "Window [" in x and "_n#" in x and "_pid" not in x]
+
+
 def test_classification_report(spark):
     pairs = [(1, 1), (1, 0), (0, 0), (0, 0), (0, 1), (1, 1)]
     df = spark.createDataFrame(pairs, "truth int, pred int")
