@@ -24,12 +24,31 @@ def rows(spark, texts):
     return spark.createDataFrame([*enumerate(texts), (None, None)], "doc_id long, text string")
 
 
-def test_byte_pairs_match_the_library_and_decode(spark):
-    path = f"{TOKENIZERS}/byte_bpe_50k.tiktoken"
+def byte_pair_library(path):
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT.pattern, mergeable_ranks=ranks,
-                                special_tokens={})
+    return tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT.pattern, mergeable_ranks=ranks,
+                             special_tokens={})
+
+
+def test_very_long_words_and_many_new_ones_match_the_library():
+    """Words far beyond any token's length, runs of one letter, and text without spaces."""
+    path, rng = f"{TOKENIZERS}/byte_bpe_50k.tiktoken", np.random.default_rng(4)
+    letters = ["".join(rng.choice(list(kinds), n)) for kinds, n in (
+        ("abcdefghijklmnopqrstuvwxyz", 50_000), ("ab", 3000), ("the", 3000), ("=-", 3000))]
+    runs = ["x" * 50_000, "=" * 20_001, " " * 20_000, "ab" * 9000 + "a" * 999, "tha" * 5000]
+    clauses = "，".join("".join(map(chr, rng.integers(0x4e00, 0x9000, 20))) for _ in range(40_000))
+    texts = [*letters, *runs, clauses]
+    library, codec = byte_pair_library(path), byte_bpe.BytePairCodec(path)
+    for text, (ids, decoded) in zip(texts, codec.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
+        assert decoded == text.encode()
+    codec.close()
+
+
+def test_byte_pairs_match_the_library_and_decode(spark):
+    path = f"{TOKENIZERS}/byte_bpe_50k.tiktoken"
+    library = byte_pair_library(path)
     docs = rows(spark, TEXTS)
     for r in byte_bpe.encode_documents(docs, path, keep="tokens").collect():
         text = TEXTS[r.doc_id] if r.doc_id is not None else ""
