@@ -8,14 +8,15 @@ their sets reach a Jaccard similarity of 0.75, and the connected groups are the
 2. Texts with equal sets are one node from then on, so a group of exact copies costs one
    row however large it is.
 3. Small buckets propose all their pairs. A large one proposes each member with its hub,
-   the member that meets the most others, and then, round by round, the members still
-   outside with new hubs, until every member has been a hub or is linked. Before that,
-   shingles that only one member has are counted: two texts share none of them, which
-   rules out most members that resemble no hub. No group is ever gathered in one task,
-   and no group emits all its pairs.
+   the member that meets the most others.
 4. Equal low bits, corrected for chance, estimate the similarity of a pair. Pairs far
    below the threshold go; the rest are confirmed on their full shingle sets.
-5. Groups are found by passing the smallest label along links.
+5. Members of a large bucket outside their hub's group may still resemble any other member.
+   Shingles that only one of them has are counted first: two texts share none of them, which
+   rules out most. The rest are compared in tiles of bounded size, where an index from
+   shingles to texts gives the overlap with all others at once. A text enters a tile once,
+   not once a bucket, and only links between different groups leave it.
+6. Groups are found by passing the smallest label along links.
 """
 
 from __future__ import annotations
@@ -24,11 +25,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_analytics.functions.common import cut_lineage
-from cohort_analytics.llm.steps import written
+from cohort_analytics.functions.components import connected_components
+from cohort_analytics.functions.tables import StepTables
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
@@ -37,6 +39,8 @@ LOW_BITS = 2
 SMALL_BUCKET = 24
 #: Estimates this far under the threshold are over five standard deviations away.
 ESTIMATE_MARGIN = 0.25
+#: Shingles that are compared in one piece.
+TILE_SHINGLES = 1_000_000
 
 ROW_KEY = ["row_key", "row_check"]
 
@@ -161,10 +165,8 @@ def estimated_similarity(a: Column, b: Column) -> Column:
 
 
 def _alike(x: str, y: str) -> Column:
-    """Whether the shingles two sides can share at most, and their low bits, allow the
-    similarity."""
-    most = F.least(f"{x}_common", f"{y}_common")
-    return (most >= SIMILARITY * (F.col(f"{x}_size") + F.col(f"{y}_size") - most)) & (
+    """Whether the sizes of two sides and their low bits allow the similarity."""
+    return (F.least(f"{x}_size", f"{y}_size") >= SIMILARITY * F.greatest(f"{x}_size", f"{y}_size")) & (
         estimated_similarity(F.col(f"{x}_bits"), F.col(f"{y}_bits"))
         >= SIMILARITY - ESTIMATE_MARGIN)
 
@@ -176,111 +178,124 @@ def _full_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFram
             .mapInPandas(_shingles_of, "node binary, shingles array<long>"))
 
 
-def _own_shingles(some: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """(owner, own): how many shingles a node has that no other node in ``some`` has.
-
-    ``owner`` is the node's 64-bit hash; nodes without such shingles are left out.
-    """
-    return (_full_sets(some, nodes, docs)
-            .select(F.xxhash64("node").alias("owner"), F.explode("shingles").alias("shingle"))
-            .groupBy("shingle").agg(F.count("*").alias("n"), F.min("owner").alias("owner"))
-            .filter("n = 1").groupBy("owner").agg(F.count("*").alias("own")))
-
-
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, tables: StepTables) -> DataFrame:
     """The proposed pairs (a, b) that are similar on their full shingle sets."""
-    pairs = written(pairs.distinct())
+    pairs = tables.write(pairs.distinct())
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    sets = cut_lineage(_full_sets(ends, nodes, docs))
+    sets = tables.write(_full_sets(ends, nodes, docs))
     full = (pairs.join(sets.toDF("b", "b_shingles"), "b")
             .join(sets.toDF("a", "a_shingles"), "a"))
-    return written(full.mapInPandas(_confirm, "a binary, b binary"))
-
-
-def smallest_labels(links: DataFrame) -> DataFrame:
-    """(node, label): the smallest node each linked node can reach; ``links`` is (a, b)."""
-    both = written(links.union(links.select("b", "a")).distinct())
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
-    labels = written(labels.select("node", F.least("node", "near").alias("label")))
-    while True:
-        heard = (both.join(labels.toDF("b", "label"), "b").groupBy(F.col("a").alias("node"))
-                 .agg(F.min("label").alias("heard")))
-        step = labels.join(heard, "node").select(
-            "node", F.col("label").alias("old"), F.least("label", "heard").alias("mid"))
-        jump = labels.toDF("mid", "far")
-        after = written(step.join(jump, "mid", "left").select(
-            "node", "old", F.least("mid", F.coalesce("far", "mid")).alias("label")))
-        labels = after.select("node", "label")
-        if after.filter(F.col("old") != F.col("label")).isEmpty():
-            return labels
-
-
-def _group_labels(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    links = tables.write(full.mapInPandas(_confirm, "a binary, b binary"))
+    tables.drop(pairs, sets)
+    return links
+
+
+def similar_in_tile(sets: list[np.ndarray], waits: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Pairs (i, j) of similar sets where ``waits[i]``, by an index from shingles to sets."""
+    sizes = np.fromiter(map(len, sets), dtype=np.int64, count=len(sets))
+    _, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    owners = np.repeat(np.arange(len(sets)), sizes)[np.argsort(numbers, kind="stable")]
+    stops = np.cumsum(np.bincount(numbers))
+    starts, begins = np.concatenate(([0], stops[:-1])), np.cumsum(sizes) - sizes
+    for i in np.flatnonzero(waits):
+        own = numbers[begins[i]:begins[i] + sizes[i]]
+        shared = np.bincount(np.concatenate([owners[starts[k]:stops[k]] for k in own]),
+                             minlength=len(sets))
+        near = 100 * shared >= 100 * SIMILARITY * (sizes + sizes[i] - shared)
+        near[i] = False
+        for j in np.flatnonzero(near):
+            yield i, j
+
+
+def _tile_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        links = []
+        for members in batch["members"]:
+            head = {}  # groups within the tile, so that each is joined once only
+
+            def find(x: bytes, head: dict = head) -> bytes:
+                while head.setdefault(x, x) != x:
+                    x = head[x]
+                return x
+
+            for i, j in similar_in_tile([np.asarray(m["shingles"]) for m in members],
+                                        np.array([m["waits"] for m in members])):
+                a, b = find(members[i]["label"]), find(members[j]["label"])
+                if a != b:
+                    head[max(a, b)] = min(a, b)
+                    links.append((members[i]["node"], members[j]["node"]))
+        yield pd.DataFrame(links, columns=["a", "b"])
+
+
+def _links_of_the_rest(large: DataFrame, waiting: DataFrame, labels: DataFrame, nodes: DataFrame,
+                       docs: DataFrame, tables: StepTables) -> DataFrame:
+    """Links of the ``waiting`` members of large buckets, (bucket, a), to any member there."""
+    large = tables.write(large.join(waiting.select("bucket").distinct(), "bucket", "left_semi")
+                         .select("bucket", "a", "a_size"))
+    some = large.select(F.col("a").alias("node"), F.col("a_size").alias("size")).distinct()
+    sets = tables.write(_full_sets(some.select("node"), nodes, docs))
+    own = (sets.select(F.xxhash64("node").alias("owner"), F.explode("shingles").alias("shingle"))
+           .groupBy("shingle").agg(F.count("*").alias("n"), F.min("owner").alias("owner"))
+           .filter("n = 1").groupBy("owner").agg(F.count("*").alias("own")))
+    able = tables.write(some.withColumn("owner", F.xxhash64("node")).join(own, "owner", "left").filter(
+        F.col("size") - F.coalesce("own", F.lit(0)) >= SIMILARITY * F.col("size")).select("node", "owner"))
+    shared = large.join(able.withColumnRenamed("node", "a"), "a").select("bucket", "owner")
+    crowds = connected_components(shared, tables).select(F.col("node").alias("owner"),
+                                                         F.col("label").alias("crowd"))
+    rest = waiting.select(F.col("a").alias("node"), F.lit(True).alias("waits")).distinct()
+    members = tables.write(
+        able.join(crowds, "owner").join(sets, "node").join(rest, "node", "left")
+        .join(labels, "node", "left").select(
+            "crowd", "node", "shingles", F.coalesce("waits", F.lit(False)).alias("waits"),
+            F.coalesce("label", "node").alias("label")))
+    tiles = members.groupBy("crowd").agg(
+        F.ceil(F.sum(F.size("shingles")) / TILE_SHINGLES).cast("int").alias("tiles"),
+        F.max("waits").alias("any")).filter("any")
+    own_tile = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
+    dealt = (members.join(tiles, "crowd").withColumn("tile", own_tile).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .groupBy("crowd", F.least("tile", "other"), F.greatest("tile", "other"))
+        .agg(F.collect_list(F.struct("node", "shingles", "waits", "label")).alias("members")))
+    links = tables.write(dealt.select("members").mapInPandas(_tile_links, "a binary, b binary"))
+    tables.drop(large, sets, able, members)
+    return links
+
+
+def _group_labels(nodes: DataFrame, docs: DataFrame, tables: StepTables) -> DataFrame:
     """(node, label) for every node that is similar to another; equal labels are a group."""
     members = nodes.select("node", F.posexplode("bands").alias("band", "minima")).select(
         "node", F.xxhash64("band", "minima").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
-    shared = cut_lineage(members.join(sizes, "bucket"))
-    facts = nodes.select("node", F.col("n_shingles").alias("size"),
-                         F.col("n_shingles").alias("common"), "bits")
+    shared = tables.write(members.join(sizes, "bucket"))
+    facts = nodes.select("node", F.col("n_shingles").alias("size"), "bits")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.join(facts, "node").select("bucket", F.col("node").alias(name), *(
-            F.col(c).alias(f"{name}_{c}") for c in ("size", "common", "bits")))
+            F.col(c).alias(f"{name}_{c}") for c in ("size", "bits")))
 
     small = shared.filter(F.col("members") <= SMALL_BUCKET)
     pairs = (side(small, "a").join(side(small, "b"), "bucket")
              .filter((F.col("a") < F.col("b")) & _alike("a", "b")).select("a", "b"))
     large = shared.filter(F.col("members") > SMALL_BUCKET)
     meets = large.groupBy("node").agg(F.sum("members").alias("meets"))
-    large = cut_lineage(side(large, "a").join(meets.withColumnRenamed("node", "a"), "a"))
-
-    def top(waiting: DataFrame, n: int) -> DataFrame:
-        order = Window.partitionBy("bucket").orderBy(F.desc("meets"), "a")
-        return written(waiting.withColumn("place", F.row_number().over(order)).filter(
-            F.col("place") <= n).select("bucket", F.col("a").alias("node")))
-
-    def with_hubs(members: DataFrame, hubs: DataFrame) -> DataFrame:
-        chosen = members.join(hubs.withColumnRenamed("node", "a"), ["bucket", "a"]).select(
-            "bucket", *(F.col(f"a{c}").alias(f"b{c}") for c in ("", "_size", "_common", "_bits")))
-        return members.join(chosen, "bucket").filter(
-            (F.col("a") != F.col("b")) & _alike("a", "b"))
-
-    def unsettled(waiting: DataFrame, hubs: DataFrame) -> DataFrame:
-        """Members in the first hub's group are settled; the others still have to be hubs."""
-        settled = firsts.join(labels, "node").select("bucket", "label")
-        return written(
-            waiting.join(hubs.withColumnRenamed("node", "a"), ["bucket", "a"], "left_anti")
-            .join(labels.withColumnRenamed("node", "a"), "a", "left")
-            .join(settled, ["bucket", "label"], "left_anti").select("bucket", "a", "meets"))
-
+    large = tables.write(side(large, "a").join(meets.withColumnRenamed("node", "a"), "a"))
+    first = F.struct(-F.col("meets"), F.col("a"), F.col("a_size"), F.col("a_bits"))
+    hubs = tables.write(large.groupBy("bucket").agg(F.min(first).alias("hub")).select(
+        "bucket", *(F.col(f"hub.a{c}").alias(f"b{c}") for c in ("", "_size", "_bits"))))
+    with_hub = large.join(hubs, "bucket").filter((F.col("a") != F.col("b")) & _alike("a", "b"))
     either = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    firsts = top(large, 1)
-    links = _confirmed(pairs.union(with_hubs(large, firsts).select(*either)), nodes, docs)
-    labels, n_hubs = smallest_labels(links), 32
-    waiting = unsettled(large, firsts)
-    if waiting.isEmpty():
-        return labels
-
-    large = large.join(waiting.select("bucket").distinct(), "bucket", "left_semi")
-    own = _own_shingles(large.select(F.col("a").alias("node")).distinct(), nodes, docs)
-    large = cut_lineage(
-        large.withColumn("owner", F.xxhash64("a")).join(own, "owner", "left")
-        .withColumn("a_common", F.col("a_size") - F.coalesce("own", F.lit(0))).drop("owner", "own")
-        .filter(F.col("a_common") >= SIMILARITY * F.col("a_size")))
-    waiting = written(waiting.join(large.select("bucket", "a"), ["bucket", "a"], "left_semi"))
-    while not waiting.isEmpty():
-        hubs = top(waiting, n_hubs)
-        near = (with_hubs(large, hubs).select("a", "b").distinct()
-                .join(labels.toDF("a", "a_label"), "a", "left")
-                .join(labels.toDF("b", "b_label"), "b", "left")
-                .filter(~F.coalesce(F.col("a_label") == F.col("b_label"), F.lit(False))))
-        found = _confirmed(near.select(*either), nodes, docs)
-        if not found.isEmpty():
-            links = written(links.union(found))
-            labels = smallest_labels(links)
-        n_hubs *= 32
-        waiting = unsettled(waiting, hubs)
+    links = _confirmed(pairs.union(with_hub.select(*either)), nodes, docs, tables)
+    labels = connected_components(links, tables)
+
+    settled = hubs.select("bucket", F.col("b").alias("node")).join(labels, "node").select("bucket", "label")
+    waiting = tables.write(
+        large.join(hubs.select("bucket", F.col("b").alias("a")), ["bucket", "a"], "left_anti")
+        .join(labels.withColumnRenamed("node", "a"), "a", "left")
+        .join(settled, ["bucket", "label"], "left_anti").select("bucket", "a"))
+    if not waiting.isEmpty():
+        found = _links_of_the_rest(large, waiting, labels, nodes, docs, tables)
+        labels = connected_components(links.union(found), tables)
+    tables.drop(shared, large, hubs, links, waiting)
     return labels
 
 
@@ -301,7 +316,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
         F.min(first).alias("first"), F.first("n_shingles").alias("n_shingles"),
         F.first("bands").alias("bands"), F.first("bits").alias("bits"))
         .select("node", "first", "first.row_key", "first.row_check", "n_shingles", "bands", "bits"))
-    labels = _group_labels(nodes, docs)
+    labels = _group_labels(nodes, docs, StepTables(docs.sparkSession))
     named = nodes.select("node", "first").join(labels, "node", "left").withColumn(
         "label", F.coalesce("label", "node"))
     heads = named.groupBy("label").agg(F.min("first").alias("head"))
