@@ -37,3 +37,15 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     return (tagged.join(F.broadcast(offsets), "_pid")
             .withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_base") + 1).cast("long"))
             .drop("_pid", "_mid", "_base", "_off"))
+
+
+def with_group_position(df: DataFrame, group: str, order: list[Column], name: str) -> DataFrame:
+    """Add each row's 0-based place among the rows with the same ``group``.
+
+    A group with a large share of all rows is still numbered in many tasks; only its first
+    position is looked up per group.
+    """
+    placed = with_global_position(df, [F.col(group), *order], "_place")
+    first = placed.groupBy(group).agg(F.min("_place").alias("_first"))
+    return placed.join(first, group).withColumn(name, F.col("_place") - F.col("_first")).drop(
+        "_place", "_first")

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from ..functions.common import cut_lineage, scratch_path, ts_lit
 from ..ml import models as mdl
-from ..ml import splits, training
+from ..ml import no_shows, splits, training
 
 from ..operators import changes as chg
+from ..operators import cover, donors, outcomes, repair
 from ..operators import features as feat
 from ..operators import listings as lst
 from ..operators import notifications as ntf
@@ -35,6 +36,15 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
+def _published(spark: SparkSession, df: DataFrame, folder: str | None, name: str) -> DataFrame:
+    """``df`` written to ``folder/name`` and read back; as it is without a folder."""
+    if folder is None:
+        return df
+    path = f"{folder.rstrip('/')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- features
 
 def warehouse_kid_features(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
@@ -626,3 +636,66 @@ def tutor_continuity(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 def chapter_funding_need(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return rep.chapter_funding_need(t.chapters, t.kids, t.wishlist_items, t.fund_drives)
+
+
+# ---------------------------------------------------------------- cover and outcomes
+
+def backup_assignment_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                          out_dir: str | None = None) -> DataFrame:
+    """Proposed backups for next Sunday; the coordinators' alerts are queued in ``outbox``.
+
+    ``out_dir`` gets ``proposals`` and ``outbox``; by default a new folder under the session's
+    checkpoint folder, if it has one.
+    """
+    t = _t(spark, data_dir)
+    plan = cover.backup_assignments(t.session_events, t.session_rsvps, t.users, t.kids,
+                                    t.volunteer_kid_assignments, as_of)
+    folder = out_dir or scratch_path(spark, "backups")
+    proposals = _published(spark, plan.proposals, folder, "proposals")
+    _published(spark, cover.backup_alerts(proposals, plan.sessions, t.users), folder, "outbox")
+    return proposals
+
+
+def volunteer_no_show_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return no_shows.no_show_forecast(t.session_events, t.session_rsvps, t.users, as_of)
+
+
+def donor_impact_statements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per real donor; ``members`` in ``out_dir`` says whose each donation is.
+
+    The default folder is a new one under the session's checkpoint folder, if it has one.
+    """
+    t = _t(spark, data_dir)
+    members = _published(spark, donors.donor_members(t.donations),
+                         out_dir or scratch_path(spark, "donors"), "members")
+    return donors.donor_statements(t.donations, t.wishlist_items, members)
+
+
+def log_history_repair(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                       out_dir: str | None = None) -> DataFrame:
+    """The repaired log table; ``out_dir`` gets ``repaired``, ``quarantined`` and ``merged``.
+
+    The default folder is a new one under the session's checkpoint folder, if it has one.
+    """
+    t = _t(spark, data_dir)
+    result = repair.repair_logs(t.session_logs, t.session_events, t.kids, as_of)
+    folder = out_dir or scratch_path(spark, "repair")
+    _published(spark, result.quarantined, folder, "quarantined")
+    _published(spark, result.merged, folder, "merged")
+    return _published(spark, result.repaired, folder, "repaired")
+
+
+def risk_outcome_backtest(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return outcomes.risk_outcomes(t.ml_predictions, t.session_logs, t.session_events, as_of)
+
+
+def progress_forecast_backtest(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return outcomes.forecast_outcomes(t.ml_predictions, t.session_logs, t.session_events, as_of)
+
+
+def level_stagnation(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, weeks: int = 12) -> DataFrame:
+    t = _t(spark, data_dir)
+    return outcomes.level_stagnation(t.kids, t.session_logs, t.session_events, as_of, weeks)
