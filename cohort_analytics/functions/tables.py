@@ -8,6 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from .common import scratch_path
 
 
+def storage(spark: SparkSession, path: str):
+    """The file system a path lies in, as the session sees it, and the path there."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
 class StepTables:
     """Tables that one job writes, reads again and drops when it no longer needs them.
 
@@ -41,6 +47,5 @@ class StepTables:
             if path is None:
                 table.unpersist()
                 continue
-            jvm = self._spark._jvm
-            target = jvm.org.apache.hadoop.fs.Path(path)
-            target.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(target, True)
+            files, target = storage(self._spark, path)
+            files.delete(target, True)

@@ -8,6 +8,7 @@ executor does not send the whole chain back to the raw logs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.common import cut_lineage, ts_lit
 from ..functions.levels import ENGLISH_LEVELS, MATH_LEVELS, level_name
+from ..functions.tables import storage
 from ..operators import rules
 from ..operators.features import MODEL_INPUTS
 from . import models as M
@@ -208,43 +210,61 @@ class ScoringResult:
     summary: DataFrame
 
 
+def covered_features(ml_feats: DataFrame, kids: DataFrame, chapters: DataFrame, logs: DataFrame,
+                     as_of) -> DataFrame:
+    """The features of kids in active chapters that have a log by ``as_of``."""
+    active = chapters.filter(F.coalesce(F.col("is_active"), F.lit(False))).select(
+        F.col("id").alias("chapter_id"))
+    with_logs = (logs.filter(F.col("logged_at").isNotNull() & (F.col("logged_at") <= ts_lit(as_of)))
+                 .select("kid_id").distinct()
+                 .join(kids.select(F.col("id").alias("kid_id"), "chapter_id"), "kid_id")
+                 .select("chapter_id").distinct())
+    return ml_feats.join(active.join(with_logs, "chapter_id", "left_semi"), "chapter_id", "left_semi")
+
+
+def load_or_fit(spark, fit_on: Callable[[], DataFrame], model_dir: str | None, retrain: bool,
+                seed: int) -> tuple[ProgressModels | None, M.RiskModel | None]:
+    """The saved models, or new ones where none are saved or ``retrain`` asks for them.
+
+    ``fit_on`` gives the features to fit on and is called only then. A model that is there but
+    can't be read is an error, not a reason to fit again.
+    """
+    def saved(name: str) -> bool:
+        if retrain or not model_dir:
+            return False
+        files, target = storage(spark, f"{model_dir}/{name}")
+        return files.exists(target)
+
+    progress = ProgressModels.load(spark, f"{model_dir}/progress") if saved("progress") else None
+    risk = M.RiskModel.load(f"{model_dir}/risk") if saved("risk") else None
+    if progress is None or risk is None:
+        split = labelled_split(fit_on(), seed)
+        n = split.count()
+        if progress is None and n >= MIN_PROGRESS_KIDS:
+            progress = fit_progress(split)
+            if model_dir and progress is not None:
+                progress.save(spark, f"{model_dir}/progress")
+        if risk is None and n >= MIN_RISK_KIDS:
+            risk = fit_risk(split, seed).model
+            if model_dir and risk is not None:
+                risk.save(f"{model_dir}/risk")
+    return progress, risk
+
+
 def scoring_run(kids: DataFrame, chapters: DataFrame, ml_feats: DataFrame, logs: DataFrame,
                 wishlist: DataFrame, as_of, model_dir: str | None = None, retrain: bool = False,
-                seed: int = 42) -> ScoringResult:
+                seed: int = 42, fit_on: Callable[[], DataFrame] | None = None) -> ScoringResult:
     """Score active kids of active chapters that have logs; train or load the models.
 
-    Under 10 kids the progress forecast is the heuristic, under 20 the risk output
+    ``fit_on`` gives the features of all chapters when only some are scored; by default the
+    models are fitted on the scored kids. Under 10 kids the progress forecast is the heuristic, under 20 the risk output
     is the rule fallback. Returns the prediction rows to append (model_version
     2.0, stamped ``as_of``), the forecast wishlist rows and a per-chapter summary.
     """
     spark = kids.sparkSession
-    active_ch = chapters.filter(F.coalesce(F.col("is_active"), F.lit(False))).select(
-        F.col("id").alias("chapter_id"))
-    with_logs = (logs.filter(F.col("logged_at").isNotNull() & (F.col("logged_at") <= ts_lit(as_of)))
-                 .select("kid_id").distinct()
-                 .join(kids.select(F.col("id").alias("kid_id"), "chapter_id"), "kid_id")
-                 .select("chapter_id").distinct())
-    covered = active_ch.join(with_logs, "chapter_id", "left_semi")
-    feats = ml_feats.join(covered, "chapter_id", "left_semi")
+    feats = covered_features(ml_feats, kids, chapters, logs, as_of)
     split = labelled_split(feats, seed)
-    n = split.count()
-
-    pm = risk_model = None
-    if model_dir and not retrain:
-        try:
-            pm = ProgressModels.load(spark, f"{model_dir}/progress")
-            risk_model = M.RiskModel.load(f"{model_dir}/risk")
-        except Exception:
-            pm = risk_model = None
-    if pm is None and n >= MIN_PROGRESS_KIDS:
-        pm = fit_progress(split)
-        if model_dir and pm is not None:
-            pm.save(spark, f"{model_dir}/progress")
-    if risk_model is None and n >= MIN_RISK_KIDS:
-        risk_model = fit_risk(split, seed).model
-        if model_dir and risk_model is not None:
-            risk_model.save(f"{model_dir}/risk")
-
+    pm, risk_model = load_or_fit(spark, fit_on or (lambda: feats), model_dir, retrain, seed)
     progress = predict_progress(split, pm) if pm is not None else rules.heuristic_progress(split)
     risk = (predict_risk(split, risk_model) if risk_model is not None
             else rules.rule_risk_predictions(split))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.common import (cut_lineage, days_between, is_true, round_half_even, seconds_between,
+from ..functions.common import (days_between, is_true, round_half_even, seconds_between,
                                 ts_lit, monday_of, as_of_date)
 from ..functions.levels import ENGLISH_LEVELS, MATH_LEVELS, level_ordinal, rating_num
 from ..functions.ranking import with_global_position
@@ -151,8 +151,10 @@ def ml_features(kids: DataFrame, logs: DataFrame, rsvps: DataFrame, assignments:
     if chapter_id is not None:
         kids = kids.filter(F.col("chapter_id") == F.lit(chapter_id))
         logs = logs.join(kids.select(F.col("id").alias("kid_id")), "kid_id", "left_semi")
-    # several per-kid passes read the de-duplicated logs: materialise them once
-    kl = cut_lineage(logs_until(logs, as_of).withColumn("_r", rating_num("rating", unknown=None)))
+    # several per-kid passes read the de-duplicated logs: this materialises them once
+    kl = with_global_position(
+        logs_until(logs, as_of).withColumn("_r", rating_num("rating", unknown=None)),
+        [F.col("kid_id"), F.col("logged_at"), F.col("id")], "_at")
     recent = recent_flag(as_of)
     eng = F.col("subject") == "english"
     mth = F.col("subject") == "math"
@@ -162,8 +164,9 @@ def ml_features(kids: DataFrame, logs: DataFrame, rsvps: DataFrame, assignments:
     agg = kl.groupBy("kid_id").agg(
         F.max(recent.cast("int")).alias("_any_recent"),
         F.avg(F.when(recent, F.col("_r"))).alias("_avg"),
-        # newest log that breaks a struggling run (rating not exactly 1)
-        F.max(F.when(~F.col("_r").eqNullSafe(F.lit(1)), o)).alias("_brk"),
+        # trailing struggling run: from the newest log whose rating is not exactly 1 to the last
+        (F.max("_at") - F.coalesce(F.max(F.when(~F.col("_r").eqNullSafe(F.lit(1)), F.col("_at"))),
+                                   F.min("_at") - 1)).alias("_streak"),
         F.count_if(eng).alias("_ne"),
         F.min_by(F.when(eng, ord_e), F.when(eng, o)).alias("_fe"),
         F.max_by(F.when(eng, ord_e), F.when(eng, o)).alias("_le"),
@@ -178,13 +181,6 @@ def ml_features(kids: DataFrame, logs: DataFrame, rsvps: DataFrame, assignments:
     ).withColumn("_de", days_between(F.col("_lte"), F.col("_fte"))
                  ).withColumn("_dm", days_between(F.col("_ltm"), F.col("_ftm")))
 
-    # trailing struggling run: logs after the newest run-breaking log
-    streak = (kl.select("kid_id", o.alias("_o"))
-              .join(agg.select("kid_id", "_brk"), "kid_id")
-              .groupBy("kid_id")
-              .agg(F.count_if(F.col("_brk").isNull() | (F.col("_o") > F.col("_brk")))
-                   .alias("_streak")))
-
     # least-squares slope of recent ratings on their positions in log order; a shift of
     # all positions leaves it as it is, so global positions serve every kid
     rated = kl.filter(recent & F.col("_r").isNotNull()).select("kid_id", "logged_at", "id", "_r")
@@ -208,7 +204,7 @@ def ml_features(kids: DataFrame, logs: DataFrame, rsvps: DataFrame, assignments:
         F.col("id").alias("kid_id"), "chapter_id", "english_level", "math_level")
     slope = F.when(F.col("_tn") >= 3, F.col("_slope"))
     vel = (_velocity("_ne", "_fe", "_le", "_de") + _velocity("_nm", "_fm", "_lm", "_dm")) / 2
-    out = (k.join(agg, "kid_id", "left").join(streak, "kid_id", "left")
+    out = (k.join(agg, "kid_id", "left")
            .join(trend, "kid_id", "left").join(stuck, "kid_id", "left")
            .join(first_assignment, "kid_id", "left"))
     return out.select(

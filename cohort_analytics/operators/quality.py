@@ -115,22 +115,27 @@ def foreign_key_checks(tables: dict[str, DataFrame]) -> list[DataFrame]:
     return out
 
 
-def single_pass_checks(df: DataFrame, table: str) -> DataFrame:
-    """Not-null, accepted-values and max-length checks of one table in one pass."""
+def row_rules(table: str) -> list[tuple[str, str, Column]]:
+    """(column, check, failing predicate) of the checks that look at one row at a time."""
     rules = [(c, "not_null", F.col(c).isNull()) for c in REQUIRED.get(table, [])]
     rules += [(c, "accepted_values", F.col(c).isNotNull() & ~F.col(c).isin(*vals))
               for (t, c), vals in ACCEPTED.items() if t == table]
     rules += [(c, "max_length", F.length(F.col(c)) > n)
               for (t, c), n in MAX_LENGTH.items() if t == table]
-    return _rows(table, rules, df)
+    return rules
+
+
+def single_pass_checks(df: DataFrame, table: str) -> DataFrame:
+    """Not-null, accepted-values and max-length checks of one table in one pass."""
+    return _rows(table, row_rules(table), df)
 
 
 def check_constraints(tables: dict[str, DataFrame], failing_rows_dir: str | None = None
                       ) -> DataFrame:
     """Every declared-constraint violation across the domain tables, failures > 0 only.
 
-    With ``failing_rows_dir`` the offending rows of each failing foreign-key and
-    uniqueness check are also written there, one Parquet folder per check.
+    With ``failing_rows_dir`` the offending rows are also written there, one Parquet folder
+    per table, with the ``column`` and ``check`` each row fails (a row can fail several).
     """
     parts = []
     for t, df in tables.items():
@@ -149,18 +154,27 @@ def check_constraints(tables: dict[str, DataFrame], failing_rows_dir: str | None
 
 
 def write_failing_rows(tables: dict[str, DataFrame], out_dir: str) -> None:
-    """Write the rows behind each reference and uniqueness check to ``out_dir``."""
-    for (t, c), ref in FOREIGN_KEYS.items():
-        if t in tables and ref in tables:
-            bad = (tables[t].filter(F.col(c).isNotNull())
-                   .join(tables[ref].select(F.col("id").alias(c)), c, "left_anti"))
-            bad.write.mode("overwrite").parquet(f"{out_dir}/{t}.{c}.foreign_key")
-    for t, cols in UNIQUE.items():
-        if t in tables:
-            for c in cols:
-                dup = tables[t].filter(F.col(c).isNotNull()).groupBy(c).count().filter("count > 1")
-                (tables[t].join(dup.select(c), c, "left_semi").write.mode("overwrite")
-                 .parquet(f"{out_dir}/{t}.{c}.unique"))
+    """Write the rows behind every check, one folder per table."""
+    for t, df in tables.items():
+        if t not in REQUIRED:
+            continue
+        fails = F.filter(F.array(*(F.when(pred, F.struct(F.lit(c).alias("column"), F.lit(k).alias("check")))
+                                   for c, k, pred in row_rules(t))), lambda x: x.isNotNull())
+        bad = df.withColumn("_fails", F.explode(fails)).select("_fails.*", *df.columns)
+        parts = [bad]
+        for c in UNIQUE.get(t, []):
+            dup = df.filter(F.col(c).isNotNull()).groupBy(c).agg(F.count("*").alias("n")).filter("n > 1")
+            parts.append(df.join(dup.select(c), c, "left_semi").select(
+                F.lit(c).alias("column"), F.lit("unique").alias("check"), *df.columns))
+        for (owner, c), ref in FOREIGN_KEYS.items():
+            if owner == t and ref in tables:
+                parts.append(df.filter(F.col(c).isNotNull()).join(
+                    tables[ref].select(F.col("id").alias(c)), c, "left_anti").select(
+                    F.lit(c).alias("column"), F.lit("foreign_key").alias("check"), *df.columns))
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        rows.write.mode("overwrite").parquet(f"{out_dir}/{t}")
 
 
 def warehouse_schema_tests(logs: DataFrame, kids: DataFrame, features: DataFrame,

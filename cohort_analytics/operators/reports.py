@@ -329,6 +329,19 @@ def funding_gap(drives: DataFrame, as_of) -> DataFrame:
 
 # ---------------------------------------------------------------- compliance and KPIs
 
+def monthly_checks(assessments: DataFrame) -> DataFrame:
+    """One check per kid, category and month: the latest one with a result, by date and id.
+
+    Category names differ in case and spaces around them only; they are written alike.
+    """
+    name = F.lower(F.trim("category"))
+    return (assessments.filter(F.col("passed").isNotNull())
+            .groupBy("kid_id", F.trunc("assessed_on", "month").alias("month"),
+                     F.concat(F.upper(F.substring(name, 1, 1)), F.substring(name, 2, 1000)).alias("category"))
+            .agg(F.max(F.struct("assessed_on", "id", "passed")).alias("last"))
+            .select("kid_id", "last.assessed_on", "category", "last.passed"))
+
+
 def compliance_scores(assessments: DataFrame) -> DataFrame:
     """Monthly hygiene pass rate per category (0-100) with a band, and an overall
     row per month (category 'overall') as the unweighted mean of the categories.
@@ -1046,3 +1059,15 @@ select c.id as chapter_id, coalesce(need.n, 0)::bigint as open_items,
 from chapters c left join need on need.chapter_id = c.id left join gap on gap.chapter_id = c.id
 where c.is_active
 """
+
+# Reference SQL for hygiene scores (DuckDB, tables as views).
+COMPLIANCE_SCORES_SQL = """
+with c as (select date_trunc('month', assessed_on)::date as month, kid_id,
+    upper(trim(category)[1]) || lower(trim(category)[2:]) as category, passed from assessments
+  where passed is not null qualify row_number() over (partition by kid_id, date_trunc('month', assessed_on),
+    lower(trim(category)) order by assessed_on desc, id desc) = 1),
+p as (select month, category, 100.0::double * avg(passed::int) as score from c group by all),
+a as (select * from p union all select month, 'overall', avg(score) from p group by month)
+select month, category, score, case when score >= 80 then 'good' when score >= 70 then 'watch' else 'low' end as band
+from a
+"""

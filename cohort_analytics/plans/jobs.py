@@ -8,11 +8,13 @@ re-run on the same data and ``as_of`` returns the same rows.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.common import cut_lineage, scratch_path, ts_lit
+from ..functions.common import checkpoint_root, cut_lineage, scratch_path, ts_lit
 from ..ml import models as mdl
 from ..ml import no_shows, splits, training
 
@@ -570,35 +572,106 @@ def prediction_label_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
         j.select(F.col("label").alias("truth"), F.col("at_risk").cast("int").alias("pred")))
 
 
-def scoring_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, retrain: bool = False,
-                model_dir: str | None = None, history_path: str | None = None,
-                items_path: str | None = None, summary_path: str | None = None,
-                chapter_id: int | None = None) -> DataFrame:
-    """The weekly scoring run; returns the prediction rows it appends.
+def _saved_models(spark: SparkSession, data_dir: str) -> str | None:
+    """The folder where the scoring jobs of one data folder keep their models."""
+    root = checkpoint_root(spark)
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return None if root is None else f"{root.rstrip('/')}/models/{name}"
 
-    With ``history_path`` / ``items_path`` the predictions and forecast wishlist
-    items are appended there; ids continue after those of earlier runs, and items still
-    open are not forecast again. ``summary_path`` gets kids processed, kids flagged and
-    items added per chapter. ``chapter_id`` scores one chapter, as after a submission.
-    """
+
+def _score(spark: SparkSession, data_dir: str, as_of, retrain: bool, model_dir: str | None,
+           history_path: str | None, items_path: str | None, chapter_id: int | None
+           ) -> training.ScoringResult:
+    """Score the kids in scope and append predictions and forecast items where paths are given."""
     t = _t(spark, data_dir)
     items = _with_appended(spark, t.wishlist_items, items_path, "wishlist_items")
     history = _with_appended(spark, t.ml_predictions, history_path, "ml_predictions")
     kids = t.kids if chapter_id is None else t.kids.filter(F.col("chapter_id") == chapter_id)
-    feats = ml_kid_features(spark, data_dir, as_of, chapter_id)
-    res = training.scoring_run(kids, t.chapters, feats, t.session_logs, items, as_of,
-                               _model_dir(spark, model_dir), retrain)
-    new_items = cut_lineage(res.items) if items_path else res.items
-    if summary_path:
-        res.summary.write.mode("overwrite").parquet(summary_path)
+    res = training.scoring_run(
+        kids, t.chapters, ml_kid_features(spark, data_dir, as_of, chapter_id), t.session_logs, items,
+        as_of, model_dir or _saved_models(spark, data_dir), retrain,
+        fit_on=None if chapter_id is None else lambda: training.covered_features(
+            ml_kid_features(spark, data_dir, as_of), t.kids, t.chapters, t.session_logs, as_of))
+    if items_path:  # everything is computed before the sinks it reads change
+        res.items = cut_lineage(res.items)
+    if history_path:
+        res.predictions = cut_lineage(res.predictions)
+    res.summary = cut_lineage(res.summary)
     if history_path:
         rows = sinks.as_table_rows(res.predictions, TABLE_SCHEMAS["ml_predictions"]).drop("id")
         sinks.with_new_ids(rows, history, ["kid_id"]).write.mode("append").parquet(history_path)
     if items_path:
-        append_wishlist_items(items, new_items, as_of).write.mode("append").parquet(items_path)
+        append_wishlist_items(items, res.items, as_of).write.mode("append").parquet(items_path)
+    return res
+
+
+def scoring_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, retrain: bool = False,
+                model_dir: str | None = None, history_path: str | None = None,
+                items_path: str | None = None, summary_path: str | None = None,
+                chapter_id: int | None = None) -> DataFrame:
+    """The weekly scoring run; returns the prediction rows it appends.
+
+    Models are loaded from ``model_dir``; they are fitted on all active chapters and saved
+    there if none are saved or ``retrain`` asks for it. The default folder belongs to the data
+    folder, so later runs find them. With ``history_path`` / ``items_path`` the predictions and
+    forecast wishlist items are appended there; ids continue after those of earlier runs, and
+    items still open are not forecast again. ``summary_path`` gets kids processed, kids flagged
+    and items added per chapter. ``chapter_id`` scores one chapter, as after a submission.
+    """
+    res = _score(spark, data_dir, as_of, retrain, model_dir, history_path, items_path, chapter_id)
+    if summary_path:
+        res.summary.write.mode("overwrite").parquet(summary_path)
     return res.predictions
 
 
+def chapter_scoring_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                        chapter_id: int | None = None, retrain: bool = False,
+                        model_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Score one chapter (or all) on demand; returns what was done per chapter.
+
+    Works like ``scoring_run``. ``out_dir`` gets ``history``, ``items`` and ``summary``; by
+    default a new folder under the session's checkpoint folder, if it has one.
+    """
+    folder = out_dir or scratch_path(spark, "scoring")
+    paths = [f"{folder}/{name}" if folder else None for name in ("history", "items")]
+    res = _score(spark, data_dir, as_of, retrain, model_dir, *paths, chapter_id)
+    return _published(spark, res.summary.select(
+        "chapter_id", "kids_processed", F.col("kids_flagged").alias("at_risk_flagged"),
+        F.col("items_added").cast("bigint").alias("wishlist_items_added")), folder, "summary")
+
+
+# ---------------------------------------------------------------- change sets
+
+def _apply_changes(spark: SparkSession, result: tuple[DataFrame, DataFrame], out_dir: str | None
+                   ) -> DataFrame:
+    """The changed table; refused changes are written to ``rejected`` in ``out_dir``."""
+    changed, rejected = result
+    _published(spark, rejected, out_dir or scratch_path(spark, "changes"), "rejected")
+    return changed
+
+
+def apply_kid_patches(spark: SparkSession, kids: DataFrame, patches: DataFrame,
+                      out_dir: str | None = None) -> DataFrame:
+    """Kids after partial edits; edits of unknown or inactive kids go to ``rejected``.
+
+    Like the next two jobs it writes to ``out_dir``, by default a new folder under the
+    session's checkpoint folder, if it has one.
+    """
+    return _apply_changes(spark, chg.patch_kids(kids, patches), out_dir)
+
+
+def apply_rsvp_answers(spark: SparkSession, rsvps: DataFrame, answers: DataFrame,
+                       out_dir: str | None = None) -> DataFrame:
+    """RSVPs after volunteers' answers; answers to no stored RSVP go to ``rejected``."""
+    return _apply_changes(spark, chg.apply_rsvp_responses(rsvps, answers), out_dir)
+
+
+def apply_item_deletions(spark: SparkSession, items: DataFrame, ids: DataFrame,
+                         out_dir: str | None = None) -> DataFrame:
+    """The wishlist without the listed items; unknown ids go to ``rejected``."""
+    return _apply_changes(spark, chg.delete_wishlist_items(items, ids), out_dir)
+
+
 def kid_level_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.kid_level_ordinals(_t(spark, data_dir).kids)
 
@@ -656,6 +729,12 @@ def backup_assignment_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     return proposals
 
 
+def compliance_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly hygiene scores from the folder's ``assessments``."""
+    checks = spark.read.parquet(f"{data_dir.rstrip('/')}/assessments.parquet")
+    return rep.compliance_scores(rep.monthly_checks(checks))
+
+
 def volunteer_no_show_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _t(spark, data_dir)
     return no_shows.no_show_forecast(t.session_events, t.session_rsvps, t.users, as_of)

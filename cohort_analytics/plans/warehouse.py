@@ -11,58 +11,47 @@ logs × 5 and kids × Sundays, not logs × Sundays.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.common import RECENT_DAYS, is_true
+from ..functions.common import RECENT_DAYS, is_true, scratch_path
 from ..functions.levels import rating_num
 from ..operators import features as feat
 from ..operators import quality, rules, staging
-from ..operators.features import SECONDS_PER_MONTH
-from ..sources.sinks import materialize
+from ..sources.sinks import Publication, materialize
 from ..sources.tables import Tables
 from .jobs import DEFAULT_AS_OF
 
 
-@dataclass
-class WarehouseBuild:
-    features: DataFrame
-    at_risk_mart: DataFrame
-    resource_demand_mart: DataFrame
-    tests: DataFrame
-
-
-def build_warehouse(tables: Tables, as_of) -> WarehouseBuild:
-    kids, logs = tables.kids, tables.session_logs
-    wf = feat.warehouse_features(kids, logs, tables.session_rsvps,
-                                 tables.volunteer_kid_assignments, as_of)
-    mart = rules.at_risk_mart(wf)
-    demand = rules.resource_demand_mart(wf, as_of)
-    tests = quality.warehouse_schema_tests(logs, kids, wf, mart)
-    return WarehouseBuild(wf, mart, demand, tests)
-
-
 def warehouse_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-                      out_dir: str | None = None, database: str | None = None) -> DataFrame:
+                      out_dir: str | None = None) -> DataFrame:
     """Stage, build features and marts, test them; returns the at-risk mart.
 
-    Staged kids, logs and RSVPs are published as views. With ``out_dir`` (Parquet)
-    or ``database`` (catalog) the feature table and both marts are replaced and the
-    schema-test results written beside them.
+    Staged kids, logs and RSVPs are published as views. ``kid_features``, ``at_risk_mart``,
+    ``resource_demand_mart`` and ``schema_test_results`` go to ``out_dir`` and replace their
+    last versions together when all are written; read them with ``sinks.read_published``. The
+    features are computed once and read back for everything built from them. The default
+    folder is a new one under the session's checkpoint folder; without one nothing is written.
     """
     t = Tables(spark, data_dir)
     materialize(staging.stage_kids(t.kids), "stg_kids", "view")
     materialize(staging.stage_logs(t.session_logs), "stg_session_logs", "view")
     materialize(staging.stage_rsvps(t.session_rsvps), "stg_rsvps", "view")
-    b = build_warehouse(t, as_of)
-    if out_dir or database:
-        for name, df in (("kid_features", b.features), ("at_risk_mart", b.at_risk_mart),
-                         ("resource_demand_mart", b.resource_demand_mart),
-                         ("schema_test_results", b.tests)):
-            materialize(df, name, "table", out_dir, database)
-    return b.at_risk_mart
+    root = out_dir or scratch_path(spark, "warehouse")
+    build = Publication(spark, root) if root else None
+
+    def table(name: str, df: DataFrame) -> DataFrame:
+        return build.write(name, df) if build else df
+
+    kid_features = table("kid_features", feat.warehouse_features(
+        t.kids, t.session_logs, t.session_rsvps, t.volunteer_kid_assignments, as_of))
+    mart = table("at_risk_mart", rules.at_risk_mart(kid_features))
+    if build:
+        table("resource_demand_mart", rules.resource_demand_mart(kid_features, as_of))
+        table("schema_test_results", quality.warehouse_schema_tests(
+            t.session_logs, t.kids, kid_features, mart))
+        build.publish()
+    return mart
 
 
 # ---------------------------------------------------------------- backfill
@@ -105,10 +94,7 @@ def risk_mart_backfill(spark: SparkSession, data_dir: str, start="2024-09-01",
         F.count_if(F.col("rating") == "struggling").alias("_struggles"),
         F.max("logged_at").alias("_last_recent"))
 
-    # all-history measures: per (kid, bucket) partials, carried forward over Sundays
-    part = logs.groupBy("kid_id", "_bucket").agg(
-        F.min("logged_at").alias("_f"), F.max("logged_at").alias("_l"),
-        F.min("chapter_covered").alias("_mn"), F.max("chapter_covered").alias("_mx"))
+    # the stuck test over all history, carried forward over Sundays
     w3 = Window.partitionBy("kid_id", "_bucket").orderBy(F.col("logged_at").desc(),
                                                          F.col("id").desc())
     top3 = logs.withColumn("_r", F.row_number().over(w3)).filter(F.col("_r") <= 3)
@@ -126,25 +112,16 @@ def risk_mart_backfill(spark: SparkSession, data_dir: str, start="2024-09-01",
     first_sunday = sundays.agg(F.min("as_of_date")).scalar()
     grid = kids.select("kid_id", F.explode(F.sequence(
         first_sunday, last_sunday, F.expr("INTERVAL 7 DAYS"))).alias("as_of_date"))
-    grid = (grid.join(part.withColumnRenamed("_bucket", "as_of_date"), ["kid_id", "as_of_date"], "left")
-            .join(stuck_at.withColumnRenamed("_bucket", "as_of_date"), ["kid_id", "as_of_date"], "left"))
+    grid = grid.join(stuck_at.withColumnRenamed("_bucket", "as_of_date"), ["kid_id", "as_of_date"], "left")
     wc = (Window.partitionBy("kid_id").orderBy("as_of_date")
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    early = logs.filter(F.col("_bucket") < first_sunday).groupBy("kid_id").agg(
-        F.min("logged_at").alias("_ef"), F.max("logged_at").alias("_el"),
-        F.min("chapter_covered").alias("_emn"), F.max("chapter_covered").alias("_emx"))
     early_stuck = stuck_at.filter(F.col("_bucket") < first_sunday).groupBy("kid_id").agg(
         F.max_by("_stuck_b", "_bucket").alias("_es"))
-    grid = grid.join(early, "kid_id", "left").join(early_stuck, "kid_id", "left")
+    grid = grid.join(early_stuck, "kid_id", "left")
     cum = grid.select(
         "kid_id", "as_of_date",
-        F.least(F.min("_f").over(wc), F.col("_ef")).alias("_first"),
-        F.greatest(F.max("_l").over(wc), F.col("_el")).alias("_last"),
-        F.least(F.min("_mn").over(wc), F.col("_emn")).alias("_min_cc"),
-        F.greatest(F.max("_mx").over(wc), F.col("_emx")).alias("_max_cc"),
         F.coalesce(F.last("_stuck_b", ignorenulls=True).over(wc), F.col("_es")).alias("_stuck"))
     feats = cum.join(rec, ["kid_id", "as_of_date"], "left")
-    elapsed = (F.unix_micros("_last") - F.unix_micros("_first")) / F.lit(1e6)
     cons = (t.volunteer_kid_assignments.filter(is_true(F.col("is_active")))
             .select("kid_id", "volunteer_id")
             .join(feat.volunteer_rsvp_counts(t.session_rsvps), "volunteer_id", "left")
@@ -160,10 +137,7 @@ def risk_mart_backfill(spark: SparkSession, data_dir: str, start="2024-09-01",
         F.coalesce(F.round((F.unix_micros("_end") - F.unix_micros("_last_recent")) / F.lit(86400e6),
                            0).cast("int"), F.lit(30)).alias("days_since_last_session"),
         F.coalesce(F.try_divide(F.col("_conf").cast("double"), F.col("_tot").cast("double")),
-                   F.lit(1.0)).alias("volunteer_consistency"),
-        F.coalesce(F.when(F.col("_last") > F.col("_first"),
-                          (F.col("_max_cc") - F.col("_min_cc")) / (elapsed / SECONDS_PER_MONTH)),
-                   F.lit(0.5)).alias("chapters_per_month"))
+                   F.lit(1.0)).alias("volunteer_consistency"))
     s = rules.warehouse_risk_score(wf).cast("int")
     return wf.select("as_of_date", "kid_id", s.alias("risk_score_raw"),
                      F.when(s >= 3, "high").when(s == 2, "medium").otherwise("low").alias("risk_level"),

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohort_analytics.ml import no_shows
-from cohort_analytics.operators import cover, donors, outcomes, repair
+from cohort_analytics.operators import cover, donors, outcomes, repair, reports
 from cohort_analytics.plans import jobs
 from cohort_analytics.sources.tables import Tables
 from table_checks import AS_OF, assert_frames_match, run_sql, spark_pdf
 
 CASES = [
+    (jobs.compliance_scores, reports.COMPLIANCE_SCORES_SQL, ["month", "category"]),
     (jobs.donor_impact_statements, donors.DONOR_STATEMENTS_SQL, ["donor_key"]),
     (jobs.log_history_repair, repair.REPAIRED_LOGS_SQL, ["id"]),
     (jobs.risk_outcome_backtest, outcomes.RISK_OUTCOMES_SQL, ["model_version", "week_start"]),

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import datetime
+import pathlib
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cohort_analytics.ml import models, neighbours, training
-from cohort_analytics.operators import features, reports
-from cohort_analytics.plans import jobs
-from cohort_analytics.sources.tables import TABLE_SCHEMAS
+from cohort_analytics.operators import features, quality, reports, rules
+from cohort_analytics.plans import jobs, warehouse
+from cohort_analytics.sources import sinks
+from cohort_analytics.sources.tables import TABLE_SCHEMAS, Tables
 from cohort_analytics.streaming import streams
 from table_checks import AS_OF
 
@@ -53,9 +57,9 @@ def test_ranking_without_models(spark):
     assert training.feature_ranking(None, None, spark).count() == 0
 
 
-def test_trend_of_a_kid_with_very_many_logs(spark):
-    """200,000 made-up recent logs whose rating rises from the first half to the second."""
-    n = 200_000
+@pytest.mark.parametrize("n", [200_000, 3_000])
+def test_trend_of_a_kid_with_very_many_logs(spark, n):
+    """Made-up recent logs whose rating rises from the first half to the second."""
     table = lambda name, rows: spark.createDataFrame(rows, TABLE_SCHEMAS[name])
     start = datetime.datetime(2025, 6, 20)
     kids = table("kids", [(1, "K", 9, 1, "pre_number", "letter", None, None, None, True, None, start)])
@@ -67,7 +71,9 @@ def test_trend_of_a_kid_with_very_many_logs(spark):
         (F.lit(start).cast("timestamp") + F.make_interval(secs=F.col("id"))).alias("logged_at"))
     out = features.ml_features(kids, logs, table("session_rsvps", []),
                                table("volunteer_kid_assignments", []), AS_OF).first()
-    assert out.avg_rating == 2.0 and out.rating_trend == 0.0 and out.consecutive_struggles == 0
+    slope = np.polyfit(np.arange(n), np.where(np.arange(n) < n // 2, 1, 3), 1)[0]
+    assert out.avg_rating == 2.0 and out.rating_trend == round(slope, 4)
+    assert (out.rating_trend > 0) == (n == 3_000) and out.consecutive_struggles == 0
 
 
 def test_oversampling_keeps_every_row_of_a_large_set(spark):
@@ -105,7 +111,97 @@ def test_neighbours_match_brute_force(spark):
 
 def test_an_older_tally_is_read_when_a_batch_is_replayed(spark, scratch_dir):
     for v in (3, 4):
-        spark.range(v).write.parquet(f"{scratch_dir}/v={v:012d}")
-    assert streams._latest_version(spark, scratch_dir).count() == 4
-    assert streams._latest_version(spark, scratch_dir, 4).count() == 3
-    assert streams._latest_version(spark, scratch_dir, 3) is None
+        rows = spark.range(v).select(F.col("id").alias("session_id"), *(
+            F.lit(v).cast("bigint").alias(c) for c in ("struggling", "okay", "nailed_it", "kids")))
+        rows.write.parquet(f"{scratch_dir}/part=1/v={v}")
+    assert streams.latest_tally(spark, scratch_dir).count() == 4
+    assert streams.latest_tally(spark, scratch_dir, 4).count() == 3
+    assert streams.latest_tally(spark, scratch_dir, 3).count() == 0
+    assert streams.latest_tally(spark, scratch_dir, 4, [2]).count() == 0
+
+
+def test_a_tally_batch_leaves_other_parts_alone(spark, scratch_dir):
+    """Made-up ratings of many sessions, then one more for a single session."""
+    paths = streams.StreamPaths(scratch_dir)
+
+    def accept(batch, rows):
+        rows = spark.createDataFrame(
+            [(i, 0, s, 1, k, "okay", "math", 1, None, None, None, False) for i, s, k in rows],
+            streams.CHANGES_SCHEMA)
+        rows.write.parquet(f"{paths.accepted}/batch={batch}")
+
+    def files():
+        return {str(p): p.stat().st_mtime_ns for p in pathlib.Path(paths.tally).rglob("part-*")}
+
+    accept("a", [(s, s, k) for s in range(200) for k in (1,)])
+    streams.run_rating_tally_stream(spark, paths)
+    before = files()
+    accept("b", [(1000, 7, 2)])
+    tally = {r.session_id: (r.okay, r.kids) for r in streams.run_rating_tally_stream(spark, paths).collect()}
+    assert tally == {s: (2, 2) if s == 7 else (1, 1) for s in range(200)}
+    after = files()
+    assert {f: after[f] for f in before} == before
+    assert len({f.split("/part=")[1].split("/")[0] for f in after.keys() - before.keys()}) == 1
+
+
+def test_a_chapter_is_scored_with_models_of_all_chapters(spark, sf001, scratch_dir, monkeypatch):
+    kids = spark.read.parquet(f"{sf001}/kids.parquet").select(F.col("id").alias("kid_id"), "chapter_id")
+    fitted = []
+    fit = training.fit_progress
+    monkeypatch.setattr(training, "fit_progress", lambda split, *a: fitted.append(
+        split.select("chapter_id").distinct().count()) or fit(split, *a))
+    chapter = jobs.scoring_run(spark, sf001, AS_OF, model_dir=f"{scratch_dir}/other").join(
+        kids, "kid_id").agg(F.min("chapter_id")).first()[0]
+    args = {"chapter_id": chapter, "model_dir": f"{scratch_dir}/models", "out_dir": f"{scratch_dir}/out"}
+    first = jobs.chapter_scoring_run(spark, sf001, AS_OF, **args).collect()
+    assert fitted[0] > 1 and fitted[1] == fitted[0]
+    history, items = (spark.read.parquet(f"{scratch_dir}/out/{n}") for n in ("history", "items"))
+    assert [tuple(r) for r in first] == [(chapter, history.count(), history.filter("at_risk").count(), items.count())]
+    assert history.join(kids, "kid_id").filter(F.col("chapter_id") != chapter).isEmpty()
+    n = items.count()
+    again = jobs.chapter_scoring_run(spark, sf001, AS_OF, **args).collect()
+    assert len(fitted) == 2 and again[0].wishlist_items_added == 0
+    assert again[0].at_risk_flagged == first[0].at_risk_flagged
+    assert spark.read.parquet(f"{scratch_dir}/out/items").count() == n
+
+
+def test_readers_see_the_last_whole_warehouse(spark, sf001, scratch_dir, monkeypatch):
+    names = ("kid_features", "at_risk_mart", "resource_demand_mart", "schema_test_results")
+    with pytest.raises(FileNotFoundError):
+        sinks.read_published(spark, scratch_dir, "at_risk_mart")
+    warehouse.warehouse_refresh(spark, sf001, AS_OF, out_dir=scratch_dir)
+    old = {n: sorted(map(str, sinks.read_published(spark, scratch_dir, n).collect())) for n in names}
+    assert len(old["schema_test_results"]) == 16 and all(old.values())
+    with monkeypatch.context() as m:  # a run that stops after two of its tables
+        m.setattr(rules, "resource_demand_mart", None)
+        with pytest.raises(TypeError):
+            warehouse.warehouse_refresh(spark, sf001, "2025-03-01 00:00:00", out_dir=scratch_dir)
+    assert old == {n: sorted(map(str, sinks.read_published(spark, scratch_dir, n).collect())) for n in names}
+    mart = warehouse.warehouse_refresh(spark, sf001, "2025-03-01 00:00:00", out_dir=scratch_dir)
+    new = sorted(map(str, sinks.read_published(spark, scratch_dir, "at_risk_mart").collect()))
+    assert new == sorted(map(str, mart.collect())) != old["at_risk_mart"]
+
+
+def test_refused_changes_and_failing_rows_are_written(spark, odd, scratch_dir):
+    t = Tables(spark, odd)
+    ids = spark.createDataFrame([(-5,), (-5,), (t.wishlist_items.first().id,)], "id long")
+    left = jobs.apply_item_deletions(spark, t.wishlist_items, ids, f"{scratch_dir}/items")
+    assert left.count() == t.wishlist_items.count() - 1
+    assert [r.id for r in spark.read.parquet(f"{scratch_dir}/items/rejected").collect()] == [-5]
+    answers = spark.createDataFrame([(-1, -1, 1, "confirmed", None)], "session_id long, volunteer_id long, "
+                                    "seq long, status string, responded_at timestamp")
+    jobs.apply_rsvp_answers(spark, t.session_rsvps, answers, f"{scratch_dir}/rsvps")
+    assert spark.read.parquet(f"{scratch_dir}/rsvps/rejected").count() == 1
+    patch = spark.createDataFrame([(-1, 1, "visual", None, None, None, None)], "kid_id long, seq long, learning_style "
+                                  "string, interests string, unlock_note string, math_level string, english_level string")
+    jobs.apply_kid_patches(spark, t.kids, patch, f"{scratch_dir}/kids")
+    assert spark.read.parquet(f"{scratch_dir}/kids/rejected").first().reason == "unknown_kid"
+    tables = {n: t[n] for n in TABLE_SCHEMAS}
+    bad = t.chapters.limit(1).withColumns(  # made-up row without a city and with too long a name
+        {"id": F.lit(-1).cast("bigint"), "city": F.lit(None).cast("string"), "name": F.repeat(F.lit("x"), F.lit(101))})
+    tables["chapters"] = t.chapters.unionByName(bad)
+    counts = {(r.table, r.column, r.check): r.failures for r in quality.check_constraints(
+        tables, f"{scratch_dir}/failing").collect()}
+    written = {(n, r.column, r.check): r["count"] for n in quality.REQUIRED for r in spark.read.parquet(
+        f"{scratch_dir}/failing/{n}").groupBy("column", "check").count().collect()}
+    assert written == counts and len({k[2] for k in counts}) == 5
