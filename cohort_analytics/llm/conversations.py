@@ -52,7 +52,7 @@ def render_conversations(conversations: DataFrame) -> DataFrame:
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"),
                     F.coalesce("text", F.lit("")).alias("text"))
     kept = maximal_conversations(conversations)
-    chats = conversations.join(kept, "conv_id").groupBy("conv_id").agg(
+    chats = conversations.select("conv_id", "turn", "role", "text").join(kept, "conv_id").groupBy("conv_id").agg(
         F.first("turns").cast("long").alias("n_turns"), F.first("n_logs").alias("n_logs"),
         F.sort_array(F.collect_set(turn)).alias("all"))
     return chats.select("conv_id", "n_turns", "n_logs", F.array_join(F.transform(

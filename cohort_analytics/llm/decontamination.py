@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_analytics.functions.common import cut_lineage
-from cohort_analytics.llm.text import (bind, lower_ascii, whole_text, window_hashes, word_hashes,
+from cohort_analytics.llm.text import (as_row, bind, lower_ascii, whole_text, window_hashes, word_hashes,
                                        words)
 
 SHINGLE_WORDS = 5
@@ -111,8 +111,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, with the columns of the input."""
     found = find_passages(docs, benchmark).select(*ROW_KEY).distinct()
-    keyed = docs.withColumns({"row_key": F.xxhash64("doc_id", "text"), "row_check": F.hash("text")})
-    return keyed.join(found, ROW_KEY, "left_anti").select(*docs.columns)
+    keyed = as_row(docs, row_key=F.xxhash64("doc_id", "text"), row_check=F.hash("text"))
+    return keyed.join(found, ROW_KEY, "left_anti").select("row.*")
 
 
 def benchmark_passages(spark, data_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from cohort_analytics.functions.common import cut_lineage
 from cohort_analytics.functions.components import connected_components
 from cohort_analytics.functions.tables import StepTables
+from cohort_analytics.llm.text import as_row
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
@@ -334,8 +335,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Rows equal in id and text count once, also those without words.
     """
     stay = find_groups(docs).filter("survives").select(*ROW_KEY).distinct()
-    return (docs.withColumns(dict(zip(ROW_KEY, _row_key(), strict=True)))
-            .join(stay, ROW_KEY).dropDuplicates(ROW_KEY).select(*docs.columns))
+    return (as_row(docs, **dict(zip(ROW_KEY, _row_key(), strict=True)))
+            .join(stay, ROW_KEY).dropDuplicates(ROW_KEY).select("row.*"))
 
 
 def document_groups(spark, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_analytics.functions.common import cut_lineage
-from cohort_analytics.llm.text import find_spans, whole_text
+from cohort_analytics.llm.text import as_row, find_spans, whole_text
 
 #: The quantifiers do not give back, so that long runs of digits or letters cost no more
 #: than their length; \\G lets a match begin right after another.
@@ -179,13 +179,14 @@ def sanitise(docs: DataFrame, **options) -> DataFrame:
     """The documents without personal data and disclosing terms; columns as in the input."""
     spans = find_personal_data(docs, **options).filter(F.size("spans") > 0).select(
         *ROW_KEY, "spans").dropDuplicates(ROW_KEY)
-    keyed = docs.withColumns({"row_key": F.xxhash64("doc_id", "text"), "row_check": F.hash("text")})
-    out = keyed.join(spans, ROW_KEY, "left").withColumn("text", F.when(
-        F.col("spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("spans"))))
+    keyed = as_row(docs, row_key=F.xxhash64("doc_id", "text"), row_check=F.hash("text"))
+    out = keyed.join(spans, ROW_KEY, "left").withColumn("row", F.when(
+        F.col("spans").isNull(), F.col("row")).otherwise(F.col("row").withField(
+            "text", redact(F.col("row.text"), F.col("spans")))))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars"))
-                             .otherwise(F.length("text").cast("long")))
-    return out.select(*docs.columns)
+        out = out.withColumn("row", F.when(F.col("spans").isNull(), F.col("row")).otherwise(
+            F.col("row").withField("n_chars", F.length("row.text").cast("long"))))
+    return out.select("row.*")
 
 
 def document_personal_data(spark, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohort_analytics.llm.text import (WHITE_SPACE, bind, whole_text, window_hashes, with_once,
+from cohort_analytics.llm.text import (as_row, WHITE_SPACE, bind, whole_text, window_hashes, with_once,
                                        without, word_hashes, words)
 
 SYMBOLS = "#*$%&|<>"
@@ -112,11 +112,12 @@ def clean_documents(docs: DataFrame, **options) -> DataFrame:
 
     Columns are those of the input; ``n_chars`` follows the new text where it exists.
     """
-    judged = measure_quality(docs, **options).filter("quality.kept")
-    judged = judged.withColumn("text", F.col("quality.clean_text"))
+    judged = measure_quality(as_row(docs, text=F.col("text")), **options).filter("quality.kept")
+    judged = judged.withColumn("row", F.col("row").withField("text", F.col("quality.clean_text")))
     if "n_chars" in docs.columns:
-        judged = judged.withColumn("n_chars", F.length("text").cast("long"))
-    return judged.select(*docs.columns)
+        judged = judged.withColumn("row", F.col("row").withField(
+            "n_chars", F.length("row.text").cast("long")))
+    return judged.select("row.*")
 
 
 def document_quality(spark, data_dir: str) -> DataFrame:

@@ -34,6 +34,15 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def as_row(df: DataFrame, **added: Column) -> DataFrame:
+    """Columns ``row``, which holds all columns of ``df``, and ``added``.
+
+    What an operator adds can then have no name that the caller's columns have; end with
+    ``select("row.*")``.
+    """
+    return df.select(F.struct(*df.columns).alias("row"), *(c.alias(n) for n, c in added.items()))
+
+
 def without(text: Column, characters: str, instead: str = "") -> Column:
     """The text with each of the characters replaced; quick where they are rare."""
     for c in characters:

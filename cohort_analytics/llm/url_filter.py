@@ -16,20 +16,22 @@ from cohort_analytics.llm.text import bind, lower_ascii
 
 FEATURES = 1 << 16
 SIZES = (3, 4, 5)
+WANTED_WEIGHT = 3.0
 
 #: (verdict, host and path prefix); the longest rule that fits decides.
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
          ("block", "net/es/"), ("block", "net/fr/"))
 
-#: The labelled table: hosts, some with a path, of sites a corpus does not want ...
+#: The default labelled table: hosts, some with a path, of sites a corpus does not want ...
 UNWANTED = """
-casino-club.org win-casino.net online-casino.info casino-bonus.biz/slots lucky-casino.org
-free-bets.org sports-bets.net best-bets.info bets-today.biz free-spins.net slots-win.org
-poker-win.info jackpot-win.net cheap-pills.org cheap-meds.net buy-pills.info diet-pills.biz
-pharma-cheap.net/pills adult-chat.org adult-video.net adult-x.info xxx-cams.net x-rated.org
-porn-tube.net/adult escort-x.info spam-mail.org spam-farm.net link-farm.info seo-farm.biz
-spam-links.net click-farm.org ads-server.net ads-track.org track-ads.info banner-ads.net
-ad-click.biz/track popup-ads.org free-download-win.net payday-cheap.biz cheap-replica.org
+casino-club.org online-casino.info casino-bonus.biz/slots lucky-casino.org royal-casino.net
+sports-bets.net best-bets.info bets-today.biz free-spins.net slots-winner.org win-big.info
+poker-room.info jackpot-wins.net free-money.biz free-loans.org cheap-meds.net cheap-watches.org
+buy-pills.info diet-pills.biz pills-online.net pharma-deals.net/pills adult-chat.org adult-video.net
+adult-dating.info xxx-cams.net x-rated.org porn-tube.net/adult escort-girls.info spam-mail.org
+link-farm.info seo-farm.biz content-farm.net spam-links.net click-farm.org ads-server.net
+banner-ads.net popup-ads.org tracking-pixel.info click-tracker.biz/track track-visitors.net
+free-download.biz payday-loans.org cheap-replica.org keygen-cracks.net warez-files.info
 """.split()
 #: ... and of sites it does.
 WANTED = """
@@ -38,11 +40,14 @@ university.org/research science-journal.net travel-notes.info cooking-school.org
 open-source.org/docs local-theatre.net music-review.info health-advice.org/children
 kernel-archive.org/list math-forum.net language-course.info/lessons chess-club.org
 bird-watching.net/atlas railway-times.info parliament.org/debates court-records.net
-blog.mountain.org m.newspaper.net www.encyclopedia.info/article blog.station.net/post
-thinking.org nation.net/politics northern.info/events weather.org/en other.net/de
-theory.org motion.net/fr together.info thread.net/en/12 station.org/es/40.html action.info
-earth.net/page tradition.org/en/7 that.info/de/88 hearing.net ration.org another.info
-notion.net lathe.org mother.net/en/301 breathe.info/en hinterland.org
+blog.mountain.org m.newspaper.net www.encyclopedia.info/article blog.gardener.net/post
+www.education.org/teachers national-park.net/en translation.info/de conservation.org/es/12
+northern-lights.net/photos another-story.org/en/7 the-anthology.net methods.org/statistics
+www.geography.info/maps earthquake.net/today ethics-institute.org/papers m.theatre.org/season
+orchestra.net/concerts farmers-market.org/autumn physics.info/lectures/3 anthropology.net
+city-council.org/minutes blog.carpenter.info/shed sailing.net/en/44.html www.astronomy.org/stars
+mathematics.org/en/301 photography.net/fr/9 old-maps.info river-water.org/levels www.botany.net
+public-radio.org/schedule handwriting.info hiking-trails.net/es/18 medicine.org/journals/2
 """.split()
 
 
@@ -66,9 +71,15 @@ def with_grams(sites: DataFrame, host: str = "host", path: str = "path") -> Data
 
 
 def fit_url_model(labelled: DataFrame) -> LogisticRegressionModel:
-    """Train on (host, path, label) rows; label 1 stands for unwanted."""
-    return LogisticRegression(regParam=0.002, maxIter=60, standardization=False).fit(
-        with_grams(labelled).select("features", F.col("label").cast("double").alias("label")))
+    """Train on (host, path, label) rows; label 1 stands for unwanted.
+
+    Labelled tables hold about as many unwanted sites as wanted ones, the web does not. Wanted
+    rows therefore weigh more, and a site that nothing speaks against is allowed.
+    """
+    rows = with_grams(labelled).select("features", F.col("label").cast("double").alias("label"), F.when(
+        F.col("label") == 0, WANTED_WEIGHT).otherwise(1.0).alias("weight"))
+    return LogisticRegression(regParam=0.002, maxIter=60, standardization=False,
+                              weightCol="weight").fit(rows)
 
 
 def seed_table(spark: SparkSession) -> DataFrame:
@@ -108,7 +119,10 @@ def judge_urls(pages: DataFrame, model: LogisticRegressionModel, rules=RULES,
         score.alias("score"))
 
 
-def page_url_verdicts(spark, data_dir: str) -> DataFrame:
-    """The verdict on the url of every page of a folder's tables."""
+def page_url_verdicts(spark, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """The verdict on the url of every page of a folder's tables.
+
+    ``labelled`` has the (host, path, label) rows to learn from, else the built-in table.
+    """
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    return judge_urls(pages, fit_url_model(seed_table(spark)))
+    return judge_urls(pages, fit_url_model(seed_table(spark) if labelled is None else labelled))

@@ -122,6 +122,24 @@ def test_benchmark_passages_are_found(spark, odd_rows):
     assert decontamination.find_passages(docs, items.limit(0)).count() == 0
 
 
+def test_extra_columns_come_back_unchanged(spark):
+    """Columns named like those the operators work with, beside texts that each one changes."""
+    text = " ".join(prose(11, 60))
+    names = ["row", "row_key", "row_check", "spans", "quality", "node", "found", "text_copy"]
+    rows = [(1, text + " mail me at zed@mail.example\nHome | News | Sport | Mail | More", 5, *names),
+            (2, " ".join(prose(12, 60)), 6, *names)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, "
+                                 + ", ".join(f"{n} string" for n in names))
+    items = spark.createDataFrame([(1, " ".join(prose(13, 20)))], "item_id long, text string")
+    for change in (quality_rules.clean_documents, near_duplicates.drop_near_duplicates,
+                   lambda d: decontamination.drop_contaminated(d, items), personal_data.sanitise):
+        out = change(docs)
+        assert out.columns == docs.columns
+        kept = out.collect()
+        assert len(kept) == 2 and all(list(r)[3:] == names for r in kept)
+        assert all(r.n_chars in (5, 6, len(r.text)) for r in kept)
+
+
 def test_personal_data_places(spark):
     texts = ["é mail a.b@c-d.example.org. 10.0.0.255 or 256.1.1.1, 1.2.3.4.5", None, "",
              "card 4111 1111 1111 1111 and 4111 1111 1111 1112", "+49 (30) 1234-5678 +1 2", "7" * 9000,

@@ -11,6 +11,7 @@ import os
 import numpy as np
 import sentencepiece
 import tiktoken
+from pyspark.sql import functions as F
 
 from cohort_analytics.llm import (byte_bpe, conversations, html_text, token_counts, toxicity,
                                   url_filter)
@@ -106,12 +107,30 @@ def test_urls(spark):
     assert [(r.host, r.path, r.rule, r.verdict) for r in got] == [u[1:] for u in urls]
 
 
+def test_urls_of_hosts_outside_the_labelled_table(spark):
+    """Made-up hosts, none of them labelled: most of each kind get the right verdict."""
+    unwanted = ["mega-casino.org", "casino-palace.info", "bets-online.org", "pills-shop.info", "adult-club.org",
+                "cheap-pharma.org", "free-casino.biz", "ads-network.org", "farm-of-links.org", "live-poker.org"]
+    wanted = ["village-school.org", "ocean-research.org", "www.poetry.info", "train-museum.org/en", "m.kitchen.org",
+              "blog.teacher.org/notes", "climate.info/data", "linguistics.org", "oak-forest.info", "bakery.org/bread"]
+    known = {site.partition("/")[0] for site in url_filter.UNWANTED + url_filter.WANTED}
+    assert not known & {u.partition("/")[0] for u in unwanted + wanted}
+    pages = spark.createDataFrame([(i, f"https://{u}") for i, u in enumerate(unwanted + wanted)],
+                                  "page_id long, url string")
+    model = url_filter.fit_url_model(url_filter.seed_table(spark))
+    blocked = {r.page_id for r in url_filter.judge_urls(pages, model).collect() if r.verdict == "block"}
+    assert len(blocked & set(range(10))) >= 8 and len(blocked - set(range(10))) <= 1
+    assert url_filter.judge_urls(pages.limit(0), model).count() == 0
+    long = spark.createDataFrame([(1, "https://a.org/" + "x/" * 50_000)], "page_id long, url string")
+    assert url_filter.judge_urls(long, model).count() == 1
+
+
 def test_only_maximal_conversations_stay(spark):
     chats = {1: "ab", 2: "abc", 3: "abc", 4: "abd", 5: "b", 6: "a"}
     turns = [(i, n, "user" if n % 2 == 0 else "assistant", t) for i, x in chats.items()
              for n, t in enumerate(x)]
     table = spark.createDataFrame([*turns, turns[0], (7, 0, None, None), (None, 0, "user", "a")],
-                                  "conv_id long, turn long, role string, text string")
+                                  "conv_id long, turn long, role string, text string").withColumn("turns", F.lit(0))
     out = {r.conv_id: r for r in conversations.render_conversations(table).collect()}
     assert {i: r.n_logs for i, r in out.items()} == {2: 2, 4: 1, 5: 1, 7: 1}
     assert out[5].chat == "<|user|>\nb<|end|>" and out[2].n_turns == 3
