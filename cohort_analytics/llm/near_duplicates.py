@@ -241,8 +241,11 @@ def _links_of_the_rest(large: DataFrame, waiting: DataFrame, labels: DataFrame,
     able = tables.write(some.withColumn("owner", F.xxhash64("node")).join(own, "owner", "left").filter(
         F.col("size") - F.coalesce("own", F.lit(0)) >= SIMILARITY * F.col("size")).select("node", "owner"))
     shared = large.join(able.withColumnRenamed("node", "a"), "a").select("bucket", "owner")
-    crowds = connected_components(shared, tables).select(F.col("node").alias("owner"),
-                                                         F.col("label").alias("crowd"))
+    # Buckets with a common member are one crowd; linking each to the member's first bucket says so.
+    first = tables.write(shared.groupBy("owner").agg(F.min("bucket").alias("first")))
+    links = shared.join(first, "owner").select("first", "bucket").distinct()
+    crowds = first.join(connected_components(links, tables).toDF("first", "crowd"), "first").select(
+        "owner", "crowd")
     rest = waiting.select(F.col("a").alias("node"), F.lit(True).alias("waits")).distinct()
     members = tables.write(
         able.join(crowds, "owner").join(sets, "node").join(rest, "node", "left")
@@ -258,7 +261,7 @@ def _links_of_the_rest(large: DataFrame, waiting: DataFrame, labels: DataFrame,
         .groupBy("crowd", F.least("tile", "other"), F.greatest("tile", "other"))
         .agg(F.collect_list(F.struct("node", "shingles", "waits", "label")).alias("members")))
     links = tables.write(dealt.select("members").mapInPandas(_tile_links, "a binary, b binary"))
-    tables.drop(large, sets, able, members)
+    tables.drop(large, sets, able, first, members)
     return links
 
 
