@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from ..functions.common import checkpoint_root, cut_lineage, scratch_path, ts_lit
 from ..ml import models as mdl
-from ..ml import no_shows, splits, training
+from ..ml import dropout, lessons, no_shows, splits, training
 
 from ..operators import changes as chg
-from ..operators import cover, donors, outcomes, repair
+from ..operators import annotation, cover, donors, drives, outcomes, progression, repair, sheets
 from ..operators import features as feat
 from ..operators import listings as lst
 from ..operators import notifications as ntf
@@ -778,3 +778,58 @@ def progress_forecast_backtest(spark: SparkSession, data_dir: str, as_of=DEFAULT
 def level_stagnation(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, weeks: int = 12) -> DataFrame:
     t = _t(spark, data_dir)
     return outcomes.level_stagnation(t.kids, t.session_logs, t.session_events, as_of, weeks)
+
+
+# ---------------------------------------------------------------- programme reports
+
+def drive_reconciliation(spark: SparkSession, data_dir: str, drive_id=None,
+                         out_dir: str | None = None) -> DataFrame:
+    """The books of all fund drives; gifts that reach none go to ``unplaced`` in ``out_dir``, and
+    payments made twice to ``repeated``.
+
+    Like the job below it writes to a new folder under the session's checkpoint folder by
+    default, if the session has one.
+    """
+    t = _t(spark, data_dir)
+    books = drives.drive_books(t.fund_drives, t.wishlist_items, t.donations, drive_id)
+    folder = out_dir or scratch_path(spark, "drives")
+    _published(spark, books.unplaced, folder, "unplaced")
+    _published(spark, books.repeated, folder, "repeated")
+    return books.report
+
+
+def kid_dropout_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                         out_dir: str | None = None) -> DataFrame:
+    """Kids' chances of staying away for four weeks; the fitted weights go to ``model``."""
+    t = _t(spark, data_dir)
+    forecast, model = dropout.dropout_forecast(t.kids, t.session_logs, t.session_events, as_of)
+    _published(spark, model, out_dir or scratch_path(spark, "dropout"), "model")
+    return forecast
+
+
+def volunteer_kid_sheets(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                         volunteer_id=None) -> DataFrame:
+    t = _t(spark, data_dir)
+    return sheets.kid_sheets(t.users, t.kids, t.volunteer_kid_assignments, t.session_logs,
+                             t.ml_predictions, as_of, volunteer_id)
+
+
+def annual_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return progression.annual_report(t.chapters, t.users, t.session_events, t.session_logs,
+                                     t.fund_drives, t.wishlist_items, t.donations, as_of)
+
+
+def level_progression_rates(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                            weeks: int = 52) -> DataFrame:
+    t = _t(spark, data_dir)
+    return progression.progression_rates(t.session_logs, t.session_events, as_of, weeks)
+
+
+def note_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return annotation.annotate_notes(t.session_logs, t.kids)
+
+
+def lesson_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lessons.lesson_difficulty(_t(spark, data_dir).session_logs)
