@@ -17,14 +17,23 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohort_analytics.llm.text import (as_row, WHITE_SPACE, bind, whole_text, window_hashes, with_once,
+from cohort_analytics.llm.text import (UPPER, WHITE_SPACE, as_row, bind, whole_text, window_hashes, with_once,
                                        without, word_hashes, words)
 
 SYMBOLS = "#*$%&|<>"
-#: Phrases that mark a line as boilerplate: licences, cookie notices, page furniture.
+#: Characters from which on a line is more than a heading or a bracket.
+FULL_LINE = 30
+#: Phrases that mark a line as boilerplate: licences, cookie notices, page furniture, in
+#: English, German, French and Spanish.
 BOILERPLATE = ("all rights reserved", "licensed under", "released under the", "terms of use",
                "terms of service", "privacy policy", "accept cookies", "accept all cookies",
-               "enable javascript", "subscribe to our")
+               "enable javascript", "subscribe to our",
+               "alle rechte vorbehalten", "nutzungsbedingungen", "datenschutzerklärung",
+               "cookies akzeptieren", "newsletter abonnieren",
+               "tous droits réservés", "conditions d'utilisation", "politique de confidentialité",
+               "accepter les cookies", "abonnez-vous à",
+               "todos los derechos reservados", "términos de uso", "política de privacidad",
+               "aceptar cookies", "aceptar las cookies", "suscríbete a")
 
 
 def _counted(text: Column, characters: str) -> Column:
@@ -37,17 +46,30 @@ def _marks(text: Column) -> Column:
             + F.length(text) - F.length(F.replace(text, F.lit("!!"), F.lit("!"))))
 
 
-def line_passes(line: Column, max_marks: float = 0.02, boilerplate_length: int = 200) -> Column:
+def line_passes(line: Column, max_marks: float = 0.02, boilerplate_length: int = 200,
+                max_capitals: float = 0.5) -> Column:
     """Whether a line reads as prose.
 
     It fails when marks (symbols, menu separators, doubled exclamation marks) exceed both
-    one and ``max_marks`` of its characters, or when it is short and holds a boilerplate
-    phrase.
+    one and ``max_marks`` of its characters, when it is short and holds a boilerplate
+    phrase, or when it is no mere heading and capitals exceed ``max_capitals`` of it.
     """
+    capitals = F.length(line) - F.length(F.translate(line, UPPER, ""))
     phrase = bind(F.lower(line), lambda x: reduce(
         or_, (F.contains(x, F.lit(p)) for p in BOILERPLATE)))
     return ((_marks(line) <= F.greatest(F.lit(1.0), max_marks * F.length(line)))
-            & ~((F.length(line) <= boilerplate_length) & phrase))
+            & ~((F.length(line) <= boilerplate_length) & phrase)
+            & ((F.length(line) < FULL_LINE) | (capitals <= max_capitals * F.length(line))))
+
+
+def _without_repeats(lines: Column) -> Column:
+    """The lines, each full line only where it stands first.
+
+    Short lines (blank ones, brackets, refrains) get their number while equal lines are merged.
+    """
+    named = F.transform(lines, lambda x, i: F.when(
+        F.length(x) < FULL_LINE, F.concat(x, F.lit("\n"), i.cast("string"))).otherwise(x))
+    return F.transform(F.array_distinct(named), lambda x: F.substring_index(x, "\n", 1))
 
 
 def _stutters(hashes: Column, max_share: float = 0.3) -> Column:
@@ -95,7 +117,8 @@ def measure_quality(docs: DataFrame, max_lost: float = 0.5, window: int = 8) ->
             bind(window_hashes(h, window), lambda x: _repeated_window_words(x, window))
             .cast("long").alias("n_repeat_words"),
             _stutters(h).alias("stutters"),
-            F.array_join(F.filter(lines, lambda x: line_passes(x)), "\n").alias("clean_text"))
+            F.array_join(F.filter(_without_repeats(lines), lambda x: line_passes(x)), "\n")
+            .alias("clean_text"))
 
     out = with_once(docs.drop("quality"), "quality", bind(
         words(text), lambda w: bind(word_hashes(w), lambda h: counts(w, h))))

@@ -183,3 +183,14 @@ def test_digest_of_no_spans_is_that_of_an_empty_text(spark, data_root):
     empty = hashlib.sha256(b"").hexdigest()
     assert all((r.base_sha256 == empty) == (r.n_email + r.n_ip + r.n_card + r.n_phone == 0)
                for r in rows)
+
+
+def test_shouted_repeated_and_boilerplate_lines_go(spark):
+    """Made-up lines: each failing one stands between prose; headings, brackets and blanks stay."""
+    lines = [" ".join(prose(n, 15)) for n in range(6)]
+    bad = ["BUY THE BEST WATCHES HERE TODAY AND SAVE A LOT", "Alle Rechte vorbehalten.", "© Tous droits réservés",
+           "Todos los derechos reservados 2020", lines[0]]
+    fine = ["CHAPTER ONE", "", "}", "", "}"]
+    text = "\n".join([*lines[:3], *bad, *fine, *lines[3:]])
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert quality_rules.clean_documents(docs).first().text == "\n".join([*lines[:3], *fine, *lines[3:]])
