@@ -7,15 +7,16 @@ their sets reach a Jaccard similarity of 0.75, and the connected groups are the
    keys; the two low bits of every minimum are packed into 32 bytes.
 2. Texts with equal sets are one node from then on, so a group of exact copies costs one
    row however large it is.
-3. Small buckets propose all their pairs. A large one proposes each member with its hub,
-   the member that meets the most others.
+3. A bucket proposes each member with its hub, the member that meets the most others, so
+   proposals grow with the number of members and not with its square.
 4. Equal low bits, corrected for chance, estimate the similarity of a pair. Pairs far
    below the threshold go; the rest are confirmed on their full shingle sets.
-5. Members of a large bucket outside their hub's group may still resemble any other member.
-   Shingles that only one of them has are counted first: two texts share none of them, which
-   rules out most. The rest are compared in tiles of bounded size, where an index from
-   shingles to texts gives the overlap with all others at once. A text enters a tile once,
-   not once a bucket, and only links between different groups leave it.
+5. Members outside their hub's group may still resemble any other member. Small buckets
+   propose their remaining pairs between different groups. In large ones, shingles that only
+   one member has are counted first: two texts share none of them, which rules out most. The
+   rest are compared in tiles of bounded size, where an index from shingles to texts gives the
+   overlap with all others at once. A text enters a tile once, not once a bucket, and only
+   links between different groups leave it.
 6. Groups are found by passing the smallest label along links.
 """
 
@@ -273,33 +274,40 @@ def _group_labels(nodes: DataFrame, docs: DataFrame, tables: StepTables) -> Data
     shared = tables.write(members.join(sizes, "bucket"))
     facts = nodes.select("node", F.col("n_shingles").alias("size"), "bits")
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.join(facts, "node").select("bucket", F.col("node").alias(name), *(
-            F.col(c).alias(f"{name}_{c}") for c in ("size", "bits")))
-
-    small = shared.filter(F.col("members") <= SMALL_BUCKET)
-    pairs = (side(small, "a").join(side(small, "b"), "bucket")
-             .filter((F.col("a") < F.col("b")) & _alike("a", "b")).select("a", "b"))
-    large = shared.filter(F.col("members") > SMALL_BUCKET)
-    meets = large.groupBy("node").agg(F.sum("members").alias("meets"))
-    large = tables.write(side(large, "a").join(meets.withColumnRenamed("node", "a"), "a"))
+    meets = shared.groupBy("node").agg(F.sum("members").alias("meets"))
+    placed = tables.write(shared.join(facts, "node").join(meets, "node").select(
+        "bucket", "members", "meets", *(F.col(c).alias(n) for c, n in (
+            ("node", "a"), ("size", "a_size"), ("bits", "a_bits")))))
     first = F.struct(-F.col("meets"), F.col("a"), F.col("a_size"), F.col("a_bits"))
-    hubs = tables.write(large.groupBy("bucket").agg(F.min(first).alias("hub")).select(
+    hubs = tables.write(placed.groupBy("bucket").agg(F.min(first).alias("hub")).select(
         "bucket", *(F.col(f"hub.a{c}").alias(f"b{c}") for c in ("", "_size", "_bits"))))
-    with_hub = large.join(hubs, "bucket").filter((F.col("a") != F.col("b")) & _alike("a", "b"))
     either = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    links = _confirmed(pairs.union(with_hub.select(*either)), nodes, docs, tables)
+    with_hub = placed.join(hubs, "bucket").filter((F.col("a") != F.col("b")) & _alike("a", "b"))
+    links = _confirmed(with_hub.select(*either), nodes, docs, tables)
     labels = connected_components(links, tables)
 
-    settled = hubs.select("bucket", F.col("b").alias("node")).join(labels, "node").select("bucket", "label")
-    waiting = tables.write(
-        large.join(hubs.select("bucket", F.col("b").alias("a")), ["bucket", "a"], "left_anti")
-        .join(labels.withColumnRenamed("node", "a"), "a", "left")
-        .join(settled, ["bucket", "label"], "left_anti").select("bucket", "a"))
+    group = F.coalesce("label", "node")
+    settled = hubs.select("bucket", F.col("b").alias("node")).join(labels, "node", "left").select(
+        "bucket", "node", group.alias("hub_label"))
+    rest = tables.write(
+        placed.drop("meets").join(labels.withColumnRenamed("node", "a"), "a", "left").join(settled, "bucket")
+        .filter("a != node").withColumn("a_label", F.coalesce("label", "a"))
+        .withColumn("waits", F.col("a_label") != F.col("hub_label")).drop("label", "node", "hub_label"))
+    waiting = rest.filter("waits")
     if not waiting.isEmpty():
-        found = _links_of_the_rest(large, waiting, labels, nodes, docs, tables)
-        labels = connected_components(links.union(found), tables)
-    tables.drop(shared, large, hubs, links, waiting)
+        near = F.col("members") <= SMALL_BUCKET
+        others = rest.filter(near).select("bucket", *(
+            F.col(f"a{c}").alias(f"b{c}") for c in ("", "_size", "_bits", "_label")))
+        pairs = waiting.filter(near).join(others, "bucket").filter(
+            (F.col("a_label") != F.col("b_label")) & _alike("a", "b")).select(*either)
+        found = _confirmed(pairs, nodes, docs, tables)
+        crowded = waiting.filter(~near)
+        if not crowded.isEmpty():
+            found = found.union(_links_of_the_rest(placed.filter(~near), crowded.select("bucket", "a"), labels,
+                                                   nodes, docs, tables))
+        if not found.isEmpty():
+            labels = connected_components(links.union(found), tables)
+    tables.drop(shared, placed, hubs, links, rest)
     return labels
 
 
