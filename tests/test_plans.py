@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from cohort_analytics.operators import listings
 from cohort_analytics.plans import jobs, warehouse
 from table_checks import AS_OF
 
@@ -38,3 +39,17 @@ def test_backfill_matches_mart_at_each_sunday(spark, odd):
         got = {(r["kid_id"], r["risk_score_raw"]) for r in
                bf.filter(F.col("as_of_date") == day).collect()}
         assert got == direct, day
+
+
+def test_kids_are_paired_with_coordinators_after_the_last_shuffle(spark):
+    """A user with two roles and repeated kids and links still give each pair once."""
+    kids = spark.createDataFrame([(1, 9, True), (1, 9, True), (2, 9, True), (3, 9, False)],
+                                 "id long, chapter_id long, is_active boolean")
+    users = spark.createDataFrame([(5, "coordinator"), (5, "volunteer"), (6, "volunteer"), (7, None)],
+                                  "id long, role string")
+    links = spark.createDataFrame([(5, 1, True), (6, 2, True), (6, 2, True), (6, 3, True), (7, 1, True)],
+                                  "volunteer_id long, kid_id long, is_active boolean")
+    pairs = listings.visible_kids(kids, users, links)
+    assert sorted(map(tuple, pairs.select("viewer_id", "kid_id").collect())) == [(5, 1), (5, 2), (6, 2), (7, 1)]
+    above = pairs._jdf.queryExecution().optimizedPlan().toString().split("Join Cross")[0]
+    assert "Union" in above and above.index("Union") < 5
