@@ -53,3 +53,12 @@ def test_kids_are_paired_with_coordinators_after_the_last_shuffle(spark):
     assert sorted(map(tuple, pairs.select("viewer_id", "kid_id").collect())) == [(5, 1), (5, 2), (6, 2), (7, 1)]
     above = pairs._jdf.queryExecution().optimizedPlan().toString().split("Join Cross")[0]
     assert "Union" in above and above.index("Union") < 5
+
+
+def test_log_listing_spreads_its_pairs_over_tasks(spark):
+    """20,000 logs are few, but with 20,000 coordinators they make 400 million pairs."""
+    logs = spark.range(20_000).selectExpr(
+        "id", "id session_id", "id kid_id", "-1L volunteer_id", "'okay' rating", "'math' subject",
+        "timestamp'2025-01-01' logged_at")
+    users = spark.range(20_000).selectExpr("id", "'coordinator' role")
+    assert listings.session_log_listing(logs, users).rdd.getNumPartitions() >= 16
