@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,12 +31,14 @@ def clean_subject(subject: Column) -> Column:
     return F.when(word == "maths", "math").otherwise(word)
 
 
-def repair_logs(logs: DataFrame, sessions: DataFrame, kids: DataFrame, as_of) -> RepairedLogs:
+def repair_logs(logs: DataFrame, sessions: DataFrame, kids: DataFrame, as_of,
+                stored: Callable[[DataFrame], DataFrame] = lambda df: df) -> RepairedLogs:
     """Standardise text, correct clocks, set unusable rows aside and merge double submissions.
 
     A time that is missing or after ``as_of`` becomes the start of the session's day. Of the
     usable rows for one session, volunteer, kid and subject the one with the lowest id stays.
-    Repairing the result again changes nothing.
+    Repairing the result again changes nothing. ``stored`` may write the judged rows and read
+    them back, so that the three tables share one pass over the logs.
     """
     held = sessions.select(F.col("id").alias("session_id"), "session_date")
     known = kids.select(F.col("id").alias("kid_id"), F.lit(True).alias("_kid"))
@@ -51,12 +54,14 @@ def repair_logs(logs: DataFrame, sessions: DataFrame, kids: DataFrame, as_of) ->
               .when(F.col("session_date").isNull(), "unknown session")
               .when(F.col("_kid").isNull(), "unknown kid"))
     judged = rows.withColumn("reason", reason)
-    usable = judged.filter("reason is null")
-    kept = usable.groupBy(*ONE_RATING).agg(F.min("id").alias("kept_id"))
-    linked = usable.join(kept, ONE_RATING)
-    return RepairedLogs(linked.filter("id = kept_id").select(*logs.columns),
-                        judged.filter("reason is not null").select(*logs.columns, "reason"),
-                        linked.filter("id <> kept_id").select(*logs.columns, "kept_id"))
+    kept = judged.filter("reason is null").groupBy(*[F.col(c).alias(f"_{c}") for c in ONE_RATING]).agg(
+        F.min("id").alias("kept_id"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ONE_RATING]
+    fates = stored(judged.join(kept, same, "left").select(*logs.columns, "reason", "kept_id"))
+    usable = fates.filter("reason is null")
+    return RepairedLogs(usable.filter("id <=> kept_id").select(*logs.columns),
+                        fates.filter("reason is not null").select(*logs.columns, "reason"),
+                        usable.filter("not id <=> kept_id").select(*logs.columns, "kept_id"))
 
 
 # Reference SQL (DuckDB, tables as views, AS_OF a UTC timestamp literal).

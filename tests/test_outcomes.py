@@ -114,6 +114,28 @@ def test_repair_accounts_for_every_log_and_settles(spark, request, folder, scrat
     assert again.repaired.subtract(kept).count() == 0 and kept.count() == again.repaired.count()
 
 
+def test_repair_judges_the_logs_in_one_pass(spark):
+    """All three tables come from the stored rows; logs without a volunteer are kept too."""
+    logs = spark.createDataFrame(
+        [(1, 7, None, 3, "okay", "maths", "a"), (2, 7, None, 3, "Okay", "math", "a"), (3, 7, 5, 3, "okay", "math", "a"),
+         (4, 7, 5, 3, "bad", "math", "a")],
+        "id long, session_id long, volunteer_id long, kid_id long, rating string, subject string, level_covered string"
+    ).withColumn("logged_at", F.lit("2025-01-01").cast("timestamp"))
+    sessions = spark.createDataFrame([(7, "2025-01-01")], "id long, session_date string").withColumn(
+        "session_date", F.to_date("session_date"))
+    stored = []
+
+    def store(rows):
+        stored.append(spark.createDataFrame(rows.collect(), rows.schema))
+        return stored[-1]
+
+    found = repair.repair_logs(logs, sessions, spark.createDataFrame([(3,)], "id long"), AS_OF, store)
+    assert len(stored) == 1
+    assert sorted(r.id for r in found.repaired.collect()) == [1, 3]
+    assert [(r.id, r.kept_id) for r in found.merged.collect()] == [(2, 1)]
+    assert [(r.id, r.reason) for r in found.quarantined.collect()] == [(4, "unknown rating")]
+
+
 def test_no_show_forecast_beats_the_average_without_later_answers(spark, data_root):
     t = Tables(spark, f"{data_root}/sf0.1")
     for as_of in ("2025-02-05 09:00:00", "2025-05-14 09:00:00"):
