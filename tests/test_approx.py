@@ -19,6 +19,12 @@ def test_weekly_active_kids_within_5_percent(spark, sf01):
         assert abs(got[(ch, w)] - n) <= 0.05 * n
 
 
+def test_weekly_active_kids_can_spill_its_sketches(spark, sf01):
+    """A task may meet any number of chapters and weeks, so it must not hold a sketch for each."""
+    plan = jobs.approx_weekly_active_kids(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan and " HashAggregate" not in plan
+
+
 def test_recency_quartiles_within_one_percent_rank(spark, sf01):
     got = {r["chapter_id"]: r for r in jobs.approx_recency_quantiles(spark, sf01, AS_OF).collect()}
     rows = duck(sf01).execute(f"""
