@@ -3,15 +3,15 @@
 ``warehouse_refresh`` stages the raw tables, builds the per-kid feature table,
 publishes the rule-based at-risk and resource-demand marts and runs the 16
 schema tests. ``risk_mart_backfill`` rebuilds the at-risk mart as it stood at
-each Sunday of a date range in one job: every log is assigned to the (at most
-five) Sundays whose 28-day window holds it, and the all-history measures are
-carried forward per kid over the Sunday calendar, so the work grows with
-logs × 5 and kids × Sundays, not logs × Sundays.
+each Sunday of a date range in one job: logs are summed per kid and week, the
+four weeks before are looked up for the 28-day measures, and the Sundays are
+spelled out only after the last shuffle, so no task sorts or groups more rows
+than there are logs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.common import RECENT_DAYS, is_true, scratch_path
@@ -56,10 +56,48 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 
 # ---------------------------------------------------------------- backfill
 
-def _sundays(spark: SparkSession, start, end) -> DataFrame:
-    first = F.next_day(F.date_sub(F.to_date(F.lit(str(start))), 1), "SUN")
-    return spark.range(1).select(F.explode(F.sequence(
-        first, F.to_date(F.lit(str(end))), F.expr("INTERVAL 7 DAYS"))).alias("as_of_date"))
+def _day_end(day: Column) -> Column:
+    return F.to_timestamp(F.concat(day.cast("string"), F.lit(" 23:59:59")))
+
+
+def _weekly_logs(logs: DataFrame, last_sunday: Column) -> DataFrame:
+    """One row per kid and week with logs; weeks end on Sunday (``_week``) at 23:59:59.
+
+    ``_all`` measures the week's logs: how many, sum of ratings, struggling ones, latest time.
+    ``_end`` measures those at the very end of the week, which a 28-day window that starts
+    there still holds. ``_stuck`` tells whether the kid's latest three logs by then share a lesson.
+    """
+    logs = (logs.filter(F.col("logged_at").isNotNull())
+            .select("id", "kid_id", rating_num("rating", unknown=2).alias("_r"), "chapter_covered",
+                    "logged_at")
+            .dropDuplicates(["kid_id", "id"]))
+    # first Sunday whose end-of-day is at or after the log
+    sunday = F.next_day(F.date_sub(F.to_date("logged_at"), 1), "SUN")
+    logs = logs.withColumn("_week", F.when(F.col("logged_at") <= _day_end(sunday), sunday)
+                           .otherwise(F.date_add(sunday, 7))).filter(F.col("_week") <= last_sunday)
+
+    at_end = F.col("logged_at") == _day_end(F.col("_week"))
+    measures = {f"{name}{i}": f(F.when(among, value)) for name, among in (
+        ("_all", F.lit(True)), ("_end", at_end)) for i, (f, value) in enumerate((
+            (F.count, F.lit(1)), (F.sum, F.col("_r")), (F.count, F.when(F.col("_r") == 1, 1)),
+            (F.max, F.col("logged_at"))))}
+    per_week = logs.groupBy("kid_id", "_week").agg(*[c.alias(n) for n, c in measures.items()])
+
+    # a week's measures follow its latest three logs, the only ones a later week can need
+    latest = Window.partitionBy("kid_id", "_week").orderBy(F.col("logged_at").desc(),
+                                                           F.col("id").desc())
+    top3 = (logs.withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") <= 3)
+            .select("kid_id", "_week", "logged_at", "id", F.struct("chapter_covered").alias("_lesson")))
+    rows = top3.unionByName(per_week, allowMissingColumns=True)
+    order = "(PARTITION BY kid_id ORDER BY _week, _all0 NULLS FIRST, logged_at, id)"
+    lessons = [F.expr(f"lag(_lesson, {k}) IGNORE NULLS OVER {order}")["chapter_covered"]
+               for k in (1, 2, 3)]
+    return (rows.withColumn("_stuck", F.coalesce(
+        (lessons[0] == lessons[1]) & (lessons[1] == lessons[2]), F.lit(False)).cast("int"))
+        .filter(F.col("_all0").isNotNull())
+        .select("kid_id", "_week", "_stuck", *[
+            F.struct(*[F.col(f"{name}{i}").alias(c) for i, c in enumerate(
+                ("logs", "ratings", "struggles", "last"))]).alias(name) for name in ("_all", "_end")]))
 
 
 def risk_mart_backfill(spark: SparkSession, data_dir: str, start="2024-09-01",
@@ -69,73 +107,51 @@ def risk_mart_backfill(spark: SparkSession, data_dir: str, start="2024-09-01",
     Kid activity, RSVPs and assignments are taken as currently stored.
     """
     t = Tables(spark, data_dir)
-    sundays = _sundays(spark, start, end)
-    last_sunday = sundays.agg(F.max("as_of_date")).scalar()
-    end_ts = F.to_timestamp(F.concat(F.col("as_of_date").cast("string"), F.lit(" 23:59:59")))
-    logs = (t.session_logs.select("id", "kid_id", "rating", "chapter_covered", "logged_at")
-            .filter(F.col("logged_at").isNotNull())
-            .dropDuplicates(["kid_id", "id"]))
-    # first Sunday whose end-of-day is at or after the log
-    d0 = F.next_day(F.date_sub(F.to_date("logged_at"), 1), "SUN")
-    bucket = F.when(F.col("logged_at") <= F.to_timestamp(F.concat(d0.cast("string"),
-                                                                    F.lit(" 23:59:59"))),
-                    d0).otherwise(F.date_add(d0, 7))
-    logs = logs.withColumn("_bucket", bucket).filter(F.col("_bucket") <= last_sunday)
-
-    # recent-window measures: each log joins the <= 5 Sundays whose window holds it
-    recent = (logs.select("*", F.explode(F.sequence(
-        F.col("_bucket"), F.date_add(F.col("_bucket"), 7 * 4), F.expr("INTERVAL 7 DAYS")))
-        .alias("as_of_date"))
-        .join(sundays, "as_of_date", "left_semi")
-        .filter(F.col("logged_at") >= end_ts - F.expr(f"INTERVAL {RECENT_DAYS} DAYS")))
-    rnum = rating_num("rating", unknown=2)
-    rec = recent.groupBy("kid_id", "as_of_date").agg(
-        F.avg(rnum).alias("_avg"),
-        F.count_if(F.col("rating") == "struggling").alias("_struggles"),
-        F.max("logged_at").alias("_last_recent"))
-
-    # the stuck test over all history, carried forward over Sundays
-    w3 = Window.partitionBy("kid_id", "_bucket").orderBy(F.col("logged_at").desc(),
-                                                         F.col("id").desc())
-    top3 = logs.withColumn("_r", F.row_number().over(w3)).filter(F.col("_r") <= 3)
-    wo = Window.partitionBy("kid_id").orderBy("logged_at", "id")
-    # latest three logs up to each log, among the per-bucket top-three rows
-    tail = (top3.withColumn("_c1", F.lag("chapter_covered", 1).over(wo))
-            .withColumn("_c2", F.lag("chapter_covered", 2).over(wo))
-            .withColumn("_k", F.row_number().over(wo)))
-    stuck_at = tail.groupBy("kid_id", "_bucket").agg(F.max_by(
-        F.when((F.col("_k") >= 3) & (F.col("chapter_covered") == F.col("_c1"))
-               & (F.col("_c1") == F.col("_c2")), 1).otherwise(0),
-        F.struct("logged_at", "id")).alias("_stuck_b"))
-
-    kids = t.kids.filter(is_true(F.col("is_active"))).select(F.col("id").alias("kid_id"))
-    first_sunday = sundays.agg(F.min("as_of_date")).scalar()
-    grid = kids.select("kid_id", F.explode(F.sequence(
-        first_sunday, last_sunday, F.expr("INTERVAL 7 DAYS"))).alias("as_of_date"))
-    grid = grid.join(stuck_at.withColumnRenamed("_bucket", "as_of_date"), ["kid_id", "as_of_date"], "left")
-    wc = (Window.partitionBy("kid_id").orderBy("as_of_date")
-          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    early_stuck = stuck_at.filter(F.col("_bucket") < first_sunday).groupBy("kid_id").agg(
-        F.max_by("_stuck_b", "_bucket").alias("_es"))
-    grid = grid.join(early_stuck, "kid_id", "left")
-    cum = grid.select(
-        "kid_id", "as_of_date",
-        F.coalesce(F.last("_stuck_b", ignorenulls=True).over(wc), F.col("_es")).alias("_stuck"))
-    feats = cum.join(rec, ["kid_id", "as_of_date"], "left")
+    first_sunday = F.next_day(F.date_sub(F.to_date(F.lit(str(start))), 1), "SUN")
+    last_sunday = F.date_sub(F.next_day(F.to_date(F.lit(str(end))), "SUN"), 7)
+
+    # a week's row stands for the Sundays up to the kid's next week with logs, the first row
+    # also for those before; the four weeks with logs before it reach into the 28-day windows
+    weeks = Window.partitionBy("kid_id").orderBy("_week")
+    spans = _weekly_logs(t.session_logs, last_sunday).select(
+        "kid_id", "_week", "_stuck",
+        F.coalesce(F.date_sub(F.lead("_week").over(weeks), 7), last_sunday).alias("_to"),
+        F.when(F.lag("_week").over(weeks).isNotNull(), F.col("_week")).alias("_from"),
+        *[F.lag(F.struct("_week", "_all", "_end"), k).over(weeks).alias(f"_w{k}") for k in range(5)])
     cons = (t.volunteer_kid_assignments.filter(is_true(F.col("is_active")))
             .select("kid_id", "volunteer_id")
             .join(feat.volunteer_rsvp_counts(t.session_rsvps), "volunteer_id", "left")
             .groupBy("kid_id").agg(F.sum(F.coalesce("rsvp_confirmed", F.lit(0))).alias("_conf"),
                                    F.sum(F.coalesce("rsvp_total", F.lit(0))).alias("_tot")))
-    feats = feats.join(cons, "kid_id", "left").withColumn("_end", end_ts)
-    wf = feats.select(
+    kids = t.kids.filter(is_true(F.col("is_active"))).select(F.col("id").alias("kid_id"))
+    since = F.greatest(F.col("_from"), first_sunday)
+    until = F.coalesce("_to", last_sunday)
+    rows = (kids.join(cons, "kid_id", "left").join(spans, "kid_id", "left")
+            .filter(since <= until)
+            .withColumn("as_of_date", F.explode(F.sequence(since, until, F.expr("INTERVAL 7 DAYS")))))
+
+    day, window_start = F.col("as_of_date"), F.date_sub("as_of_date", RECENT_DAYS)
+    held = [F.when((F.col(f"_w{k}._week") > window_start) & (F.col(f"_w{k}._week") <= day),
+                   F.col(f"_w{k}._all"))
+            .when(F.col(f"_w{k}._week") == window_start, F.col(f"_w{k}._end")) for k in range(5)]
+
+    def total(measure: str) -> Column:
+        return sum((F.coalesce(h[measure], F.lit(0)) for h in held), F.lit(0))
+
+    last_recent = F.greatest(*[h["last"] for h in held])
+    wf = rows.select(
+        "as_of_date", "kid_id", "_conf", "_tot", total("logs").alias("_logs"),
+        total("ratings").alias("_ratings"), total("struggles").alias("consecutive_struggles"),
+        last_recent.alias("_last_recent"),
+        F.when(F.col("_week") <= day, F.col("_stuck")).alias("_stuck")).select(
         "as_of_date", "kid_id",
         F.when(F.col("_last_recent").isNotNull(), 1.0).otherwise(0.0).alias("attendance_rate"),
-        F.coalesce("_avg", F.lit(2.0)).alias("avg_rating"),
-        F.coalesce("_struggles", F.lit(0)).alias("consecutive_struggles"),
+        F.coalesce(F.try_divide(F.col("_ratings").cast("double"), F.col("_logs").cast("double")),
+                   F.lit(2.0)).alias("avg_rating"),
+        "consecutive_struggles",
         F.coalesce(F.col("_stuck"), F.lit(0)).alias("stuck_flag"),
-        F.coalesce(F.round((F.unix_micros("_end") - F.unix_micros("_last_recent")) / F.lit(86400e6),
-                           0).cast("int"), F.lit(30)).alias("days_since_last_session"),
+        F.coalesce(F.round((F.unix_micros(_day_end(day)) - F.unix_micros("_last_recent"))
+                           / F.lit(86400e6), 0).cast("int"), F.lit(30)).alias("days_since_last_session"),
         F.coalesce(F.try_divide(F.col("_conf").cast("double"), F.col("_tot").cast("double")),
                    F.lit(1.0)).alias("volunteer_consistency"))
     s = rules.warehouse_risk_score(wf).cast("int")

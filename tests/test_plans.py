@@ -1,9 +1,12 @@
 """Plan-shape and brute-force checks for the warehouse jobs."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from cohort_analytics.operators import listings
 from cohort_analytics.plans import jobs, warehouse
+from cohort_analytics.sources.tables import TABLE_SCHEMAS, table_path
 from table_checks import AS_OF
 
 
@@ -41,6 +44,35 @@ def test_backfill_matches_mart_at_each_sunday(spark, odd):
         assert got == direct, day
 
 
+def test_backfill_spells_out_sundays_after_the_last_shuffle(spark, odd):
+    """Sorting or grouping a row per log and Sunday takes several times the memory."""
+    plan = warehouse.risk_mart_backfill(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    above, *below = plan.split("Generate explode")
+    assert len(below) == 1 and not any(x in above for x in ("Aggregate", "Join", "Window", "Sort"))
+
+
+def test_backfill_counts_logs_on_the_edge_of_a_window(spark, scratch_dir):
+    """Made-up logs in the last second of a Sunday belong to the windows of five Sundays."""
+    def write(name, rows):
+        full = [tuple(r.get(c) for c in TABLE_SCHEMAS[name].names) for r in rows]
+        spark.createDataFrame(full, TABLE_SCHEMAS[name]).write.parquet(table_path(scratch_dir, name))
+
+    end = dt.datetime(2025, 1, 5, 23, 59, 59, tzinfo=dt.timezone.utc)
+    at = {1: [end, end], 2: [end + dt.timedelta(milliseconds=500)] * 2,
+          3: [end - dt.timedelta(days=d) for d in (0, 20, 60)], 4: []}
+    write("kids", [{"id": k, "chapter_id": 1, "is_active": True} for k in at])
+    write("session_logs", [{"id": 10 * k + i, "kid_id": k, "rating": "struggling", "chapter_covered": 7,
+                            "logged_at": when} for k, times in at.items() for i, when in enumerate(times)])
+    write("session_rsvps", [])
+    write("volunteer_kid_assignments", [])
+    rows = warehouse.risk_mart_backfill(spark, scratch_dir, "2024-12-29", "2025-02-16").collect()
+    for week in range(8):
+        day = dt.date(2024, 12, 29) + dt.timedelta(weeks=week)
+        mart = jobs.at_risk_mart(spark, scratch_dir, f"{day} 23:59:59").collect()
+        assert sorted((r.kid_id, r.risk_score_raw) for r in rows if r.as_of_date == day) == sorted(
+            (r.kid_id, r.risk_score_raw) for r in mart), day
+
+
 def test_kids_are_paired_with_coordinators_after_the_last_shuffle(spark):
     """A user with two roles and repeated kids and links still give each pair once."""
     kids = spark.createDataFrame([(1, 9, True), (1, 9, True), (2, 9, True), (3, 9, False)],
