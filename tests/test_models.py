@@ -47,6 +47,15 @@ def test_holdout_laws(labelled):
     assert {r["kid_id"]: r["is_test"] for r in again} == {r["kid_id"]: r["is_test"] for r in s}
 
 
+def test_a_split_computes_the_features_once(spark, labelled):
+    """The features come from all logs; each further reading would compute them again."""
+    feats = labelled.drop("signals", "label")
+    rows, computed = feats.count(), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda kid: computed.add(1) or kid, "long")
+    split = training.labelled_split(feats.withColumn("kid_id", counted("kid_id")))
+    assert split.count() == rows and computed.value == rows
+
+
 def test_holdout_without_positives_ignores_labels(spark):
     df = spark.createDataFrame([(i, 0) for i in range(1, 12)] + [(99, 1)], "kid_id long, label int")
     s = splits.holdout_split(df).collect()
